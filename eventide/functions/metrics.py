@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventide.functions.text import DIGITS
+
 from eventide.functions.timefmt import epoch_millis_to_ts
 
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -36,7 +38,7 @@ def decode_metric(text: Column) -> dict[str, Column]:
     ts_type = F.schema_of_variant(ts_v)
     ts_text = F.try_variant_get(ts_v, "$", "string")
     millis = (F.when(ts_type.isin(*_INTEGRAL), F.try_variant_get(ts_v, "$", "bigint"))
-              .when((ts_type == "STRING") & ts_text.rlike(r"^[0-9]+$"), ts_text.try_cast("bigint")))
+              .when((ts_type == "STRING") & ts_text.rlike(DIGITS), ts_text.try_cast("bigint")))
     name = F.when(F.schema_of_variant(name_v) == "STRING", F.try_variant_get(name_v, "$", "string"))
     valid = F.coalesce(obj.isNotNull() & name.isNotNull() & millis.isNotNull(), F.lit(False))
     empty_num = F.create_map().cast("map<string,double>")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventide.functions.text import DIGITS
+
 # Age bands of the audience profile: whole years 10-59 fall in their decade
 # band, every other whole number (under 10, 60 and over) shares "0s".
 AGE_BANDS = ["10s", "20s", "30s", "40s", "50s"]
@@ -12,7 +14,7 @@ AGE_BANDS = ["10s", "20s", "30s", "40s", "50s"]
 
 def age_band(age_text: Column) -> Column:
     """Band of an age given as digits only; null when not a plain number."""
-    years = F.when(age_text.rlike(r"^[0-9]+$"), age_text.try_cast("bigint"))
+    years = F.when(age_text.rlike(DIGITS), age_text.try_cast("bigint"))
     return (F.when(years.isNull(), F.lit(None).cast("string"))
             .when(years.between(10, 59), F.concat((F.floor(years / 10) * 10).cast("string"), F.lit("s")))
             .otherwise(F.lit("0s")))

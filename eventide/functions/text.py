@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # digits and underscore (the ASCII ``\W+``). Non-ASCII letters separate too.
 SEPARATORS = r"[^A-Za-z0-9_]+"
 
+# Digits only, anchored at the very end (``$`` would also accept a trailing
+# line terminator such as ``\r``).
+DIGITS = r"^[0-9]+\z"
+
 
 def word_tokens(line: Column, pattern: str = SEPARATORS) -> Column:
     """Lower-cased word tokens of a line as an array, empty pieces dropped.

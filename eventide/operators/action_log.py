@@ -15,7 +15,7 @@ from eventide.sources.tables import MESSAGE_ID, distinct_messages
 
 # An optionally signed run of decimal digits; the 64-bit range is checked by
 # the cast.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 PARSED_COLUMNS = ["topic", "partition", "offset", "valid", "user_id", "product_id",
                   "event_ts", "action", "reason", "broker_ts"]

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,28 +182,50 @@ def count_window_sliding(df: DataFrame, keys: list[str], order: list[str | Colum
 # Running reduce and fold
 
 
-def _reduce_segment(key_cols: list[str], order_cols: list[str]):
-    """Per segment: the running pairwise mean from each possible start state.
+# Next accumulator of the pairwise mean for state ``a`` (0: no earlier event)
+# and code ``x`` in 1-3. Codes 1-3 keep the accumulator in 1-3, so four start
+# states cover every segment.
+_MEAN_STEP = [[0, 1, 2, 3]] + [[0] + [(a + x) // 2 for x in (1, 2, 3)] for a in (1, 2, 3)]
 
-    State 0 means "no earlier event"; states 1-3 are the accumulator carried
-    in from earlier segments. The accumulator of integer codes 1-3 never
-    leaves 1-3, so four candidates cover every start.
+
+def _reduce_partitions(seg_cols: list[str], out_cols: list[str]):
+    """Walk key-sorted rows once per partition, from all four start states.
+
+    Rows of one segment are contiguous (the input is sorted by segment and
+    order), so state is just the four candidate accumulators of the current
+    segment. Output is held back one batch so the last row of every segment
+    can be flagged even when it closes an Arrow batch.
     """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_cols, kind="mergesort")
-        xs = pdf["x"].to_numpy()
-        cands = []
-        for start in range(4):
-            acc, out = start, []
-            for x in xs:
-                acc = int(x) if acc == 0 else int((acc + int(x)) / 2)
-                out.append(acc)
-            cands.append(out)
-        res = pdf[key_cols + ["topic", "partition", "offset"]].copy()
-        for s in range(4):
-            res[f"c{s}"] = cands[s]
-        res["_last"] = [False] * (len(res) - 1) + [True] if len(res) else []
-        return res
+    def run(batches):
+        held = None
+        current = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            seg_keys = list(zip(*[pdf[c].tolist() for c in seg_cols]))
+            xs = pdf["x"].tolist()
+            cands = [[0] * len(xs) for _ in range(4)]
+            last = [False] * len(xs)
+            if held is not None:
+                if seg_keys[0] != current:
+                    held.iloc[-1, held.columns.get_loc("_last")] = True
+                yield held
+            for i, (key, x) in enumerate(zip(seg_keys, xs)):
+                if key != current:
+                    if i > 0:
+                        last[i - 1] = True
+                    current, states = key, [0, 1, 2, 3]
+                states = [_MEAN_STEP[s][x] if s else x for s in states]
+                for s in range(4):
+                    cands[s][i] = states[s]
+            out = pdf[out_cols].copy()
+            for s in range(4):
+                out[f"c{s}"] = cands[s]
+            out["_last"] = last
+            held = out
+        if held is not None:
+            held.iloc[-1, held.columns.get_loc("_last")] = True
+            yield held
     return run
 
 
@@ -212,19 +233,21 @@ def running_reduce(df: DataFrame, keys: list[str], order: list[str], segment: Co
                    value: str) -> DataFrame:
     """Per key, ``acc = (acc + x) / 2`` truncating, seeded by the first ``x`` (1-3).
 
-    Segments run in parallel from every start state; the start state each
-    segment actually sees is then chained over the small per-segment table.
+    Rows are clustered by (key, segment) and sorted inside each partition,
+    then one vectorised pass per partition computes every segment from all
+    four start states. The start state each segment actually sees is then
+    chained over the small per-segment table of end states.
     """
     seg = segmented(df.withColumn("x", F.col(value).cast("int")), keys, segment)
-    cols = keys + [SEGMENT, "topic", "partition", "offset"]
-    schema = ", ".join([f"{c} {t}" for c, t in seg.select(*cols).dtypes] +
-                       [f"c{s} int" for s in range(4)])
-    per_row = seg.groupBy(*keys, SEGMENT).applyInPandas(
-        _reduce_segment(keys + [SEGMENT], order), schema + ", _last boolean")
+    cols = ["topic", "partition", "offset", *keys, SEGMENT]
+    ordered_rows = seg.select(*cols, *[c for c in order if c not in cols], "x") \
+        .sortWithinPartitions(*keys, SEGMENT, *order)
+    schema = ", ".join([f"{c} {t}" for c, t in ordered_rows.select(*cols).dtypes] +
+                       [f"c{s} int" for s in range(4)] + ["_last boolean"])
+    per_row = ordered_rows.mapInPandas(_reduce_partitions(keys + [SEGMENT], cols), schema)
     # Each segment's last row holds its end state for every start state.
     transitions = per_row.where("_last").select(*keys, SEGMENT,
                                                 F.array("c0", "c1", "c2", "c3").alias("_t"))
-    # Chain the transitions in segment order: start state of each segment.
     w = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
     starts = transitions.select(
         *keys, SEGMENT,
