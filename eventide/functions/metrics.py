@@ -33,8 +33,8 @@ def decode_metric(text: Column) -> dict[str, Column]:
     ``fields`` or ``tags`` objects decode as empty maps.
     """
     obj = json_object(text)
-    name_v = F.try_variant_get(obj, "$.name")
-    ts_v = F.try_variant_get(obj, "$.timestamp")
+    name_v = F.try_variant_get(obj, "$.name", "variant")
+    ts_v = F.try_variant_get(obj, "$.timestamp", "variant")
     ts_type = F.schema_of_variant(ts_v)
     ts_text = F.try_variant_get(ts_v, "$", "string")
     millis = (F.when(ts_type.isin(*_INTEGRAL), F.try_variant_get(ts_v, "$", "bigint"))
