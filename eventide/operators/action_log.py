@@ -93,14 +93,16 @@ def parse_action_log(feed: DataFrame, keep_line: bool = False) -> DataFrame:
 def valid_actions(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct valid action messages with the requested typed columns.
 
-    Invalid rows are filtered and unused columns pruned *before* the
-    de-duplication shuffle; copies of a message are identical, so filtering
-    first cannot change which messages survive.
+    Unused columns are pruned before the de-duplication shuffle. The validity
+    filter is applied *after* it, on the materialised flag: a filter placed
+    before would be pushed into the scan with the parse expressions inlined,
+    and evaluated there without common-subexpression elimination (several
+    splits per row instead of one).
     """
     columns = columns or ["user_id", "product_id", "event_ts", "action", "broker_ts"]
-    parsed = parse_actions(feed).where(F.col("valid"))
-    keep = list(dict.fromkeys(MESSAGE_ID + columns))
-    return distinct_messages(parsed.select(*keep))
+    keep = list(dict.fromkeys(MESSAGE_ID + ["valid"] + columns))
+    distinct = distinct_messages(parse_actions(feed).select(*keep))
+    return distinct.where(F.col("valid")).drop("valid")
 
 
 def action_code(action: Column) -> Column:

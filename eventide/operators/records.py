@@ -48,10 +48,9 @@ def json_integer(v: Column, path: str, digit_strings: bool = False) -> Column:
     return out
 
 
-def route_alerts(messages: DataFrame) -> DataFrame:
-    """Route alerts by exact type; split each route into alerts and recoveries.
+def alert_branches(messages: DataFrame) -> DataFrame:
+    """Route and kind of every alert message (route null when unroutable).
 
-    Unknown or missing types and malformed JSON get no route and no row.
     ``recover`` is the JSON boolean, missing (or not a boolean) as false.
     """
     v = json_object(F.col("value"))
@@ -61,10 +60,18 @@ def route_alerts(messages: DataFrame) -> DataFrame:
     node, kind = _typed(v, "$.recover")
     recover = F.coalesce(F.when(kind == "BOOLEAN", F.try_variant_get(node, "$", "boolean")),
                          F.lit(False))
-    staged = messages.select("partition", "offset", alert_type.alias("type"),
-                             route.alias("route"), recover.alias("recover"))
-    return (staged.where(F.col("route").isNotNull())
-            .withColumn("kind", F.when(F.col("recover"), F.lit("recovery")).otherwise(F.lit("alert"))))
+    return messages.select(
+        "partition", "offset", alert_type.alias("type"), route.alias("route"),
+        recover.alias("recover"),
+        F.when(recover, F.lit("recovery")).otherwise(F.lit("alert")).alias("kind"))
+
+
+def route_alerts(messages: DataFrame) -> DataFrame:
+    """Route alerts by exact type; split each route into alerts and recoveries.
+
+    Unknown or missing types and malformed JSON get no route and no row.
+    """
+    return alert_branches(messages).where(F.col("route").isNotNull())
 
 
 STUDENT_COLUMNS = ["id", "name", "password", "age"]

@@ -21,13 +21,25 @@ from eventide.operators import metrics, ordered, records
 from eventide.session import run_dir
 from eventide.sinks.ledger import LedgerTable
 from eventide.sinks.tables import read_back, write_table
-from eventide.sources.tables import read_table, topic_messages
+from eventide.sources.tables import distinct_messages, read_table, topic_messages, topic_rows
 from eventide.streaming.runner import distinct_stream_messages, run_available, stream_table
 
 SHANGHAI = "Asia/Shanghai"
 METRIC_TOPICS = ["metrics", "metrics_archive"]
 
 
+def _parsed(spark: SparkSession, base_dir: str, topics: list[str] | str, parser,
+            key: list[str], valid_only: bool = False) -> DataFrame:
+    """Parse landed rows, keep one per message identity, then filter on validity.
+
+    Parsing before the de-duplication keeps the parse in one projection (with
+    shared subexpressions); the validity filter sits above the aggregate on a
+    materialised column, so it is never inlined into the scan.
+    """
+    parsed = distinct_messages(parser(topic_rows(spark, base_dir, topics)), key)
+    return parsed.where(F.col("valid")) if valid_only else parsed
+
+
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct text-line messages with a value."""
     return topic_messages(spark, base_dir, "word_lines", ["value", "broker_ts"]).where(
@@ -38,7 +50,8 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts routed by type and split by recovery, one folder per branch, one pass."""
-    routed = records.route_alerts(topic_messages(spark, base_dir, "alerts", ["value"]))
+    routed = _parsed(spark, base_dir, "alerts", records.alert_branches,
+                     ["partition", "offset"]).where(F.col("route").isNotNull())
     out = run_dir(spark, "alert_routing")
     return write_table(routed, f"{out}/alerts", partition_by=["route", "kind"])
 
@@ -156,10 +169,6 @@ STUDENT_ROW = "source_partition int, source_offset bigint, id bigint, name strin
               "password string, age int"
 
 
-def _students(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.parse_students(topic_messages(spark, base_dir, "student", ["value"]))
-
-
 def sample_by_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     """Students whose message text has an even Java string hash, parsed."""
     msgs = topic_messages(spark, base_dir, "student", ["value"])
@@ -228,7 +237,8 @@ def student_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- passages -----------------------------------------------------------------
 
 def parse_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.parse_passages(topic_messages(spark, base_dir, "passages", ["value"]))
+    return _parsed(spark, base_dir, "passages", records.parse_passages,
+                   ["partition", "offset"]).drop("broker_ts")
 
 
 def passages_daily_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,8 +249,8 @@ def passages_daily_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     a passage whose window already closed is dropped, and windows still open
     at the end of the data are not written.
     """
-    valid = records.parse_passages(
-        topic_messages(spark, base_dir, "passages", ["value", "broker_ts"])).where("valid")
+    valid = _parsed(spark, base_dir, "passages", records.parse_passages,
+                    ["partition", "offset"], valid_only=True)
     audited = ordered.running_max_before(
         valid, [], ["broker_ts", "partition", "offset"],
         ordered.time_segment("broker_ts", 60), "passing_ts", "_prior")
@@ -346,7 +356,8 @@ def read_topic_from_position(spark: SparkSession, base_dir: str, topic: str = "m
 # --- metrics ---------------------------------------------------------------------
 
 def _decoded(spark: SparkSession, base_dir: str, topics: list[str]) -> DataFrame:
-    return records.decode_metrics(topic_messages(spark, base_dir, topics, ["value"]))
+    return _parsed(spark, base_dir, topics, records.decode_metrics,
+                   ["topic", "partition", "offset"]).drop("broker_ts")
 
 
 def decode_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,6 +62,14 @@ def distinct_messages(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(key or MESSAGE_ID)
 
 
+def topic_rows(spark: SparkSession, base_dir: str, topics: list[str] | str,
+               table: str = "topic_log") -> DataFrame:
+    """Landed rows of the given topics (copies included), topic filter pushed down."""
+    if isinstance(topics, str):
+        topics = [topics]
+    return read_table(spark, base_dir, table).where(F.col("topic").isin(topics))
+
+
 def topic_messages(spark: SparkSession, base_dir: str, topics: list[str] | str,
                    columns: list[str] | None = None, table: str = "topic_log") -> DataFrame:
     """Distinct messages of the given topics of a landed topic table.
