@@ -372,7 +372,8 @@ def decode_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _metric_body() -> F.Column:
     return metric_json(F.col("name"), F.col("event_ts"),
-                       F.map_filter("fields", lambda k, v: v.isNotNull()), F.col("tags"))
+                       F.map_filter("fields", lambda k, v: v.isNotNull()),
+                       F.map_filter("tags", lambda k, v: v.isNotNull()))
 
 
 def metrics_topic_relay(spark: SparkSession, base_dir: str) -> DataFrame:
