@@ -30,9 +30,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every Parquet file of ``folder`` with the declared schema of ``name``."""
+                  max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+    """Parquet files of ``folder`` (optionally matching ``glob``) with ``name``'s schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
