@@ -6,7 +6,7 @@ rows of a key in one task, and a hot key (a common word, a busy host, a
 shopper holding a large share of the feed) would then sit in a single task.
 Instead, rows are split into *segments*: ``(key, bucket)`` where ``bucket``
 is a coarse, monotone function of the leading order column (for example the
-hour of a timestamp). Each segment is ordered in its own window partition,
+minute of a timestamp). Each segment is ordered in its own window partition,
 and a small per-segment table (one row per key and bucket) carries what the
 earlier segments contribute. The result is exact, and no task ever holds
 more than one segment.
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 SEGMENT = "_seg"
 
-# Default segment length in seconds for time-ordered operators.
-SEGMENT_SECONDS = 3600
+# Default segment length in seconds for time-ordered operators. Segment
+# tables hold only non-empty (key, segment) pairs, so short segments cost
+# little and keep the largest single segment small.
+SEGMENT_SECONDS = 60
 
 
 def time_segment(ts: str | Column, seconds: int = SEGMENT_SECONDS) -> Column:

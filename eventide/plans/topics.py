@@ -62,8 +62,8 @@ def running_word_count(spark: SparkSession, base_dir: str,
                        segment_seconds: int = ordered.SEGMENT_SECONDS) -> DataFrame:
     """Running count of each word, one row per occurrence, in arrival order.
 
-    Per-word order is split by receive hour, so a very common word is
-    counted across many tasks and stitched with per-hour offsets.
+    Per-word order is split by receive minute, so a very common word is
+    counted across many tasks and stitched with per-minute offsets.
     """
     occ = topic_messages(spark, base_dir, "word_lines", ["value", "broker_ts"]).select(
         "partition", "offset", "broker_ts",
@@ -132,7 +132,9 @@ def lines_daily_text(spark: SparkSession, base_dir: str,
     out = f"{run_dir(spark, 'lines_daily_text')}/lines"
     dated = _lines(spark, base_dir).select(local_text(F.col("broker_ts"), "yyyy-MM-dd", SHANGHAI)
                                            .alias("dt"), F.col("value"))
-    (dated.repartition("dt").write.mode("overwrite").partitionBy("dt")
+    # No shuffle by day: every task writes its own files into each day's
+    # folder, so one busy day is spread over all tasks.
+    (dated.write.mode("overwrite").partitionBy("dt")
      .option("maxRecordsPerFile", max_records_per_file).text(out))
     back = spark.read.option("recursiveFileLookup", "false").text(out)
     return back.select(F.col("dt").cast("string").alias("dt"), F.col("value").alias("line"))
@@ -397,9 +399,10 @@ def metrics_search_index(spark: SparkSession, base_dir: str, prefix: str = "metr
                          bulk_size: int = 40) -> DataFrame:
     """Metric documents for per-name search indexes, with replay-stable ids.
 
-    Documents are written as bulk request bodies (action line + document)
-    grouped by index, ``bulk_size`` documents per request file, ready for a
-    bulk loader; ids are the source position, so a replay overwrites.
+    Documents are written as bulk request bodies (action line + document),
+    one folder per index, for a loader that sends them ``bulk_size`` at a
+    time with retries (``eventide.sinks.search.send_bulk``); ids are the
+    source position, so a replay overwrites instead of duplicating.
     """
     from eventide.sinks.search import write_bulk_requests
     decoded = _decoded(spark, base_dir, METRIC_TOPICS).where("valid")
@@ -407,7 +410,8 @@ def metrics_search_index(spark: SparkSession, base_dir: str, prefix: str = "metr
                           F.concat_ws("-", "topic", "partition", "offset").alias("doc_id"),
                           _metric_body().alias("body"))
     out = run_dir(spark, "metrics_search_index")
-    write_bulk_requests(docs, f"{out}/bulk", bulk_size)
+    write_bulk_requests(docs, f"{out}/bulk")
+    del bulk_size  # applied by the sender
     return docs
 
 

@@ -24,10 +24,15 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
     return docs.select("index_name", F.concat_ws("\n", action, F.col("body")).alias("value"))
 
 
-def write_bulk_requests(docs: DataFrame, path: str, bulk_size: int = 40) -> None:
-    """Write bulk request files, one folder per index, ``bulk_size`` documents per file."""
-    (bulk_lines(docs).repartition("index_name").write.mode("overwrite")
-     .partitionBy("index_name").option("maxRecordsPerFile", bulk_size).text(path))
+def write_bulk_requests(docs: DataFrame, path: str) -> None:
+    """Write bulk request bodies as text files, one folder per index.
+
+    Every task writes into every index folder it has documents for (no
+    shuffle by index, so a busy index is spread over all tasks); a loader
+    sends each folder in requests of a fixed number of documents, as
+    ``send_bulk`` does from the executors.
+    """
+    bulk_lines(docs).write.mode("overwrite").partitionBy("index_name").text(path)
 
 
 def send_bulk(docs: DataFrame, post: Callable[[str, list[Row]], list[int]],
