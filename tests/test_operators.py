@@ -234,3 +234,38 @@ def test_limit_rows_takes_a_bounded_subset(spark, sf_dir):
     full = stores.previous_day(spark.read.parquet(f"{sf_dir}/daily_names.parquet"),
                                "2026-03-06").select("user", "name").collect()
     assert len(got) == min(5, len(full)) and all(r in full for r in got)
+
+
+def test_send_bulk_retries_rejections_and_fails_on_errors(spark, tmp_path):
+    from eventide.sinks.search import QUEUE_FULL, send_bulk
+    log = str(tmp_path)
+
+    def post(index, rows):
+        # Made-up index endpoint: rejects every document once as queue-full,
+        # fails document "bad" for good, and records accepted ids in files.
+        import os
+        import uuid
+        statuses = []
+        for r in rows:
+            seen = os.path.join(log, "seen-" + r["doc_id"])
+            if r["doc_id"] == "bad":
+                statuses.append(500)
+            elif not os.path.exists(seen):
+                open(seen, "w").close()
+                statuses.append(QUEUE_FULL)
+            else:
+                open(os.path.join(log, f"ok-{r['doc_id']}-{uuid.uuid4().hex}"), "w").close()
+                statuses.append(200)
+        return statuses
+
+    docs = spark.createDataFrame([("metric_mem", f"d{i}", "{}") for i in range(95)],
+                                 "index_name string, doc_id string, body string").repartition(3)
+    send_bulk(docs, post, bulk_size=40, backoff_seconds=0.0)
+    accepted = [n for n in os.listdir(log) if n.startswith("ok-")]
+    assert sorted({n.split("-")[1] for n in accepted}) == sorted(f"d{i}" for i in range(95))
+    bad = spark.createDataFrame([("metric_mem", "bad", "{}")], "index_name string, doc_id string, body string")
+    try:
+        send_bulk(bad, post, bulk_size=40, backoff_seconds=0.0)
+        raise AssertionError("a failed write did not fail the batch")
+    except Exception as exc:
+        assert "failed" in str(exc)
