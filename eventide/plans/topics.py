@@ -244,27 +244,17 @@ def parse_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def passages_daily_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Passages released per closed one-minute window into daily Parquet folders.
+    """Passages streamed into daily Parquet folders, released per closed minute.
 
-    The watermark is the largest passing time of earlier arrivals (a global
-    running maximum computed per arrival minute and carried across minutes);
-    a passage whose window already closed is dropped, and windows still open
-    at the end of the data are not written.
+    The job keeps its own arrival-by-arrival watermark and the passages of
+    still-open windows between micro-batches, checkpoints its source
+    position, and commits each batch once (see ``eventide.streaming.passages``).
     """
-    valid = _parsed(spark, base_dir, "passages", records.parse_passages,
-                    ["partition", "offset"], valid_only=True)
-    audited = ordered.running_max_before(
-        valid, [], ["broker_ts", "partition", "offset"],
-        ordered.time_segment("broker_ts", 60), "passing_ts", "_prior")
-    window_end = F.timestamp_seconds((F.floor(F.unix_micros("passing_ts") / 60_000_000) + 1) * 60)
-    last_seen = valid.select(F.max("passing_ts")).scalar()
-    kept = audited.where((F.col("_prior").isNull() | (window_end > F.col("_prior")))
-                         & (window_end <= last_seen))
-    rows = kept.select("partition", "offset", "plate_no", "passing_ts",
-                       local_text(F.col("passing_ts"), "yyyy-MM-dd", SHANGHAI).alias("dt"))
-    out = f"{run_dir(spark, 'passages_daily_parquet')}/passages"
-    rows.write.mode("overwrite").partitionBy("dt").parquet(out)
-    return read_back(rows, out)
+    from eventide.streaming import passages as stream_job
+    out = run_dir(spark, "passages_daily_parquet")
+    state = stream_job.start(spark, stream_job.passage_stream(
+        spark, base_dir, glob="topic_log.parquet"), out)
+    return stream_job.read_results(spark, state)
 
 
 # --- transaction values ---------------------------------------------------------

@@ -28,46 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import action_log, behavior, ordered, windows
+from eventide.streaming.carried import CarriedState
 from eventide.streaming.runner import distinct_stream_messages, run_available, stream_folder
 
 COUNT_SCHEMA = "window_end timestamp, product_id bigint, action_times bigint"
 RESULT_SCHEMA = "window_end timestamp, product_id bigint, action_times bigint, rank_no int"
-LEDGER_SCHEMA = "batch_id bigint, max_ts timestamp"
 
 
-class HotProductsState:
+class HotProductsState(CarriedState):
     """Folders of one streaming hot-products job."""
 
-    def __init__(self, out_dir: str):
-        self.out = out_dir.rstrip("/")
-        self.results = f"{self.out}/results"
-        self.state = f"{self.out}/state"
-        self.ledger = f"{self.out}/_ledger"
-        self.checkpoint = f"{self.out}/_checkpoint"
-
-    def _ledger(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
-        except Exception:  # nothing committed yet
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-
-    def last_commit(self, spark: SparkSession, before: int | None = None):
-        """(batch_id, max_ts) of the latest committed batch (below ``before``), or None."""
-        led = self._ledger(spark)
-        if before is not None:
-            led = led.where(F.col("batch_id") < before)
-        return led.orderBy(F.col("batch_id").desc()).limit(1).first()
-
-    def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return self._ledger(spark).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
     def read_results(self, spark: SparkSession) -> DataFrame:
-        try:
-            rows = spark.read.schema(RESULT_SCHEMA + ", batch_id bigint").parquet(self.results)
-        except Exception:  # no window closed yet
-            return spark.createDataFrame([], RESULT_SCHEMA)
-        done = self._ledger(spark).select("batch_id")
-        return rows.join(done, "batch_id", "left_semi").drop("batch_id")
+        return super().read_results(spark, RESULT_SCHEMA)
 
 
 def process_batch(batch: DataFrame, batch_id: int, state: HotProductsState,
@@ -88,11 +60,7 @@ def _advance(spark: SparkSession, batch: DataFrame, batch_id: int, state: HotPro
              slide_seconds: int, size_seconds: int, n: int, segment_seconds: int) -> None:
     prev = state.last_commit(spark, before=batch_id)
     carried_max = prev["max_ts"] if prev else None
-    if prev is not None:
-        open_counts = spark.read.schema(COUNT_SCHEMA).parquet(
-            f"{state.state}/batch_id={prev['batch_id']}")
-    else:
-        open_counts = spark.createDataFrame([], COUNT_SCHEMA)
+    open_counts = state.held(spark, prev, COUNT_SCHEMA)
 
     events = batch.select("product_id", "event_ts", "broker_ts", "topic", "partition", "offset")
     audited = ordered.running_max_before(
@@ -117,9 +85,7 @@ def _advance(spark: SparkSession, batch: DataFrame, batch_id: int, state: HotPro
     ranked = windows.rank_by_count(closed, n).select(
         "window_end", "product_id", "action_times", "rank_no")
     ranked.write.mode("overwrite").parquet(f"{state.results}/batch_id={batch_id}")
-    still_open.write.mode("overwrite").parquet(f"{state.state}/batch_id={batch_id}")
-    (spark.createDataFrame([(batch_id, new_max)], LEDGER_SCHEMA)
-     .coalesce(1).write.mode("append").parquet(state.ledger))
+    state.commit(spark, batch_id, new_max, still_open)
 
 
 def start(spark: SparkSession, actions_stream: DataFrame, out_dir: str,

@@ -69,3 +69,33 @@ def test_ledger_hides_failed_batch_and_publishes_once(spark):
     got = table.read(spark, "id int, value string, insert_time timestamp")
     assert sorted(r["id"] for r in got.collect()) == list(range(1, 21))
     assert got.where(F.col("insert_time").isNull()).count() == 0
+
+
+def _split_table(sf_dir, name, folder, parts):
+    table = pq.read_table(os.path.join(sf_dir, f"{name}.parquet"))
+    table = table.sort_by([("broker_ts", "ascending"), ("partition", "ascending"),
+                           ("offset", "ascending")])
+    n = table.num_rows
+    names = []
+    for i in range(parts):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(n * i // parts, n * (i + 1) // parts - n * i // parts), path)
+        names.append(path)
+    return names
+
+
+def test_passages_stream_survives_restart(spark, sf_dir, duck):
+    from eventide.plans import topics_sql as TS
+    from eventide.streaming import passages as stream_job
+    src = tempfile.mkdtemp(prefix="log-")
+    staging = tempfile.mkdtemp(prefix="log-staging-")
+    out = tempfile.mkdtemp(prefix="passages-")
+    files = _split_table(sf_dir, "topic_log", staging, 3)
+    os.link(files[0], os.path.join(src, os.path.basename(files[0])))
+    stream_job.start(spark, stream_job.passage_stream(spark, src, max_files_per_trigger=1), out)
+    for f in files[1:]:
+        os.link(f, os.path.join(src, os.path.basename(f)))
+    state = stream_job.start(spark, stream_job.passage_stream(spark, src, max_files_per_trigger=1),
+                             out)
+    assert assert_same(stream_job.read_results(spark, state), duck,
+                       TS.PASSAGES_DAILY_PARQUET) > 0
