@@ -267,23 +267,35 @@ def read_topic_with_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
         F.struct("topic", "partition", "offset").alias("metadata"))
 
 
-def exactly_once_values_load(spark: SparkSession, base_dir: str,
-                             checkpoint_interval: str = "10 seconds") -> DataFrame:
-    """Transaction values loaded exactly once through a committed-batch ledger.
-
-    Each micro-batch is staged and then committed with one ledger record;
-    a failed batch stays invisible and is redone on restart, and a replayed
-    batch that already committed is skipped.
+def start_values_load(spark: SparkSession, base_dir: str, out_dir: str,
+                      trigger: str | None = "10 seconds"):
+    """Load transaction values through a committed-batch ledger.
+
+    Each micro-batch is staged and then committed with one ledger record; a
+    failed batch stays invisible and is redone on restart, and a replayed
+    batch that already committed is skipped. With ``trigger`` the query runs
+    live, one batch per interval; with ``None`` it drains what is there and
+    stops. Returns the ledger table (and the running query when live).
     """
-    out = run_dir(spark, "exactly_once_values_load")
-    table = LedgerTable(f"{out}/values")
+    table = LedgerTable(f"{out_dir}/values")
     msgs = distinct_stream_messages(
         stream_table(spark, base_dir, "topic_log").where(F.col("topic") == "txn_values"))
     rows = msgs.select(F.col("partition").alias("source_partition"),
                        F.col("offset").alias("source_offset"),
                        records.value_field(F.col("value")).alias("value"))
-    del checkpoint_interval  # a live deployment triggers every interval; a catch-up run drains
-    run_available(rows.writeStream.foreachBatch(table.foreach_batch()), f"{out}/_checkpoint")
+    writer = rows.writeStream.foreachBatch(table.foreach_batch())
+    if trigger is None:
+        run_available(writer, f"{out_dir}/_checkpoint")
+        return table, None
+    query = (writer.option("checkpointLocation", f"{out_dir}/_checkpoint")
+             .trigger(processingTime=trigger).start())
+    return table, query
+
+
+def exactly_once_values_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction values loaded exactly once; returns the committed rows."""
+    table, _ = start_values_load(spark, base_dir, run_dir(spark, "exactly_once_values_load"),
+                                 trigger=None)
     return table.read(spark, "source_partition int, source_offset bigint, value string, "
                              "insert_time timestamp")
 
@@ -385,13 +397,12 @@ def metrics_topic_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.where("valid").select("source_partition", "source_offset", "topic", "value")
 
 
-def metrics_search_index(spark: SparkSession, base_dir: str, prefix: str = "metric",
-                         bulk_size: int = 40) -> DataFrame:
+def metrics_search_index(spark: SparkSession, base_dir: str, prefix: str = "metric") -> DataFrame:
     """Metric documents for per-name search indexes, with replay-stable ids.
 
     Documents are written as bulk request bodies (action line + document),
-    one folder per index, for a loader that sends them ``bulk_size`` at a
-    time with retries (``eventide.sinks.search.send_bulk``); ids are the
+    one folder per index, for a loader that sends them 40 at a time with
+    retries (``eventide.sinks.search.send_bulk``); ids are the
     source position, so a replay overwrites instead of duplicating.
     """
     from eventide.sinks.search import write_bulk_requests
@@ -401,7 +412,6 @@ def metrics_search_index(spark: SparkSession, base_dir: str, prefix: str = "metr
                           _metric_body().alias("body"))
     out = run_dir(spark, "metrics_search_index")
     write_bulk_requests(docs, f"{out}/bulk")
-    del bulk_size  # applied by the sender
     return docs
 
 

@@ -18,6 +18,7 @@ CASES = [
     ("lines_rolling_text", T.lines_rolling_text, TS.LINES_ROLLING_TEXT, ()),
     ("lines_topic_timestamped", T.lines_topic_timestamped, TS.LINES_TOPIC_TIMESTAMPED, ()),
     ("topic_once_relay", T.topic_once_relay, TS.TOPIC_ONCE_RELAY, ()),
+    ("exactly_once_values_load", T.exactly_once_values_load, TS.EXACTLY_ONCE_VALUES_LOAD, ()),
     ("read_topic_with_metadata", T.read_topic_with_metadata, TS.READ_TOPIC_WITH_METADATA, ()),
     ("replay_from_timestamp", T.replay_from_timestamp, TS.REPLAY_FROM_TIMESTAMP, ()),
     ("read_topic_pattern", T.read_topic_pattern, TS.READ_TOPIC_PATTERN, ()),
