@@ -77,12 +77,13 @@ def route_alerts(messages: DataFrame) -> DataFrame:
 STUDENT_COLUMNS = ["id", "name", "password", "age"]
 
 
-def parse_students(messages: DataFrame) -> DataFrame:
+def parse_students(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Student records with a ``valid`` flag.
 
     Valid when the value is a JSON object with an integer ``id``; ``name``
     and ``password`` are taken verbatim (spaces kept), ``age`` is a number or
-    a digit string, null when null or absent.
+    a digit string, null when null or absent. ``carry`` names extra input
+    columns passed through unchanged.
     """
     v = json_object(F.col("value"))
     sid = json_integer(v, "$.id")
@@ -93,7 +94,7 @@ def parse_students(messages: DataFrame) -> DataFrame:
         "value", valid.alias("valid"),
         F.when(valid, sid).alias("id"), F.when(valid, json_text(v, "$.name")).alias("name"),
         F.when(valid, json_text(v, "$.password")).alias("password"),
-        F.when(valid, age).alias("age"))
+        F.when(valid, age).alias("age"), *carry)
 
 
 def parse_passages(messages: DataFrame) -> DataFrame:

@@ -176,10 +176,7 @@ def sample_by_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = topic_messages(spark, base_dir, "student", ["value"])
     hashed = msgs.withColumn("hash", java_string_hash(F.col("value"))).where(
         F.col("hash") % 2 == 0)
-    parsed = records.parse_students(hashed).join(
-        hashed.select(F.col("partition").alias("source_partition"),
-                      F.col("offset").alias("source_offset"), "hash"),
-        ["source_partition", "source_offset"])
+    parsed = records.parse_students(hashed, carry=("hash",))
     return parsed.where("valid").select("source_partition", "source_offset", "hash", "id",
                                         "name", "password", "age")
 
