@@ -46,7 +46,14 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its declared schema."""
+    """Read one landed table with its declared schema.
+
+    Jobs compute and format times in UTC (zone-specific text such as daily
+    folder names is derived explicitly), so reading a landed table pins the
+    session time zone to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
