@@ -51,6 +51,9 @@ def process_batch(batch: DataFrame, batch_id: int, state: HotProductsState,
         return
     batch.persist()
     try:
+        if batch.isEmpty():
+            # No arrival, no change: the next batch reads the last committed state.
+            return
         _advance(spark, batch, batch_id, state, slide_seconds, size_seconds, n, segment_seconds)
     finally:
         batch.unpersist()
@@ -71,9 +74,10 @@ def _advance(spark: SparkSession, batch: DataFrame, batch_id: int, state: HotPro
         behavior.window_ends(F.col("event_ts"), slide_seconds, size_seconds)).alias("window_end"))
     fresh = (pairs.where(F.col("prior").isNull() | (F.col("window_end") > F.col("prior")))
              .groupBy("window_end", "product_id").agg(F.count(F.lit(1)).alias("action_times")))
+    # Feeds both the closed-window results and the open-window state.
     counts = (fresh.unionByName(open_counts)
               .groupBy("window_end", "product_id")
-              .agg(F.sum("action_times").cast("bigint").alias("action_times")))
+              .agg(F.sum("action_times").cast("bigint").alias("action_times"))).persist()
     batch_max = events.select(F.max("event_ts")).first()[0]
     new_max = max([t for t in (carried_max, batch_max) if t is not None], default=None)
     if new_max is None:
@@ -86,6 +90,7 @@ def _advance(spark: SparkSession, batch: DataFrame, batch_id: int, state: HotPro
         "window_end", "product_id", "action_times", "rank_no")
     ranked.write.mode("overwrite").parquet(f"{state.results}/batch_id={batch_id}")
     state.commit(spark, batch_id, new_max, still_open)
+    counts.unpersist()
 
 
 def start(spark: SparkSession, actions_stream: DataFrame, out_dir: str,

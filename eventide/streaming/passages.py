@@ -34,6 +34,9 @@ def process_batch(batch: DataFrame, batch_id: int, state: CarriedState,
         return
     batch.persist()
     try:
+        if batch.isEmpty():
+            # No arrival, no change: the next batch reads the last committed state.
+            return
         prev = state.last_commit(spark, before=batch_id)
         carried_max = prev["max_ts"] if prev else None
         waiting = state.held(spark, prev, ROW_SCHEMA)
@@ -43,7 +46,8 @@ def process_batch(batch: DataFrame, batch_id: int, state: CarriedState,
         prior = F.greatest(F.col("_in_batch"), F.lit(carried_max).cast("timestamp"))
         kept = audited.where(prior.isNull() | (_window_end() > prior)).select(
             "partition", "offset", "plate_no", "passing_ts")
-        candidates = kept.unionByName(waiting)
+        # Feeds both the released rows and the still-waiting state.
+        candidates = kept.unionByName(waiting).persist()
         batch_max = batch.select(F.max("passing_ts")).first()[0]
         new_max = max([t for t in (carried_max, batch_max) if t is not None], default=None)
         if new_max is None:
@@ -56,6 +60,7 @@ def process_batch(batch: DataFrame, batch_id: int, state: CarriedState,
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt", "batch_id").parquet(state.results))
         state.commit(spark, batch_id, new_max, still)
+        candidates.unpersist()
     finally:
         batch.unpersist()
 
