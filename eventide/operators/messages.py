@@ -144,3 +144,30 @@ def outbound(df: DataFrame, topic: Column | str, tag: Column | str, key: Column,
                      F.coalesce(tag_c, F.lit("")).alias("_tag"),
                      F.coalesce(key.cast("string"), F.lit("")).alias("_key"),
                      require_not_null(body.cast("string"), "body").alias("_body"))
+
+
+def field_or_default(df: DataFrame, field: str, default: str) -> Column:
+    """A routing value taken from a field, ``default`` when missing or null."""
+    if field not in df.columns:
+        return F.lit(default)
+    return F.coalesce(F.col(field).cast("string"), F.lit(default))
+
+
+def to_message_bytes(df: DataFrame, key_field: str | None, value_field: str) -> DataFrame:
+    """Rows as (key, value) UTF-8 bytes through their text form; missing gives null."""
+    def enc(name: str | None) -> Column:
+        if name is None or name not in df.columns:
+            return F.lit(None).cast("binary")
+        return F.encode(F.col(name).cast("string"), "UTF-8")
+    return df.select(enc(key_field).alias("key"), enc(value_field).alias("value"))
+
+
+def from_message_bytes(df: DataFrame, key_name: str | None = "key",
+                       value_name: str | None = "value") -> DataFrame:
+    """(key, value) bytes as two named text columns; a null name leaves that column out."""
+    cols = []
+    if key_name:
+        cols.append(F.col("key").cast("string").alias(key_name))
+    if value_name:
+        cols.append(F.col("value").cast("string").alias(value_name))
+    return df.select(*cols)

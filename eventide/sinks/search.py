@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Status of a bulk item rejected because the index's write queue was full;
 # such items are retried, any other failure fails the batch.
 QUEUE_FULL = 429
+# Status of a document the index refuses as malformed.
+MALFORMED = 400
 
 
 def bulk_lines(docs: DataFrame) -> DataFrame:
@@ -75,3 +77,20 @@ def send_bulk(docs: DataFrame, post: Callable[[str, list[Row]], list[int]],
             flush(batch)
 
     docs.foreachPartition(send_partition)
+
+
+def route_failed_writes(results: DataFrame, drop_malformed: bool = False) -> DataFrame:
+    """Decide per write result: ``ok``, ``retry`` (queue full), ``drop`` or ``fail``.
+
+    ``results`` has a ``status`` column. Queue-full rejections are retried;
+    malformed documents are dropped into a dead-letter table when
+    ``drop_malformed`` is set; everything else fails the batch. Writing the
+    decided rows partitioned by ``action`` gives the retry and dead-letter
+    tables in one pass.
+    """
+    status = F.col("status")
+    action = (F.when(status < 300, F.lit("ok"))
+              .when(status == QUEUE_FULL, F.lit("retry"))
+              .when((status == MALFORMED) & F.lit(drop_malformed), F.lit("drop"))
+              .otherwise(F.lit("fail")))
+    return results.withColumn("action", action)

@@ -269,3 +269,24 @@ def test_send_bulk_retries_rejections_and_fails_on_errors(spark, tmp_path):
         raise AssertionError("a failed write did not fail the batch")
     except Exception as exc:
         assert "failed" in str(exc)
+
+
+def test_message_bytes_round_trip_and_routing_defaults(spark):
+    df = spark.createDataFrame([("k1", "v1", "t1"), (None, "v2", None)],
+                               "id string, body string, dest string")
+    raw = messages.to_message_bytes(df, "id", "body")
+    back = messages.from_message_bytes(raw, "id", "body").collect()
+    assert [(r["id"], r["body"]) for r in back] == [("k1", "v1"), (None, "v2")]
+    only_value = messages.from_message_bytes(raw, None, "body")
+    assert only_value.columns == ["body"]
+    routed = df.select(messages.field_or_default(df, "dest", "fallback").alias("t"),
+                       messages.field_or_default(df, "missing", "x").alias("u")).collect()
+    assert [(r["t"], r["u"]) for r in routed] == [("t1", "x"), ("fallback", "x")]
+
+
+def test_failed_write_routing(spark):
+    from eventide.sinks.search import route_failed_writes
+    res = spark.createDataFrame([(200,), (429,), (400,), (500,)], "status int")
+    assert [r["action"] for r in route_failed_writes(res).collect()] == ["ok", "retry", "fail",
+                                                                         "fail"]
+    assert [r["action"] for r in route_failed_writes(res, True).collect()][2] == "drop"
