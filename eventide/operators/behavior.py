@@ -216,3 +216,32 @@ def on_time_window_counts(actions: DataFrame, slide_seconds: int = 5, size_secon
     # A scalar subquery: evaluated once, then a plain filter.
     last_event = actions.select(F.max("event_ts")).scalar()
     return counts.where(F.col("window_end") <= last_event)
+
+
+def action_funnel(actions: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Views, shares and buys per product and tumbling window, with the buy rate.
+
+    ``buy_rate`` is buys per view (null when there were no views).
+    """
+    coded = coded_actions(actions)
+    counts = (coded.groupBy("product_id", F.window("event_ts", size).alias("w"))
+              .agg(*[F.count(F.when(F.col("code") == c, True)).alias(n)
+                     for c, n in [(1, "views"), (2, "shares"), (3, "buys")]]))
+    return counts.select("product_id", F.col("w.start").alias("window_start"), "views",
+                         "shares", "buys",
+                         F.when(F.col("views") > 0, F.col("buys") / F.col("views"))
+                         .alias("buy_rate"))
+
+
+def top_interests(scores: DataFrame, n: int = 3) -> DataFrame:
+    """Each shopper's ``n`` products of highest interest (ties: more events, lower id).
+
+    The ``row_number`` filter plans as a per-shopper group limit before the
+    shuffle, so only ``n`` candidates per shopper and task move.
+    """
+    from pyspark.sql import Window
+    order = Window.partitionBy("user_id").orderBy(F.col("interest").desc(),
+                                                  F.col("events").desc(), F.col("product_id"))
+    ranked = scores.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= n)
+    return ranked.select("user_id", (F.col("_rn") - 1).cast("int").alias("rank_no"),
+                         "product_id", "interest", "events")

@@ -126,3 +126,22 @@ def action_log_to_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = write_table(cells, f"{out}/cells")
     return latest_cells(stored, ["row_key", "qualifier"]).select(
         "row_key", "family", "qualifier", "value")
+
+
+def product_action_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly views, shares, buys and buy rate per product."""
+    return behavior.action_funnel(_actions(spark, base_dir, ["product_id", "event_ts", "action"]))
+
+
+def shopper_top_interests(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """Each shopper's top products by interest score, for recommendations."""
+    weights = behavior.interest_weights(_actions(spark, base_dir))
+    return behavior.top_interests(behavior.interest_scores(weights), n)
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected action lines per topic, receive hour and reason: a feed-quality report."""
+    verdicts = action_log.parse_action_log(read_table(spark, base_dir, "action_feed"))
+    rejected = verdicts.where(~F.col("valid"))
+    return (rejected.groupBy("topic", F.date_trunc("hour", "broker_ts").alias("hour"), "reason")
+            .agg(F.count(F.lit(1)).alias("lines")))

@@ -178,4 +178,27 @@ UNION ALL SELECT row_key, 'log', 'time', CAST(sec AS VARCHAR) FROM l
 UNION ALL SELECT row_key, 'log', 'action', action FROM l
 """
 
+
+PRODUCT_ACTION_FUNNEL = f"""
+SELECT product_id, time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start,
+       count(*) FILTER (code = 1) AS views, count(*) FILTER (code = 2) AS shares,
+       count(*) FILTER (code = 3) AS buys,
+       CASE WHEN count(*) FILTER (code = 1) > 0
+            THEN count(*) FILTER (code = 3) / count(*) FILTER (code = 1) END AS buy_rate
+FROM {CODED} GROUP BY ALL
+"""
+
+SHOPPER_TOP_INTERESTS = f"""
+SELECT user_id, CAST(rn - 1 AS INTEGER) AS rank_no, product_id, interest, events FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+                               ORDER BY interest DESC, events DESC, product_id) AS rn
+  FROM ({INTEREST_SCORES}))
+WHERE rn <= 3
+"""
+
+QUARANTINE_SUMMARY = f"""
+SELECT topic, date_trunc('hour', broker_ts) AS hour, reason, count(*) AS lines
+FROM ({PARSED_ACTIONS}) WHERE NOT valid GROUP BY ALL
+"""
+
 __all__ = ["PARSED_ACTIONS", "SLIDING_COUNTS"]

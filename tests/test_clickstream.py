@@ -31,6 +31,9 @@ CASES = [
     ("hot_products_on_time", B.hot_products_on_time, BS.HOT_PRODUCTS_STREAM),
     ("union_streams_sql", B.union_streams_sql, BS.UNION_STREAMS_SQL),
     ("action_log_to_cells", B.action_log_to_cells, BS.ACTION_LOG_TO_CELLS),
+    ("product_action_funnel", B.product_action_funnel, BS.PRODUCT_ACTION_FUNNEL),
+    ("shopper_top_interests", B.shopper_top_interests, BS.SHOPPER_TOP_INTERESTS),
+    ("quarantine_summary", B.quarantine_summary, BS.QUARANTINE_SUMMARY),
 ]
 
 
