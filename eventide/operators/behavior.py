@@ -180,8 +180,14 @@ def window_ends(ts: Column, slide_seconds: int, size_seconds: int) -> Column:
                        lambda i: F.timestamp_seconds(first + i * slide_seconds))
 
 
+# Segment length of the feed-wide arrival order: one segment is all arrivals
+# of that many seconds, sorted in one task, and the carry table has one row
+# per segment.
+ARRIVAL_SEGMENT_SECONDS = 10
+
+
 def late_events(actions: DataFrame, slide_seconds: int = 5, size_seconds: int = 10,
-                segment_seconds: int = 60) -> DataFrame:
+                segment_seconds: int = ARRIVAL_SEGMENT_SECONDS) -> DataFrame:
     """Audit of events arriving after an ascending watermark passed their windows.
 
     ``prior_max_ts`` is the largest event time of all earlier arrivals: a
@@ -199,7 +205,7 @@ def late_events(actions: DataFrame, slide_seconds: int = 5, size_seconds: int =
 
 
 def on_time_window_counts(actions: DataFrame, slide_seconds: int = 5, size_seconds: int = 10,
-                          segment_seconds: int = 60) -> DataFrame:
+                          segment_seconds: int = ARRIVAL_SEGMENT_SECONDS) -> DataFrame:
     """Window counts as an event-time stream with no allowed lateness emits them.
 
     An event counts in a window only if no earlier arrival had already

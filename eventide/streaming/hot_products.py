@@ -44,7 +44,7 @@ class HotProductsState(CarriedState):
 
 def process_batch(batch: DataFrame, batch_id: int, state: HotProductsState,
                   slide_seconds: int = 5, size_seconds: int = 10, n: int = windows.TOP_N,
-                  segment_seconds: int = 60) -> None:
+                  segment_seconds: int = behavior.ARRIVAL_SEGMENT_SECONDS) -> None:
     """Advance the job by one micro-batch of valid actions (see module docs)."""
     spark = batch.sparkSession
     if state.committed(spark, batch_id):

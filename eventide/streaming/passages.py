@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import local_text
-from eventide.operators import ordered, records
+from eventide.operators import behavior, ordered, records
 from eventide.streaming.carried import CarriedState
 from eventide.streaming.runner import distinct_stream_messages, run_available, stream_folder
 
@@ -28,7 +28,7 @@ def _window_end(ts: str = "passing_ts"):
 
 
 def process_batch(batch: DataFrame, batch_id: int, state: CarriedState,
-                  segment_seconds: int = 60) -> None:
+                  segment_seconds: int = behavior.ARRIVAL_SEGMENT_SECONDS) -> None:
     spark = batch.sparkSession
     if state.committed(spark, batch_id):
         return
