@@ -13,9 +13,13 @@ AGE_BANDS = ["10s", "20s", "30s", "40s", "50s"]
 
 
 def age_band(age_text: Column) -> Column:
-    """Band of an age given as digits only; null when not a plain number."""
-    years = F.when(age_text.rlike(DIGITS), age_text.try_cast("bigint"))
-    return (F.when(years.isNull(), F.lit(None).cast("string"))
+    """Band of an age given as digits only; null when not a plain number.
+
+    Digit strings too long for a bigint are still whole numbers (band ``0s``).
+    """
+    digits = age_text.rlike(DIGITS)
+    years = F.when(digits, age_text.try_cast("bigint"))
+    return (F.when(~digits | age_text.isNull(), F.lit(None).cast("string"))
             .when(years.between(10, 59), F.concat((F.floor(years / 10) * 10).cast("string"), F.lit("s")))
             .otherwise(F.lit("0s")))
 

@@ -96,9 +96,10 @@ def test_parse_action_lines(spark):
 
 def test_age_bands(spark):
     df = spark.createDataFrame([(a,) for a in ["9", "10", "19", "20", "59", "60", " 1", "x",
-                                               None, "150"]], "a string")
+                                               None, "150", "99999999999999999999", "015"]],
+                               "a string")
     assert [r[0] for r in df.select(age_band(F.col("a"))).collect()] == [
-        "0s", "10s", "10s", "20s", "50s", "0s", None, None, None, "0s"]
+        "0s", "10s", "10s", "20s", "50s", "0s", None, None, None, "0s", "0s", "10s"]
 
 
 def test_portrait_norm_small_case(spark):
