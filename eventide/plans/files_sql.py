@@ -91,3 +91,7 @@ WORD_COUNTS_CELL_STORE = f"""
 SELECT word AS row_key, 'cf' AS family, 'count' AS qualifier, CAST(count AS VARCHAR) AS value
 FROM ({WORD_COUNT})
 """
+
+# Typed score rows; equal to every score line when none is malformed (the
+# strict read fails otherwise).
+READ_CSV_STRICT = f"SELECT * FROM {VALID_SCORES}"

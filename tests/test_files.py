@@ -19,6 +19,7 @@ CASES = [
     ("word_frequency_sql", FJ.word_frequency_sql, FS.WORD_FREQUENCY_SQL),
     ("observe_metrics", FJ.observe_metrics, FS.OBSERVE_METRICS),
     ("top_scorers", FJ.top_scorers, FS.TOP_SCORERS),
+    ("read_csv_strict", FJ.read_csv_strict, FS.READ_CSV_STRICT),
     ("union_tables", FJ.union_tables, FS.UNION_TABLES),
     ("word_counts_cell_store", FJ.word_counts_cell_store, FS.WORD_COUNTS_CELL_STORE),
 ]
