@@ -71,7 +71,7 @@ def hot_products(actions: DataFrame, size: str = SIZE, slide: str = SLIDE,
 
 
 def hot_products_approx(actions: DataFrame, size: str = SIZE, slide: str = SLIDE,
-                        n: int = TOP_N, max_tracked: int = 10000) -> DataFrame:
+                        n: int = TOP_N, max_tracked: int = 1000) -> DataFrame:
     """Approximate top ``n`` products per window from a frequent-items sketch.
 
     Each window keeps a mergeable sketch of at most ``max_tracked`` items
@@ -79,7 +79,7 @@ def hot_products_approx(actions: DataFrame, size: str = SIZE, slide: str = SLIDE
     however large the catalog. Sketches are built per input task and merged
     after the shuffle (partial aggregation). The sketch's count error is a
     small fraction of the window's event total (about 3.5 / ``max_tracked``
-    of it), far inside a 1% budget.
+    of it, a few tenths of a percent at the default), inside a 1% budget.
     """
     top = (actions
            .groupBy(F.window("event_ts", size, slide).alias("w"))

@@ -46,3 +46,26 @@ def test_matches_reference_sql(spark, sf_dir, duck, name, job, sql):
 def test_odd_rows(spark, odd_dir, duck_odd, name, job, sql):
     """Nulls, repeated rows and repeated keys give the same answer as SQL."""
     assert_same(job(spark, odd_dir), duck_odd, sql)
+
+
+def test_hot_products_approx_within_error_bounds(spark, sf_dir):
+    """Reported counts are within 1% of the window total of the exact count, and
+    every product clearly above the fifth-largest count is reported."""
+    from collections import defaultdict
+
+    exact = defaultdict(dict)
+    for r in C.sliding_count(spark, sf_dir).collect():
+        exact[r["window_end"]][r["product_id"]] = r["action_times"]
+    approx = defaultdict(dict)
+    for r in C.hot_products_approx(spark, sf_dir).collect():
+        approx[r["window_end"]][r["product_id"]] = r["approx_times"]
+    assert set(approx) == set(exact)
+    for end, counts in exact.items():
+        total = sum(counts.values())
+        got = approx[end]
+        assert len(got) == min(5, len(counts))
+        for product, estimate in got.items():
+            assert abs(estimate - counts.get(product, 0)) <= 0.01 * total
+        fifth = sorted(counts.values(), reverse=True)[:5][-1]
+        must = {p for p, c in counts.items() if c > fifth + 0.02 * total}
+        assert must <= set(got)
