@@ -2,7 +2,7 @@
 
 Each job selects its topics (a filter pushed into the Parquet scan), keeps
 one row per distinct message and works on whole columns with built-in
-expressions. Jobs whose contract is a sink write under the session's shared
+expressions. Jobs that store or send their result write under the session's shared
 folder and return a scan of what they wrote; streaming jobs keep their
 checkpoint beside their output, so a rerun with the same folder resumes.
 """
