@@ -99,3 +99,19 @@ def test_passages_stream_survives_restart(spark, sf_dir, duck):
                              out)
     assert assert_same(stream_job.read_results(spark, state), duck,
                        TS.PASSAGES_DAILY_PARQUET) > 0
+
+
+def test_running_word_count_stream_matches_batch(spark, sf_dir, duck):
+    from eventide.plans import topics_sql as TS
+    from eventide.streaming import word_counts as stream_job
+    src = tempfile.mkdtemp(prefix="lines-")
+    staging = tempfile.mkdtemp(prefix="lines-staging-")
+    out = tempfile.mkdtemp(prefix="word-counts-")
+    files = _split_table(sf_dir, "topic_log", staging, 3)
+    os.link(files[0], os.path.join(src, os.path.basename(files[0])))
+    stream_job.start(spark, stream_job.line_stream(spark, src, max_files_per_trigger=1), out)
+    for f in files[1:]:
+        os.link(f, os.path.join(src, os.path.basename(f)))
+    state = stream_job.start(spark, stream_job.line_stream(spark, src, max_files_per_trigger=1),
+                             out)
+    assert assert_same(stream_job.read_results(spark, state), duck, TS.RUNNING_WORD_COUNT) > 0
