@@ -231,6 +231,26 @@ def _reduce_partitions(seg_cols: list[str], out_cols: list[str]):
     return run
 
 
+def _chain_partitions(key_cols: list[str]):
+    """Start state of every segment: walk each key's end-state transitions in order."""
+    def run(batches):
+        current, state = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = list(zip(*[pdf[c].tolist() for c in key_cols]))
+            starts = []
+            for key, t in zip(keys, pdf["_t"].tolist()):
+                if key != current:
+                    current, state = key, 0
+                starts.append(state)
+                state = int(t[state])
+            out = pdf[key_cols + [SEGMENT]].copy()
+            out["_start"] = starts
+            yield out
+    return run
+
+
 def running_reduce(df: DataFrame, keys: list[str], order: list[str], segment: Column,
                    value: str) -> DataFrame:
     """Per key, ``acc = (acc + x) / 2`` truncating, seeded by the first ``x`` (1-3).
@@ -238,7 +258,8 @@ def running_reduce(df: DataFrame, keys: list[str], order: list[str], segment: Co
     Rows are clustered by (key, segment) and sorted inside each partition,
     then one vectorised pass per partition computes every segment from all
     four start states. The start state each segment actually sees is then
-    chained over the small per-segment table of end states.
+    chained, in one linear pass, over the small per-segment table of end
+    states.
     """
     seg = segmented(df.withColumn("x", F.col(value).cast("int")), keys, segment)
     cols = ["topic", "partition", "offset", *keys, SEGMENT]
@@ -250,11 +271,12 @@ def running_reduce(df: DataFrame, keys: list[str], order: list[str], segment: Co
     # Each segment's last row holds its end state for every start state.
     transitions = per_row.where("_last").select(*keys, SEGMENT,
                                                 F.array("c0", "c1", "c2", "c3").alias("_t"))
-    w = Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    starts = transitions.select(
-        *keys, SEGMENT,
-        F.aggregate(F.collect_list("_t").over(w), F.lit(0),
-                    lambda s, t: F.element_at(t, s + 1)).alias("_start"))
+    # One row per (key, segment): chain them in a single linear pass per
+    # partition (a key's segments are contiguous after the sort).
+    chain_schema = ", ".join([f"{c} {t}" for c, t in transitions.select(*keys, SEGMENT).dtypes]
+                             + ["_start int"])
+    starts = (transitions.repartition(*keys).sortWithinPartitions(*keys, SEGMENT)
+              .mapInPandas(_chain_partitions(keys), chain_schema))
     joined = _null_safe_join(per_row, starts, keys + [SEGMENT])
     acc = (F.when(F.col("_start") == 0, F.col("c0")).when(F.col("_start") == 1, F.col("c1"))
            .when(F.col("_start") == 2, F.col("c2")).otherwise(F.col("c3")))
