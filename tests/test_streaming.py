@@ -115,3 +115,23 @@ def test_running_word_count_stream_matches_batch(spark, sf_dir, duck):
     state = stream_job.start(spark, stream_job.line_stream(spark, src, max_files_per_trigger=1),
                              out)
     assert assert_same(stream_job.read_results(spark, state), duck, TS.RUNNING_WORD_COUNT) > 0
+
+
+def test_product_profile_stream_matches_batch(spark, sf_dir, duck):
+    from eventide.plans import behavior_sql as BSQL
+    from eventide.sources.tables import read_table
+    from eventide.streaming import portraits
+    src = tempfile.mkdtemp(prefix="feed-")
+    staging = tempfile.mkdtemp(prefix="feed-staging-")
+    out = tempfile.mkdtemp(prefix="profiles-")
+    files = _split_feed(sf_dir, staging, 3)
+    shoppers = read_table(spark, sf_dir, "shoppers")
+    os.link(files[0], os.path.join(src, os.path.basename(files[0])))
+    portraits.start(spark, portraits.valid_actions_stream(spark, src, max_files_per_trigger=1),
+                    shoppers, out)
+    for f in files[1:]:
+        os.link(f, os.path.join(src, os.path.basename(f)))
+    table = portraits.start(spark, portraits.valid_actions_stream(spark, src,
+                                                                  max_files_per_trigger=1),
+                            shoppers, out)
+    assert assert_same(portraits.read_profile(spark, table), duck, BSQL.PRODUCT_PORTRAIT) > 0
