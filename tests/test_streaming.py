@@ -135,3 +135,20 @@ def test_product_profile_stream_matches_batch(spark, sf_dir, duck):
                                                                   max_files_per_trigger=1),
                             shoppers, out)
     assert assert_same(portraits.read_profile(spark, table), duck, BSQL.PRODUCT_PORTRAIT) > 0
+
+
+def test_queue_redelivery_stream_matches_batch(spark, sf_dir, duck):
+    from eventide.plans import topics_sql as TS
+    from eventide.streaming import queues as stream_job
+    table = pq.read_table(os.path.join(sf_dir, "mq_messages.parquet"))
+    table = table.sort_by([("store_ts", "ascending"), ("queue_id", "ascending"),
+                           ("queue_offset", "ascending")])
+    src = tempfile.mkdtemp(prefix="mq-")
+    out = tempfile.mkdtemp(prefix="mq-dedup-")
+    n = table.num_rows
+    for i in range(3):
+        pq.write_table(table.slice(n * i // 3, n * (i + 1) // 3 - n * i // 3),
+                       os.path.join(src, f"part-{i:03d}.parquet"))
+    state = stream_job.start(spark, stream_job.queue_stream(spark, src, max_files_per_trigger=1),
+                             out)
+    assert assert_same(stream_job.read_results(spark, state), duck, TS.QUEUE_DEDUP_READ) > 0
