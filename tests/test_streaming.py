@@ -152,3 +152,18 @@ def test_queue_redelivery_stream_matches_batch(spark, sf_dir, duck):
     state = stream_job.start(spark, stream_job.queue_stream(spark, src, max_files_per_trigger=1),
                              out)
     assert assert_same(stream_job.read_results(spark, state), duck, TS.QUEUE_DEDUP_READ) > 0
+
+
+def test_retract_stream_matches_batch(spark, sf_dir, duck):
+    from eventide.streaming import changelog
+    src = tempfile.mkdtemp(prefix="feed-")
+    staging = tempfile.mkdtemp(prefix="feed-staging-")
+    out = tempfile.mkdtemp(prefix="changelog-")
+    files = _split_feed(sf_dir, staging, 3)
+    os.link(files[0], os.path.join(src, os.path.basename(files[0])))
+    changelog.start(spark, changelog.action_stream(spark, src, max_files_per_trigger=1), out)
+    for f in files[1:]:
+        os.link(f, os.path.join(src, os.path.basename(f)))
+    state = changelog.start(spark, changelog.action_stream(spark, src, max_files_per_trigger=1),
+                            out)
+    assert assert_same(changelog.read_results(spark, state), duck, BS.TO_RETRACT_STREAM) > 0
