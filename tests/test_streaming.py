@@ -167,3 +167,19 @@ def test_retract_stream_matches_batch(spark, sf_dir, duck):
     state = changelog.start(spark, changelog.action_stream(spark, src, max_files_per_trigger=1),
                             out)
     assert assert_same(changelog.read_results(spark, state), duck, BS.TO_RETRACT_STREAM) > 0
+
+
+def test_interest_stream_matches_batch(spark, sf_dir, duck):
+    from eventide.streaming import interest
+    src = tempfile.mkdtemp(prefix="feed-")
+    staging = tempfile.mkdtemp(prefix="feed-staging-")
+    out = tempfile.mkdtemp(prefix="interest-")
+    files = _split_feed(sf_dir, staging, 3)
+    os.link(files[0], os.path.join(src, os.path.basename(files[0])))
+    interest.start(spark, interest.action_stream(spark, src, max_files_per_trigger=1), out)
+    for f in files[1:]:
+        os.link(f, os.path.join(src, os.path.basename(f)))
+    state = interest.start(spark, interest.action_stream(spark, src, max_files_per_trigger=1),
+                           out)
+    interest.flush(spark, state)
+    assert assert_same(interest.read_results(spark, state), duck, BS.INTEREST_WEIGHTS) > 0
