@@ -264,23 +264,23 @@ def read_topic_with_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
         F.struct("topic", "partition", "offset").alias("metadata"))
 
 
-def start_values_load(spark: SparkSession, base_dir: str, out_dir: str,
-                      trigger: str | None = "10 seconds"):
-    """Load transaction values through a committed-batch ledger.
+def start_values_load(spark: SparkSession, messages: DataFrame, out_dir: str,
+                      trigger: str | None = "10 seconds", before_commit=None):
+    """Load transaction values from a message stream through a committed-batch ledger.
 
     Each micro-batch is staged and then committed with one ledger record; a
     failed batch stays invisible and is redone on restart, and a replayed
     batch that already committed is skipped. With ``trigger`` the query runs
     live, one batch per interval; with ``None`` it drains what is there and
-    stops. Returns the ledger table (and the running query when live).
+    stops. ``before_commit(batch_id)`` runs between staging and commit.
+    Returns the ledger table (and the running query when live).
     """
     table = LedgerTable(f"{out_dir}/values")
-    msgs = distinct_stream_messages(
-        stream_table(spark, base_dir, "topic_log").where(F.col("topic") == "txn_values"))
-    rows = msgs.select(F.col("partition").alias("source_partition"),
-                       F.col("offset").alias("source_offset"),
-                       records.value_field(F.col("value")).alias("value"))
-    writer = rows.writeStream.foreachBatch(table.foreach_batch())
+    values = distinct_stream_messages(messages.where(F.col("topic") == "txn_values"))
+    rows = values.select(F.col("partition").alias("source_partition"),
+                         F.col("offset").alias("source_offset"),
+                         records.value_field(F.col("value")).alias("value"))
+    writer = rows.writeStream.foreachBatch(table.foreach_batch(before_commit=before_commit))
     if trigger is None:
         run_available(writer, f"{out_dir}/_checkpoint")
         return table, None
@@ -291,8 +291,8 @@ def start_values_load(spark: SparkSession, base_dir: str, out_dir: str,
 
 def exactly_once_values_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transaction values loaded exactly once; returns the committed rows."""
-    table, _ = start_values_load(spark, base_dir, run_dir(spark, "exactly_once_values_load"),
-                                 trigger=None)
+    table, _ = start_values_load(spark, stream_table(spark, base_dir, "topic_log"),
+                                 run_dir(spark, "exactly_once_values_load"), trigger=None)
     return table.read(spark, "source_partition int, source_offset bigint, value string, "
                              "insert_time timestamp")
 

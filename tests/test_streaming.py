@@ -183,3 +183,32 @@ def test_interest_stream_matches_batch(spark, sf_dir, duck):
                            out)
     interest.flush(spark, state)
     assert assert_same(interest.read_results(spark, state), duck, BS.INTEREST_WEIGHTS) > 0
+
+
+def test_values_load_is_exactly_once_across_a_crash(spark, sf_dir, duck):
+    from eventide.plans import topics
+    from eventide.plans import topics_sql as TS
+    from eventide.streaming.runner import stream_folder
+    src = tempfile.mkdtemp(prefix="log-")
+    out = tempfile.mkdtemp(prefix="values-")
+    _split_table(sf_dir, "topic_log", src, 3)
+    crashed = []
+
+    def crash_once(batch_id):
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("injected failure between staging and commit")
+
+    schema = "source_partition int, source_offset bigint, value string, insert_time timestamp"
+    stream = stream_folder(spark, src, "topic_log", max_files_per_trigger=1)
+    with pytest.raises(Exception):
+        topics.start_values_load(spark, stream, out, trigger=None, before_commit=crash_once)
+    table = topics.LedgerTable(f"{out}/values")
+    first = table.read(spark, schema)
+    assert first.count() > 0  # batch 0 committed
+    staged = spark.read.parquet(f"{out}/values/data").count()
+    assert staged > first.count()  # batch 1 staged but invisible
+    stream = stream_folder(spark, src, "topic_log", max_files_per_trigger=1)
+    topics.start_values_load(spark, stream, out, trigger=None)
+    result = table.read(spark, schema).drop("insert_time")
+    assert assert_same(result, duck, TS.EXACTLY_ONCE_VALUES_LOAD) > 0
