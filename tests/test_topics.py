@@ -66,3 +66,26 @@ def test_matches_reference_sql(spark, sf_dir, duck, name, job, sql, js):
 @pytest.mark.parametrize("name,job,sql,js", CASES, ids=[c[0] for c in CASES])
 def test_odd_rows(spark, odd_dir, duck_odd, name, job, sql, js):
     assert_same(_result(job, spark, odd_dir), duck_odd, sql, js)
+
+
+def _text_files(root):
+    import os
+    for folder, _, names in os.walk(root):
+        for name in names:
+            if name.startswith("part-"):
+                yield os.path.join(folder, name)
+
+
+def test_text_writers_roll_files_by_record_count(spark, sf_dir, duck):
+    import os
+    rolling = T.lines_rolling_text(spark, sf_dir, max_records_per_file=50)
+    assert_same(rolling, duck, TS.LINES_ROLLING_TEXT)
+    root = rolling.inputFiles()[0].split("/lines/")[0].replace("file:", "") + "/lines"
+    sizes = [sum(1 for _ in open(f, encoding="utf-8")) for f in _text_files(root)]
+    assert sizes and max(sizes) <= 50 and len(sizes) > 1
+    daily = T.lines_daily_text(spark, sf_dir, max_records_per_file=40)
+    assert_same(daily, duck, TS.LINES_DAILY_TEXT)
+    root = daily.inputFiles()[0].split("/dt=")[0].replace("file:", "")
+    per_file = [sum(1 for _ in open(f, encoding="utf-8")) for f in _text_files(root)]
+    assert per_file and max(per_file) <= 40
+    assert all(os.path.basename(os.path.dirname(f)).startswith("dt=") for f in _text_files(root))
