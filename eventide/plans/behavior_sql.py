@@ -4,7 +4,7 @@ Written the direct way (whole-key windows), which states the result
 independently of the segmented plans the jobs use.
 """
 
-from eventide.plans.clickstream_sql import PARSED_ACTIONS, SLIDING_COUNTS, VALID_ACTIONS
+from eventide.plans.clickstream_sql import PARSED_ACTIONS, VALID_ACTIONS
 
 CODED = f"""(SELECT *, CAST(action AS INTEGER) AS code FROM {VALID_ACTIONS}
              WHERE action IN ('1', '2', '3'))"""
@@ -201,4 +201,3 @@ SELECT topic, date_trunc('hour', broker_ts) AS hour, reason, count(*) AS lines
 FROM ({PARSED_ACTIONS}) WHERE NOT valid GROUP BY ALL
 """
 
-__all__ = ["PARSED_ACTIONS", "SLIDING_COUNTS"]
