@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -52,15 +54,18 @@ def words_of(text: Column) -> Column:
         F.split(trimmed, "[ \\t-\\r]+"))
 
 
+def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """A column as one array."""
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """All words of ``texts`` in order, and each text's number of words.
 
     Words are runs of characters other than ASCII white space, with A-Z in
     lower case. Null texts have none.
     """
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(whole(texts), "")))
     words = lists.flatten()
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
     full = pc.not_equal(words, "")
@@ -82,3 +87,26 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 def starts_of(counts: np.ndarray) -> np.ndarray:
     """Offsets at which consecutive runs of the given lengths start, and the end."""
     return np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+
+
+def sized_batches(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``size`` bytes of ``column``.
+
+    A row is never split, so a longer text is a table of its own.
+    """
+    held, held_bytes = [], 0
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        start, before = 0, 0
+        while start < batch.num_rows:
+            room = before + size - held_bytes
+            stop = max(int(np.searchsorted(ends, room, "right")), start + (not held))
+            if stop > start:
+                held.append(batch.slice(start, stop - start))
+                held_bytes += int(ends[stop - 1]) - before
+                start, before = stop, int(ends[stop - 1])
+            if start < batch.num_rows or held_bytes >= size:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, held_bytes = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
