@@ -123,8 +123,11 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float],
     if now.sum() > 0:
         # Totals change by ``spread`` times a step, so its inverse is the step's size.
         size = np.linalg.pinv(spread, rcond=1e-6)
+        gap = np.inf
         for _ in range(STEPS):
-            if np.abs(now - goal).max() <= TOLERANCE * goal.max():
+            before, gap = gap, np.abs(now - goal).max()
+            # An absent domain can't reach its target: the fit ends where it stalls.
+            if gap <= TOLERANCE * goal.max() or gap > 0.99 * before:
                 break
             gaps.append(size @ (now - goal))
             now = totals_after(gaps)[:n]

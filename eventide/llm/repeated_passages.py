@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.hash_counts import Levels, count_levels
-from eventide.llm.shared import read_documents, sized_batches, starts_of, whole
+from eventide.llm.shared import other_columns, read_documents, sized_batches, starts_of, whole
 
 LEAST_BYTES = 50  # of a repeated string
 GRAM = 20  # bytes of an anchor
@@ -283,22 +283,25 @@ def spans(rows: pa.Table) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) of every row of (doc_id, text).
+    """``docs`` without ``text``, with n_bytes, n_removed, n_spans and ``kept``.
 
-    ``kept`` is what remains, as bytes: a cut may fall inside a character. Null
+    ``kept`` is what remains of a text, as bytes: a cut may fall inside a
+    character. Columns of ``docs`` with one of these names are replaced. Null
     texts count as empty. Rows with the same id are one document and never
     earlier than each other; rows without an id come after all others.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit("")).cast("binary")
-    docs = docs.select("doc_id", text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
+    others = other_columns(docs, "text", "n_bytes", "n_removed", "n_spans", "kept")
+    docs = docs.select(others, text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
                        F.xxhash64(text).alias("text_key"))
     levels = spark.sparkContext.broadcast(count_levels(docs.select("text"), anchor_hashes, (2, 3, HOT), BITS))
     found = (find_passages(docs.select("doc", "text_key", "text"), levels)
              .repartition("key").sortWithinPartitions("key").mapInArrow(settle, PASSAGE)
              .groupBy("doc", "text_key")
              .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    schema = (f"others {docs.schema['others'].dataType.simpleString()}, "
+              "n_bytes long, n_removed long, n_spans long, kept binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "text", BATCH_BYTES):
@@ -318,15 +321,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 count.append(n)
                 kept.append(b"".join([*parts, data[at:]]))
             yield pa.RecordBatch.from_arrays(
-                [whole(batch["doc_id"]), pc.binary_length(whole(batch["text"])).cast(pa.int64()),
+                [whole(batch["others"]), pc.binary_length(whole(batch["text"])).cast(pa.int64()),
                  pa.array(removed, pa.int64()), pa.array(count, pa.int64()), pa.array(kept, pa.binary())],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                names=["others", "n_bytes", "n_removed", "n_spans", "kept"])
 
     joined = docs.join(found, ["doc", "text_key"], "left")
-    return joined.select(F.col("doc_id").cast("long"), "text", "spans").mapInArrow(cut, schema)
+    return (joined.select("others", "text", "spans").mapInArrow(cut, schema)
+            .select("others.*", "n_bytes", "n_removed", "n_spans", "kept").drop("_"))
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated passages leaves of every document."""
-    return remove_repeats(read_documents(spark, folder)).select(
+    return remove_repeats(read_documents(spark, folder).select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

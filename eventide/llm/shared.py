@@ -33,6 +33,12 @@ def land(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def other_columns(docs: DataFrame, *used: str) -> Column:
+    """All columns but ``used`` as one struct, to pass through a Python function."""
+    names = [c for c in docs.columns if c not in used]
+    return F.struct(*(F.col(f"`{c}`") for c in names), F.lit(0).alias("_")).alias("others")
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is kept out of training: a third of all, by checksum."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1

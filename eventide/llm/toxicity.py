@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.shared import is_held_out, read_documents, sized_batches, split_words, whole
+from eventide.llm.shared import is_held_out, other_columns, read_documents, sized_batches, split_words, whole
 
 SAMPLE_PER_CLASS = 4_000  # labelled documents to learn from, of each class
 DICTIONARY_BYTES = 65_536
@@ -168,25 +168,36 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
 
 
 def score(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
-    """(doc_id, score, predicted) of every whole text.
+    """``docs`` without ``text``, with ``score`` and ``predicted`` for every whole text.
 
     Null and empty texts have no window that looks toxic and score low. Without
     a classifier every score is 0.
     """
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return rate(docs.select("text", other_columns(docs, "text", "score", "predicted")), classifier).drop("text")
+
+
+def drop_toxic(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
+    """The rows of ``docs`` whose texts are not predicted toxic."""
+    scored = rate(docs.select("text", other_columns(docs, "text")), classifier)
+    return scored.where("predicted = 0").select(docs.columns)
+
+
+def rate(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
+    """Score (text, others), with ``others`` taken apart again."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "text", 16_000_000):
-            found = classifier.scores(whole(batch["text"]))
-            yield pa.RecordBatch.from_arrays([whole(batch["doc_id"]), pa.array(found)], names=["doc_id", "score"])
+            yield from batch.append_column("score", pa.array(classifier.scores(whole(batch["text"])))).to_batches()
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    scored = (docs.mapInArrow(rate, "doc_id long, score double") if classifier
-              else docs.select("doc_id", F.lit(0.0).alias("score")))
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    others = docs.schema["others"].dataType.simpleString()
+    scored = (docs.mapInArrow(measure, f"text string, others {others}, score double") if classifier
+              else docs.withColumn("score", F.lit(0.0)))
+    return (scored.select("text", "others.*", "score").drop("_")
+            .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of them is never learned from."""
     docs = read_documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~is_held_out(F.col("doc_id")))
-    return score(docs, fit(docs, labels)).select(
+    return score(docs.select("doc_id", "text"), fit(docs, labels)).select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
