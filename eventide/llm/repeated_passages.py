@@ -32,7 +32,7 @@ BITS = 28
 # An anchor this frequent is split by the whole string around it.
 HOT = 1 << 16
 LAST_ID = (1 << 63) - 1
-BATCH_BYTES = 24_000_000
+BATCH_BYTES = 8_000_000
 ROWS_AT_ONCE = 40_000
 
 _M = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB,
@@ -107,10 +107,11 @@ def anchor_hashes(batch: pa.Table) -> np.ndarray:
 def slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """Byte strings ``data[start:end]`` as an Arrow column."""
     size = end - start
-    bounds = starts_of(size)
-    take = np.repeat(start - bounds[:-1], size) + np.arange(bounds[-1])
+    width = int(size.max(initial=1))
+    windows = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)
     return pa.Array.from_buffers(pa.binary(), len(size), [
-        None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data[take])])
+        None, pa.py_buffer(starts_of(size).astype(np.int32)),
+        pa.py_buffer(windows[start][np.arange(width) < size[:, None]])])
 
 
 def first_documents(passages: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
