@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from eventide.llm.shared import sized_batches
 
 BLOCK_BITS = 16
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 6_000_000
 
 
 class Levels:

@@ -39,7 +39,7 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> np.ndarray:
     Counts all words of all rows of (text, domain) whose domain is listed.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, "text", 16_000_000):
+        for batch in sized_batches(batches, "text", 8_000_000):
             hashes, n_words = word_hashes(batch["text"])
             domain = np.repeat(whole(batch["k"]).to_numpy(), n_words)
             found = np.bincount(domain * BUCKETS + word_buckets(hashes))
@@ -63,7 +63,7 @@ def memberships(docs: DataFrame, domains: list[str], words: np.ndarray) -> DataF
     Texts without words are evenly likely in all domains.
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, "text", 16_000_000):
+        for batch in sized_batches(batches, "text", 8_000_000):
             hashes, counts = word_hashes(batch["text"])
             bucket = word_buckets(hashes)
             owner = np.repeat(np.arange(len(counts)), counts)

@@ -23,7 +23,7 @@ from eventide.llm.shared import land, read_documents, sized_batches, starts_of,
 SEQUENCE_TOKENS = 2048
 END_ID = 0  # closes every document
 GROUP_PIECES = 50_000  # pieces that one task packs together
-BATCH_BYTES = 12_000_000  # of text that is encoded at once
+BATCH_BYTES = 8_000_000  # of text that is encoded at once
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -69,7 +69,7 @@ class WordCodes:
     tokenizer does as well, so that "end" and "end," need one entry.
     """
 
-    LIMIT = 1_500_000  # words remembered before starting afresh
+    LIMIT = 700_000  # words remembered before starting afresh
     TAILS = (".", ",")
 
     def __init__(self, path: str):

@@ -185,7 +185,7 @@ def drop_toxic(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
 def rate(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
     """Score (text, others), with ``others`` taken apart again."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, "text", 16_000_000):
+        for batch in sized_batches(batches, "text", 8_000_000):
             yield from batch.append_column("score", pa.array(classifier.scores(whole(batch["text"])))).to_batches()
 
     others = docs.schema["others"].dataType.simpleString()
