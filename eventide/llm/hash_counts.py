@@ -1,8 +1,8 @@
-"""How often hashed items occur in a corpus, in a table of fixed size.
+"""How often hashed items occur in a corpus, in a table of bounded size.
 
-All items are counted, in 2 ** bits buckets. The result keeps two bits a
-bucket, so it can be sent to every task whatever the corpus holds. Items that
-share a bucket are only ever overestimated.
+All items are counted, in buckets that grow with the corpus up to 2 ** 29. The
+result keeps two bits a bucket, so it can be sent to every task whatever the
+corpus holds. Items that share a bucket are only ever overestimated.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventide.llm.shared import sized_batches
 
 BLOCK_BITS = 16
+LEAST_BITS, MOST_BITS = 18, 29
 BATCH_BYTES = 6_000_000
 
 
@@ -35,12 +37,14 @@ class Levels:
 
 
 def count_levels(docs: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray],
-                 thresholds: tuple[int, int, int], bits: int) -> Levels:
+                 thresholds: tuple[int, int, int], buckets_per_byte: float) -> Levels:
     """Count the 64-bit hashes that ``hashes_of`` finds in batches of ``docs``.
 
     Needs a column ``text``, by whose size the batches are cut. An empty table
     gives level 0 everywhere.
     """
+    size = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * buckets_per_byte
+    bits = int(np.clip(round(np.log2(max(size, 1))), LEAST_BITS, MOST_BITS))
     levels = Levels(bits)
     blocks = 1 << (bits - BLOCK_BITS)
 

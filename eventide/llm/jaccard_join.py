@@ -27,7 +27,7 @@ from eventide.llm.shared import land, read_documents, sized_batches, starts_of,
 
 WORDS = 5  # in an n-gram
 PERCENT = 80  # similarity at which documents link
-BITS = 27
+BUCKETS_PER_BYTE = 0.15  # one for each n-gram
 FREQUENT = (2, 8, 64)  # counts from which an n-gram goes behind rarer ones
 STAR_ROUNDS = 2
 BATCH_BYTES = 6_000_000
@@ -128,7 +128,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     levels = spark.sparkContext.broadcast(count_levels(
-        docs.select("text"), lambda batch: ngram_sets(batch["text"], words)[0], FREQUENT, BITS))
+        docs.select("text"), lambda batch: ngram_sets(batch["text"], words)[0], FREQUENT, BUCKETS_PER_BYTE))
     sets = land(describe(docs, levels, words, percent), "ngram_sets")
 
     same = ["n", "key1", "key2"]

@@ -28,7 +28,7 @@ GRAM = 20  # bytes of an anchor
 SPAN = LEAST_BYTES - GRAM + 1  # anchors to choose from in such a string
 REACH = LEAST_BYTES - GRAM  # bytes on either side that such a string may cover
 SLICE = 1 << 17
-BITS = 28
+BUCKETS_PER_BYTE = 0.25  # four for each anchor
 # An anchor this frequent is split by the whole string around it.
 HOT = 1 << 16
 LAST_ID = (1 << 63) - 1
@@ -296,7 +296,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     others = other_columns(docs, "text", "n_bytes", "n_removed", "n_spans", "kept")
     docs = docs.select(others, text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
                        F.xxhash64(text).alias("text_key"))
-    levels = spark.sparkContext.broadcast(count_levels(docs.select("text"), anchor_hashes, (2, 3, HOT), BITS))
+    levels = spark.sparkContext.broadcast(count_levels(docs.select("text"), anchor_hashes, (2, 3, HOT), BUCKETS_PER_BYTE))
     found = (find_passages(docs.select("doc", "text_key", "text"), levels)
              .repartition("key").sortWithinPartitions("key").mapInArrow(settle, PASSAGE)
              .groupBy("doc", "text_key")
