@@ -29,7 +29,8 @@ class Levels:
         self.packed = np.zeros(1 << (bits - 2), np.uint8)
 
     def bucket(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+        # The low bits: callers may have chosen the items by their high ones.
+        return (hashes & np.uint64((1 << self.bits) - 1)).astype(np.int64)
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         at = self.bucket(hashes)
