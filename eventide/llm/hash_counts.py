@@ -79,7 +79,7 @@ def count_levels(docs: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray],
     found = (docs.mapInArrow(locate, "block int, places binary").repartition("block")
              .sortWithinPartitions("block").mapInArrow(add_up, "block int, levels binary"))
     size = 1 << (BLOCK_BITS - 2)
-    for r in found.toLocalIterator():
+    for r in found.collect():  # one row per block
         levels.packed[r["block"] * size:(r["block"] + 1) * size] = np.frombuffer(r["levels"], np.uint8)
     return levels
 

@@ -13,10 +13,12 @@ passages gives the longest factor that occurs in an earlier document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ HOT = 1 << 16
 LAST_ID = (1 << 63) - 1
 BATCH_BYTES = 8_000_000
 ROWS_AT_ONCE = 40_000
+BUCKET_ANCHORS = 1 << 19  # entries in the table of counts for each bucket
 
 _M = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB,
                              0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
@@ -160,17 +163,53 @@ def earlier_factors(passages: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np
             np.where(some, REACH - repeated[:, ::-1].argmax(axis=1), -1))
 
 
-PASSAGE = "key long, doc long, text_key long, start long, end long, passage binary"
+SENT = "bucket long, rows binary"
+SPANS = "doc long, text_key short, start long, end long"
+FIELDS = {"key": np.int32, "doc": np.int64, "text_key": np.int16, "start": np.int64, "end": np.int64}
 
 
-def batch_of(key, doc, text_key, start, end, passage) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x, pa.int64()) for x in (key, doc, text_key, start, end)] + [passage],
-        names=["key", "doc", "text_key", "start", "end", "passage"])
+@dataclass
+class Passages:
+    """Rows of ``FIELDS``, each with its bytes, or null where nothing is left to compare."""
 
+    key: np.ndarray
+    doc: np.ndarray
+    text_key: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    passage: pa.Array
 
-def find_passages(docs: DataFrame, levels) -> DataFrame:
-    """Passages around anchors that occur twice.
+    def take(self, rows: np.ndarray) -> Passages:
+        return Passages(*(getattr(self, f)[rows] for f in FIELDS), self.passage.take(pa.array(rows)))
+
+    def pack(self) -> bytes:
+        """Column after column, compressed: prose shrinks to a third."""
+        sizes = pc.fill_null(pc.binary_length(self.passage), -1).to_numpy(zero_copy_only=False)
+        parts = [getattr(self, f).astype(kind).tobytes() for f, kind in FIELDS.items()]
+        head = np.array([len(self.key)], np.int64).tobytes() + sizes.astype(np.int32).tobytes()
+        return zstandard.compress(b"".join([head, *parts, flat(pc.fill_null(self.passage, b""))[0].tobytes()]), 1)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Passages:
+        data = zstandard.decompress(packed)
+        n, at, columns = int(np.frombuffer(data, np.int64, 1)[0]), 8, []
+        for kind in (np.int32, *FIELDS.values()):
+            columns.append(np.frombuffer(data, kind, n, at))
+            at += n * np.dtype(kind).itemsize
+        sizes, *fields = columns
+        bounds = starts_of(np.maximum(sizes, 0)).astype(np.int32)
+        present = pa.py_buffer(np.packbits(sizes >= 0, bitorder="little"))
+        return cls(*fields, pa.Array.from_buffers(pa.binary(), n, [
+            present, pa.py_buffer(bounds), pa.py_buffer(data[at:])]))
+
+    @classmethod
+    def concat(cls, parts: list[Passages]) -> Passages:
+        return cls(*(np.concatenate([getattr(p, f) for p in parts]) for f in FIELDS),
+                   pa.concat_arrays([p.passage for p in parts]))
+
+
+def find_passages(docs: DataFrame, levels, buckets: int) -> DataFrame:
+    """Passages around anchors that occur twice, packed by ``buckets`` of anchors.
 
     A passage that an earlier document of the same batch has whole is settled at
     once: its row has no passage, only the bytes to remove.
@@ -206,11 +245,22 @@ def find_passages(docs: DataFrame, levels) -> DataFrame:
             _, first = first_documents(passage, doc)
             sent = doc == first
             start, end = start - bounds[owner], end - bounds[owner]
-            yield batch_of(gram[sent].view(np.int64), doc[sent], text_key[sent], start[sent], end[sent],
-                           passage.filter(pa.array(sent)))
-            yield merged(doc[~sent], text_key[~sent], start[~sent], end[~sent])
+            key = (gram >> np.uint64(8)).astype(np.uint32).view(np.int32)
+            yield from by_bucket(Passages(key[sent], doc[sent], text_key[sent], start[sent], end[sent],
+                                          passage.filter(pa.array(sent))))
+            done = merged(doc[~sent], text_key[~sent], start[~sent], end[~sent])
+            yield from by_bucket(Passages(done[0].astype(np.int32), *done, pa.nulls(len(done[0]), pa.binary())))
+
+    def by_bucket(rows: Passages) -> Iterator[pa.RecordBatch]:
+        bucket = rows.key.astype(np.int64) % buckets
+        order = np.argsort(bucket, kind="stable")
+        found, at = np.unique(bucket[order], return_index=True)
+        if len(found):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.array([rows.take(x).pack() for x in np.split(order, at[1:])], pa.binary())],
+                names=["bucket", "rows"])
 
-    return docs.mapInArrow(find, PASSAGE)
+    return docs.mapInArrow(find, SENT)
 
 
 def hash_bytes(data: bytes) -> int:
@@ -219,8 +269,8 @@ def hash_bytes(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data)
 
 
-def merged(doc: np.ndarray, text_key: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """Spans to remove, those that touch joined, as rows without a passage."""
+def merged(doc: np.ndarray, text_key: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """The same spans in order, those of a text that touch joined."""
     order = np.lexsort((start, text_key, doc))
     doc, text_key, start, end = doc[order], text_key[order], start[order], end[order]
     if len(doc):
@@ -230,57 +280,58 @@ def merged(doc: np.ndarray, text_key: np.ndarray, start: np.ndarray, end: np.nda
         head = np.flatnonzero(new)
         end = np.maximum.reduceat(end, head)
         doc, text_key, start = doc[head], text_key[head], start[head]
-    return batch_of(doc ^ text_key, doc, text_key, start, end, pa.nulls(len(doc), pa.binary()))
+    return [doc, text_key, start, end]
 
 
 def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans to remove from passages that come in order of their key."""
-    held: list[pa.RecordBatch] = []
+    """Spans to remove, from packed passages that come in order of their bucket."""
+    current, held = None, []
     for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) < ROWS_AT_ONCE:
-            continue
-        rows = pa.Table.from_batches(held).combine_chunks()
-        key = whole(rows["key"]).to_numpy()
-        cut = int(np.searchsorted(key, key[-1]))  # the last key may go on in the next batch
-        held = rows.slice(cut).to_batches()
-        if cut:
-            yield from spans(rows.slice(0, cut))
+        for bucket, packed in zip(batch["bucket"].to_pylist(), batch["rows"]):
+            if bucket != current and held:
+                yield spans(Passages.concat(held))
+                held = []
+            current = bucket
+            held.append(Passages.unpack(packed.as_py()))
     if held:
-        yield from spans(pa.Table.from_batches(held))
-
-
-def spans(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    open_rows = pc.is_valid(rows["passage"])
-    done = rows.filter(pc.invert(open_rows))
-    if done.num_rows:
-        yield from done.combine_chunks().to_batches()
-    rows = rows.filter(open_rows)
-    if not rows.num_rows:
-        return
-    passage = whole(rows["passage"])
-    key, doc, text_key, start, end = (whole(rows[c]).to_numpy() for c in
-                                      ("key", "doc", "text_key", "start", "end"))
-    code, first = first_documents(passage, doc)
-    copy = doc > first
+        yield spans(Passages.concat(held))
+
+
+def spans(rows: Passages) -> pa.RecordBatch:
+    is_open = pc.is_valid(rows.passage).to_numpy(zero_copy_only=False)
+    done, rows = rows.take(np.flatnonzero(~is_open)), rows.take(np.flatnonzero(is_open))
+    code, first = first_documents(rows.passage, rows.doc)
+    copy = rows.doc > first
     # Of equal passages one is enough, and only where its key has different ones.
     distinct = np.zeros(len(code), bool)
     distinct[np.unique(np.where(copy, -1, code), return_index=True)[1]] = True
     distinct &= ~copy
-    group = np.searchsorted(np.unique(key), key)
-    several = np.bincount(group[distinct], minlength=group.max() + 1) > 1
+    _, group = np.unique(rows.key, return_inverse=True)
+    several = np.bincount(group[distinct], minlength=len(rows.key)) > 1
     look = np.flatnonzero(distinct & several[group])
-    low, high = np.full(len(code), -1), np.full(len(code), -1)
-    if len(look):
-        low[look], high[look] = earlier_factors(passage.take(pa.array(look)), doc[look])
-        # Further rows of the same passage and document share its result.
-        by_code_low, by_code_high = np.full(code.max() + 1, -1), np.full(code.max() + 1, -1)
-        by_code_low[code[look]], by_code_high[code[look]] = low[look], high[look]
-        low, high = by_code_low[code], by_code_high[code]
+    look = look[np.argsort(group[look], kind="stable")]
+    low, high = np.full(code.max(initial=-1) + 1, -1), np.full(code.max(initial=-1) + 1, -1)
+    for at in parts_of(group[look]):
+        low[code[look[at]]], high[code[look[at]]] = earlier_factors(
+            rows.passage.take(pa.array(look[at])), rows.doc[look[at]])
+    # Further rows of the same passage and document share its result.
+    low, high = low[code], high[code]
     hit = copy | (low >= 0)
-    begin = np.where(copy, start, start + low)
-    stop = np.where(copy, end, start + high + LEAST_BYTES)
-    yield merged(doc[hit], text_key[hit], begin[hit], stop[hit])
+    begin = np.where(copy, rows.start, rows.start + low)
+    stop = np.where(copy, rows.end, rows.start + high + LEAST_BYTES)
+    found = merged(*(np.concatenate([getattr(done, f), x]) for f, x in (
+        ("doc", rows.doc[hit]), ("text_key", rows.text_key[hit]), ("start", begin[hit]), ("end", stop[hit]))))
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["doc", "text_key", "start", "end"])
+
+
+def parts_of(group: np.ndarray) -> Iterator[slice]:
+    """Slices of about ``ROWS_AT_ONCE`` rows that never part a group."""
+    at = 0
+    while at < len(group):
+        end = min(at + ROWS_AT_ONCE, len(group))
+        end = int(np.searchsorted(group, group[end - 1], "right"))
+        yield slice(at, end)
+        at = end
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -295,10 +346,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit("")).cast("binary")
     others = other_columns(docs, "text", "n_bytes", "n_removed", "n_spans", "kept")
     docs = docs.select(others, text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
-                       F.xxhash64(text).alias("text_key"))
+                       F.shiftright(F.xxhash64(text), 48).cast("short").alias("text_key"))
     levels = spark.sparkContext.broadcast(count_levels(docs.select("text"), anchor_hashes, (2, 3, HOT), BUCKETS_PER_BYTE))
-    found = (find_passages(docs.select("doc", "text_key", "text"), levels)
-             .repartition("key").sortWithinPartitions("key").mapInArrow(settle, PASSAGE)
+    buckets = max(1, (1 << levels.value.bits) // BUCKET_ANCHORS)
+    found = (find_passages(docs.select("doc", "text_key", "text"), levels, buckets)
+             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(settle, SPANS)
              .groupBy("doc", "text_key")
              .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
     schema = (f"others {docs.schema['others'].dataType.simpleString()}, "
