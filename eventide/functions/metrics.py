@@ -22,7 +22,7 @@ _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 def json_object(text: Column) -> Column:
     """The parsed JSON value when ``text`` is a JSON object, else null."""
     parsed = F.try_parse_json(text)
-    return F.when(F.ltrim(text).startswith("{") & parsed.isNotNull(), parsed)
+    return F.when(F.ltrim(text, F.lit(" \t\n\r")).startswith("{") & parsed.isNotNull(), parsed)
 
 
 def decode_metric(text: Column) -> dict[str, Column]:

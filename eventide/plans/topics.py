@@ -136,7 +136,7 @@ def lines_daily_text(spark: SparkSession, base_dir: str,
     # folder, so one busy day is spread over all tasks.
     (dated.write.mode("overwrite").partitionBy("dt")
      .option("maxRecordsPerFile", max_records_per_file).text(out))
-    back = spark.read.option("recursiveFileLookup", "false").text(out)
+    back = spark.read.text(out, lineSep="\n")
     return back.select(F.col("dt").cast("string").alias("dt"), F.col("value").alias("line"))
 
 

@@ -18,12 +18,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEDGER_SCHEMA = "batch_id bigint, committed_at timestamp, rows bigint"
 
 
+def read_or_empty(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """Rows at ``path``; none where nothing has been written yet.
+
+    Any other failure is raised: taking it for an empty ledger would load
+    everything again.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class LedgerTable:
     """A table published batch by batch with one commit record per batch."""
 
@@ -33,10 +48,7 @@ class LedgerTable:
         self.ledger = f"{self.path}/_ledger"
 
     def _ledger_df(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
-        except Exception:  # no batch committed yet
-            return spark.createDataFrame([], LEDGER_SCHEMA)
+        return read_or_empty(spark, LEDGER_SCHEMA, self.ledger)
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
         return self._ledger_df(spark).where(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -69,7 +81,9 @@ class LedgerTable:
             reader = reader.schema(schema + ", batch_id bigint")
         try:
             data = reader.parquet(self.data)
-        except Exception:  # nothing staged yet
+        except AnalysisException as error:  # nothing staged yet
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], schema) if schema else spark.createDataFrame([], "x int")
         committed = self._ledger_df(spark).select("batch_id")
         return data.join(committed, "batch_id", "left_semi").drop("batch_id")

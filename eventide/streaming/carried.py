@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.sinks.ledger import read_or_empty
+
 LEDGER_SCHEMA = "batch_id bigint, max_ts timestamp"
 
 
@@ -27,10 +29,7 @@ class CarriedState:
         self.checkpoint = f"{self.out}/_checkpoint"
 
     def _ledger(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
-        except Exception:  # nothing committed yet
-            return spark.createDataFrame([], LEDGER_SCHEMA)
+        return read_or_empty(spark, LEDGER_SCHEMA, self.ledger)
 
     def last_commit(self, spark: SparkSession, before: int | None = None):
         """(batch_id, max_ts) of the latest committed batch (below ``before``), or None."""
@@ -54,9 +53,6 @@ class CarriedState:
          .coalesce(1).write.mode("append").parquet(self.ledger))
 
     def read_results(self, spark: SparkSession, schema: str) -> DataFrame:
-        try:
-            rows = spark.read.schema(schema + ", batch_id bigint").parquet(self.results)
-        except Exception:  # nothing released yet
-            return spark.createDataFrame([], schema)
+        rows = read_or_empty(spark, schema + ", batch_id bigint", self.results)
         done = self._ledger(spark).select("batch_id")
         return rows.join(done, "batch_id", "left_semi").drop("batch_id")

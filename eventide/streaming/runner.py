@@ -14,27 +14,38 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventide.sources.tables import MESSAGE_ID, SCHEMAS
 
-# How long after a message's broker time a landed copy of it may still show
-# up; bounds the de-duplication state.
-DEDUP_DELAY = "1 hour"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any store that Spark reads, is a folder."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(target) and store.getFileStatus(target).isDirectory()
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table (``<base_dir>/<name>.parquet`` and files added later) as a stream."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    """A landed table (``<base_dir>/<name>.parquet``) as a stream.
+
+    A large table is a folder of part files; more may be added to it later.
+    """
+    return stream_folder(spark, base_dir, name, max_files_per_trigger, glob=f"{name}.parquet")
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str,
                   max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
-    """Parquet files of ``folder`` (optionally matching ``glob``) with ``name``'s schema."""
+    """Parquet files of ``folder`` (optionally matching ``glob``) with ``name``'s schema.
+
+    Where ``glob`` names a folder inside ``folder``, its files are read.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Message ids are remembered for good, which takes a store on disk.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(SCHEMAS[name])
+    if glob and is_folder(spark, f"{folder}/{glob}"):
+        folder, glob = f"{folder}/{glob}", None
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -42,14 +53,13 @@ def stream_folder(spark: SparkSession, folder: str, name: str,
     return reader.parquet(folder)
 
 
-def distinct_stream_messages(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop landed copies of a message within ``delay`` of its broker time.
+def distinct_stream_messages(messages: DataFrame) -> DataFrame:
+    """Keep the first landed copy of each message, however late it or a copy arrives.
 
-    Copies are identical rows, broker time included, so a watermark on broker
-    time bounds the state without ever mistaking two different messages.
+    There is no time limit: one would drop late messages together with copies.
+    The state is one id per message, spread over all tasks.
     """
-    return (messages.withWatermark("broker_ts", delay)
-            .dropDuplicatesWithinWatermark(MESSAGE_ID))
+    return messages.dropDuplicates(MESSAGE_ID)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
