@@ -116,7 +116,8 @@ class WordCodes:
 
     def add(self, words: list[str]) -> None:
         """Learn words not seen before from their stems and closing marks."""
-        lower = [w if "<" in w else w.lower() for w in words]
+        # Special tokens are told apart by case, and other alphabets have their own rules.
+        lower = [w.lower() if w.isascii() and "<" not in w else w for w in words]
         tails = [w[-1] if w[-1] in self.TAILS and w[-2:-1].isalpha() else "" for w in lower]
         stems = [w[:-1] if tail else w for w, tail in zip(lower, tails)]
         self.encode_new([w for w in dict.fromkeys(stems) if w not in self.place])

@@ -173,26 +173,26 @@ def score(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
     Null and empty texts have no window that looks toxic and score low. Without
     a classifier every score is 0.
     """
-    return rate(docs.select("text", other_columns(docs, "text", "score", "predicted")), classifier).drop("text")
+    scored = rate(docs, classifier, "score", "predicted")
+    return scored.select("others.*", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")).drop("_")
 
 
 def drop_toxic(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
     """The rows of ``docs`` whose texts are not predicted toxic."""
-    scored = rate(docs.select("text", other_columns(docs, "text")), classifier)
-    return scored.where("predicted = 0").select(docs.columns)
+    return rate(docs, classifier).where(F.col("score") < THRESHOLD).select("text", "others.*").select(docs.columns)
 
 
-def rate(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
-    """Score (text, others), with ``others`` taken apart again."""
+def rate(docs: DataFrame, classifier: Classifier | None, *replaced: str) -> DataFrame:
+    """(text, others, score), with all other columns but those replaced in one."""
+    docs = docs.select("text", other_columns(docs, "text", *replaced))
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "text", 8_000_000):
             yield from batch.append_column("score", pa.array(classifier.scores(whole(batch["text"])))).to_batches()
 
     others = docs.schema["others"].dataType.simpleString()
-    scored = (docs.mapInArrow(measure, f"text string, others {others}, score double") if classifier
-              else docs.withColumn("score", F.lit(0.0)))
-    return (scored.select("text", "others.*", "score").drop("_")
-            .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
+    return (docs.mapInArrow(measure, f"text string, others {others}, score double") if classifier
+            else docs.withColumn("score", F.lit(0.0)))
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
