@@ -212,3 +212,21 @@ def test_values_load_is_exactly_once_across_a_crash(spark, sf_dir, duck):
     topics.start_values_load(spark, stream, out, trigger=None)
     result = table.read(spark, schema).drop("insert_time")
     assert assert_same(result, duck, TS.EXACTLY_ONCE_VALUES_LOAD) > 0
+
+
+def test_late_messages_stay_and_folder_tables_are_read(spark, tmp_path):
+    import datetime as dt
+
+    from eventide.streaming.runner import distinct_stream_messages, run_available, stream_table
+
+    folder, day = tmp_path / "topic_log.parquet", dt.datetime(2026, 3, 8)
+    rows = [("t", 0, k, None, f"v{k}", day - dt.timedelta(days=k)) for k in range(4)]
+    # Newest first, one file per batch, then a copy of the first message.
+    for row in [*rows, rows[0]]:
+        spark.createDataFrame([row], "topic string, partition int, offset long, msg_key string, "
+                              "value string, broker_ts timestamp").coalesce(1).write.mode("append").parquet(str(folder))
+    got = []
+    messages = distinct_stream_messages(stream_table(spark, str(tmp_path), "topic_log", max_files_per_trigger=1))
+    run_available(messages.writeStream.foreachBatch(
+        lambda batch, _: got.extend(r["value"] for r in batch.collect())), str(tmp_path / "checkpoint"))
+    assert sorted(got) == ["v0", "v1", "v2", "v3"]
