@@ -4,10 +4,11 @@ A byte goes if a string of at least 50 bytes around it also stands in a document
 with a smaller id; the first document keeps its copy. Texts are bytes here.
 
 Every string of that length contains an anchor: the 20 bytes with the smallest
-hash among all that lie in it. Equal strings have equal anchors, so passages are
-brought together by their anchors, each with the 30 bytes on either side. Only
-anchors that occur twice are sent. Where they meet, a suffix array of the
-passages gives the longest factor that occurs in an earlier document.
+hash among all that lie in it. Equal strings have equal anchors, so strings are
+brought together by their anchors; neighbours with the same one travel as one
+passage of up to 80 bytes. Only anchors that occur twice are sent. Where they
+meet, a suffix array of the passages gives the longest factor that occurs in an
+earlier document.
 """
 
 from __future__ import annotations
@@ -67,31 +68,29 @@ def running(best, x: np.ndarray, width: int) -> np.ndarray:
     return best(x[:len(x) - (width - reach)], x[width - reach:])
 
 
-def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of all anchors of texts that lie end to end in ``data``."""
-    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for at in range(0, len(data), SLICE):
-        low = max(0, at - SPAN + 1)
-        part = data[low:at + SLICE + LEAST_BYTES - 1]
-        if len(part) < LEAST_BYTES:
-            continue
+def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of texts that lie end to end in ``data``.
+
+    Gives each anchor's hash, and the first and last start of the strings whose
+    anchor it is; these follow each other without a gap.
+    """
+    hashes, first, last = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at in range(0, len(data) - LEAST_BYTES + 1, SLICE):
+        part = data[at:at + SLICE + LEAST_BYTES - 1]
         g = gram_hashes(part)
-        order = (g >> np.uint64(32)).astype(np.uint32)
-        # Grams that cross the end of a text are no anchors.
-        near = ends[np.searchsorted(ends, low, "right"):np.searchsorted(ends, low + len(part), "left")] - low
-        crossing = (near[:, None] - np.arange(1, GRAM)).ravel()
-        crossing = crossing[(crossing >= 0) & (crossing < len(g))]
-        order[crossing] = 0xFFFFFFFF
-        least = running(np.minimum, order, SPAN)
-        padded = np.zeros(len(order) + SPAN - 1, np.uint32)
-        padded[SPAN - 1:SPAN - 1 + len(least)] = least
-        chosen = running(np.maximum, padded, SPAN) == order
-        chosen[crossing] = False
-        found = np.flatnonzero(chosen)
-        found = found[(found >= at - low) & (found < at - low + SLICE)]
-        places.append(found + low)
-        hashes.append(g[found])
-    return np.concatenate(places), np.concatenate(hashes)
+        # The position in the low bits makes the first of equal grams the smallest.
+        keyed = g & np.uint64(0xFFFFFFFF00000000) | np.arange(len(g), dtype=np.uint64)
+        anchor = (running(np.minimum, keyed, SPAN) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        inside = np.ones(len(anchor), bool)
+        near = ends[np.searchsorted(ends, at, "right"):np.searchsorted(ends, at + len(part), "left")] - at
+        crossing = (near[:, None] - np.arange(1, LEAST_BYTES)).ravel()
+        inside[crossing[(crossing >= 0) & (crossing < len(anchor))]] = False
+        start = np.flatnonzero(inside)
+        new = np.diff(anchor[start], prepend=-1, append=-1) != 0
+        hashes.append(g[anchor[start[new[:-1]]]])
+        first.append(start[new[:-1]] + at)
+        last.append(start[new[1:]] + at)
+    return np.concatenate(hashes), np.concatenate(first), np.concatenate(last)
 
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +103,7 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def anchor_hashes(batch: pa.Table) -> np.ndarray:
     data, bounds = flat(whole(batch["text"]))
-    return anchors(data, bounds[1:])[1]
+    return anchors(data, bounds[1:])[0]
 
 
 def slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
@@ -168,6 +167,16 @@ SPANS = "doc long, text_key short, start long, end long"
 FIELDS = {"key": np.int32, "doc": np.int64, "text_key": np.int16, "start": np.int64, "end": np.int64}
 
 
+def by_place(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, which compresses better."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def from_places(data: bytes, kind: type, count: int, at: int) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8, count * width, at).reshape(width, count).T.copy().view(kind).ravel()
+
+
 @dataclass
 class Passages:
     """Rows of ``FIELDS``, each with its bytes, or null where nothing is left to compare."""
@@ -183,23 +192,27 @@ class Passages:
         return Passages(*(getattr(self, f)[rows] for f in FIELDS), self.passage.take(pa.array(rows)))
 
     def pack(self) -> bytes:
-        """Column after column, compressed: prose shrinks to a third."""
+        """Column after column, compressed: prose shrinks to a third.
+
+        Documents are kept as steps from one to the next, and ends as lengths.
+        """
         sizes = pc.fill_null(pc.binary_length(self.passage), -1).to_numpy(zero_copy_only=False)
-        parts = [getattr(self, f).astype(kind).tobytes() for f, kind in FIELDS.items()]
-        head = np.array([len(self.key)], np.int64).tobytes() + sizes.astype(np.int32).tobytes()
-        return zstandard.compress(b"".join([head, *parts, flat(pc.fill_null(self.passage, b""))[0].tobytes()]), 1)
+        steps = {"doc": np.diff(self.doc, prepend=0), "end": self.end - self.start}
+        parts = [by_place(steps.get(f, getattr(self, f)).astype(kind)) for f, kind in FIELDS.items()]
+        head = np.array([len(self.key)], np.int64).tobytes() + by_place(sizes.astype(np.int32))
+        return zstandard.compress(b"".join([head, *parts, flat(pc.fill_null(self.passage, b""))[0].tobytes()]), 3)
 
     @classmethod
     def unpack(cls, packed: bytes) -> Passages:
         data = zstandard.decompress(packed)
         n, at, columns = int(np.frombuffer(data, np.int64, 1)[0]), 8, []
         for kind in (np.int32, *FIELDS.values()):
-            columns.append(np.frombuffer(data, kind, n, at))
+            columns.append(from_places(data, kind, n, at))
             at += n * np.dtype(kind).itemsize
-        sizes, *fields = columns
+        sizes, key, steps, text_key, start, length = columns
         bounds = starts_of(np.maximum(sizes, 0)).astype(np.int32)
         present = pa.py_buffer(np.packbits(sizes >= 0, bitorder="little"))
-        return cls(*fields, pa.Array.from_buffers(pa.binary(), n, [
+        return cls(key, np.cumsum(steps), text_key, start, start + length, pa.Array.from_buffers(pa.binary(), n, [
             present, pa.py_buffer(bounds), pa.py_buffer(data[at:])]))
 
     @classmethod
@@ -218,18 +231,15 @@ def find_passages(docs: DataFrame, levels, buckets: int) -> DataFrame:
         seen: Levels = levels.value
         for batch in sized_batches(batches, "text", BATCH_BYTES):
             data, bounds = flat(whole(batch["text"]))
-            place, gram = anchors(data, bounds[1:])
+            gram, start, last = anchors(data, bounds[1:])
             level = seen.of(gram)
-            place, gram, level = place[level > 0], gram[level > 0], level[level > 0]
-            owner = np.searchsorted(bounds, place, "right") - 1
-            start = np.maximum(place - REACH, bounds[owner])
-            end = np.minimum(place + LEAST_BYTES, bounds[owner + 1])
+            gram, start, last, level = (x[level > 0] for x in (gram, start, last, level))
+            owner, end = np.searchsorted(bounds, start, "right") - 1, last + LEAST_BYTES
             hot = level == 3
             if hot.any():
-                one = np.repeat(np.flatnonzero(hot), REACH + 1)
-                begin = place[one] - np.tile(np.arange(REACH + 1), hot.sum())
-                inside = (begin >= start[one]) & (begin + LEAST_BYTES <= end[one])
-                one, begin = one[inside], begin[inside]
+                number = (last - start + 1)[hot]
+                one = np.repeat(np.flatnonzero(hot), number)
+                begin = start[one] + np.arange(len(one)) - np.repeat(starts_of(number)[:-1], number)
                 text = slices(data, begin, begin + LEAST_BYTES)
                 distinct = text.dictionary_encode()
                 own = np.fromiter((hash_bytes(x) for x in distinct.dictionary.to_pylist()), np.uint64,
@@ -238,8 +248,6 @@ def find_passages(docs: DataFrame, levels, buckets: int) -> DataFrame:
                 owner = np.concatenate([owner[~hot], owner[one]])
                 start = np.concatenate([start[~hot], begin])
                 end = np.concatenate([end[~hot], begin + LEAST_BYTES])
-            long = end - start >= LEAST_BYTES
-            gram, owner, start, end = gram[long], owner[long], start[long], end[long]
             doc, text_key = (whole(batch[c]).to_numpy()[owner] for c in ("doc", "text_key"))
             passage = slices(data, start, end)
             _, first = first_documents(passage, doc)
@@ -274,7 +282,7 @@ def merged(doc: np.ndarray, text_key: np.ndarray, start: np.ndarray, end: np.nda
     order = np.lexsort((start, text_key, doc))
     doc, text_key, start, end = doc[order], text_key[order], start[order], end[order]
     if len(doc):
-        # Passages of one document are about equally long, so ends rise with starts.
+        # Strings of one anchor follow those of the one before, so ends rise with starts.
         new = np.ones(len(doc), bool)
         new[1:] = (doc[1:] != doc[:-1]) | (text_key[1:] != text_key[:-1]) | (start[1:] > end[:-1])
         head = np.flatnonzero(new)
@@ -334,6 +342,22 @@ def parts_of(group: np.ndarray) -> Iterator[slice]:
         at = end
 
 
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with each text compressed, for the way through a join."""
+    for batch in batches:
+        text = pa.array([zstandard.compress(x.as_py(), 3) for x in batch["text"]], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", text)
+
+
+def unpacked_size_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches whose texts have about ``BATCH_BYTES`` when unpacked."""
+    for batch in batches:
+        part = np.cumsum(batch["n_bytes"].to_numpy()) // BATCH_BYTES
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for start, stop in zip(edges[:-1], edges[1:]):
+            yield batch.slice(start, stop - start)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without ``text``, with n_bytes, n_removed, n_spans and ``kept``.
 
@@ -353,14 +377,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
              .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(settle, SPANS)
              .groupBy("doc", "text_key")
              .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
-    schema = (f"others {docs.schema['others'].dataType.simpleString()}, "
-              "n_bytes long, n_removed long, n_spans long, kept binary")
+    carried = f"others {docs.schema['others'].dataType.simpleString()}, n_bytes long, "
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, "text", BATCH_BYTES):
+        for batch in unpacked_size_parts(batches):
             removed, count, kept = [], [], []
-            for text, pairs in zip(whole(batch["text"]), batch["spans"].to_pylist()):
-                data = text.as_py()
+            for text, pairs in zip(batch["text"], batch["spans"].to_pylist()):
+                data = zstandard.decompress(text.as_py())
                 parts, at, gone, n, reach = [], 0, 0, 0, -1
                 for pair in pairs or ():
                     start, end = pair["start"], pair["end"]
@@ -374,12 +397,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 count.append(n)
                 kept.append(b"".join([*parts, data[at:]]))
             yield pa.RecordBatch.from_arrays(
-                [whole(batch["others"]), pc.binary_length(whole(batch["text"])).cast(pa.int64()),
-                 pa.array(removed, pa.int64()), pa.array(count, pa.int64()), pa.array(kept, pa.binary())],
+                [batch["others"], batch["n_bytes"], pa.array(removed, pa.int64()), pa.array(count, pa.int64()),
+                 pa.array(kept, pa.binary())],
                 names=["others", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.join(found, ["doc", "text_key"], "left")
-    return (joined.select("others", "text", "spans").mapInArrow(cut, schema)
+    packed = docs.select("others", F.octet_length("text").cast("long").alias("n_bytes"), "doc", "text_key", "text"
+                         ).mapInArrow(pack_texts, carried + "doc long, text_key short, text binary")
+    joined = packed.join(found, ["doc", "text_key"], "left")
+    return (joined.select("others", "n_bytes", "text", "spans")
+            .mapInArrow(cut, carried + "n_removed long, n_spans long, kept binary")
             .select("others.*", "n_bytes", "n_removed", "n_spans", "kept").drop("_"))
 
 
