@@ -4,7 +4,7 @@ Each job selects its topics (a filter pushed into the Parquet scan), keeps
 one row per distinct message and works on whole columns with built-in
 expressions. Jobs that store or send their result write under the session's shared
 folder and return a scan of what they wrote; streaming jobs keep their
-checkpoint beside their output, so a rerun with the same folder resumes.
+checkpoint beside their output, so a rerun with the same ``out_dir`` resumes.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from eventide.session import run_dir
 from eventide.sinks.ledger import LedgerTable
 from eventide.sinks.tables import write_table
 from eventide.sources.tables import distinct_messages, read_table, topic_messages, topic_rows
-from eventide.streaming.runner import distinct_stream_messages, run_available, stream_table
+from eventide.streaming.runner import distinct_stream_messages, is_folder, run_available, stream_table
 
 SHANGHAI = "Asia/Shanghai"
 METRIC_TOPICS = ["metrics", "metrics_archive"]
@@ -56,6 +56,29 @@ def alert_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(routed, f"{out}/alerts", partition_by=["route", "kind"])
 
 
+def alert_relay_by_field(spark: SparkSession, base_dir: str, topic_field: str = "type",
+                         tag_field: str = "recover", key_field: str = "host",
+                         default_topic: str = "alerts_other", default_tag: str = "") -> DataFrame:
+    """Alerts relayed to the topic, tag and key that their own fields name.
+
+    A missing or null field gives its default, a missing key ``''``. Values
+    that are no JSON object go to quarantine in the same pass.
+    """
+    def addressed(rows: DataFrame) -> DataFrame:
+        alert = records.json_object(F.col("value"))
+
+        def text(field: str, default: str) -> F.Column:
+            return F.coalesce(F.try_variant_get(alert, f"$.{field}", "string"), F.lit(default))
+        return rows.select("partition", "offset", text(topic_field, default_topic).alias("topic"),
+                           text(tag_field, default_tag).alias("tag"), text(key_field, "").alias("key"),
+                           F.col("value").alias("body"), alert.isNotNull().alias("valid"))
+
+    relayed = _parsed(spark, base_dir, "alerts", addressed, ["partition", "offset"])
+    out = run_dir(spark, "alert_relay_by_field")
+    stored = write_table(relayed, f"{out}/outbound", partition_by=["valid"], mode="append")
+    return stored.where("valid").drop("valid")
+
+
 # --- text lines ---------------------------------------------------------------
 
 def running_word_count(spark: SparkSession, base_dir: str,
@@ -74,7 +97,8 @@ def running_word_count(spark: SparkSession, base_dir: str,
     return running.select("partition", "offset", F.col("position").cast("int"), "word", "total")
 
 
-def word_counts_hash_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+def word_counts_hash_sync(spark: SparkSession, base_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
     """Streaming word counts upserted into the ``word_counts`` hash.
 
     The stream aggregates counts per word (update mode) and every micro-batch
@@ -82,7 +106,7 @@ def word_counts_hash_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     is the count of the latest batch per word. A replayed batch rewrites the
     same counts under the same batch id, so replays never raise a count.
     """
-    out = run_dir(spark, "word_counts_hash_sync")
+    out = out_dir or run_dir(spark, "word_counts_hash_sync")
     lines = distinct_stream_messages(
         stream_table(spark, base_dir, "topic_log").where(F.col("topic") == "word_lines"))
     counts = (lines.select(F.explode(word_tokens(F.col("value"))).alias("word"))
@@ -98,9 +122,10 @@ def word_counts_hash_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
-def lines_to_cells_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
+def lines_to_cells_by_time(spark: SparkSession, base_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
     """Stream text lines into a cell table keyed by receive time and position."""
-    out = run_dir(spark, "lines_to_cells_by_time")
+    out = out_dir or run_dir(spark, "lines_to_cells_by_time")
     table = f"{out}/cells"
     lines = distinct_stream_messages(
         stream_table(spark, base_dir, "topic_log").where(F.col("topic") == "word_lines"))
@@ -141,13 +166,13 @@ def lines_daily_text(spark: SparkSession, base_dir: str,
 
 
 def lines_rolling_text(spark: SparkSession, base_dir: str,
-                       max_records_per_file: int = 5_000) -> DataFrame:
+                       max_records_per_file: int = 5_000, out_dir: str | None = None) -> DataFrame:
     """Lines streamed into one folder of small rolling text files.
 
     The file sink's commit log makes the output exactly-once across
     restarts; files roll by record count (about 1 MB of typical lines).
     """
-    out = run_dir(spark, "lines_rolling_text")
+    out = out_dir or run_dir(spark, "lines_rolling_text")
     lines = distinct_stream_messages(
         stream_table(spark, base_dir, "topic_log").where(F.col("topic") == "word_lines"))
     text = lines.where(F.col("value").isNotNull()).select("value")
@@ -181,9 +206,8 @@ def sample_by_hash(spark: SparkSession, base_dir: str) -> DataFrame:
                                         "name", "password", "age")
 
 
-def _student_stream_load(spark: SparkSession, base_dir: str, job: str,
+def _student_stream_load(spark: SparkSession, base_dir: str, out: str,
                          trigger_seconds: int | None = None):
-    out = run_dir(spark, job)
     table = LedgerTable(f"{out}/students")
     rejects = LedgerTable(f"{out}/rejects")
     msgs = distinct_stream_messages(
@@ -210,19 +234,21 @@ def _student_stream_load(spark: SparkSession, base_dir: str, job: str,
 STUDENT_ROW_COLS = [c.split()[0] for c in STUDENT_ROW.split(", ")]
 
 
-def students_to_db_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def students_to_db_rows(spark: SparkSession, base_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
     """One inserted row per parsed student message, exactly once per message."""
-    table, _, _ = _student_stream_load(spark, base_dir, "students_to_db_rows")
+    table, _, _ = _student_stream_load(spark, base_dir, out_dir or run_dir(spark, "students_to_db_rows"))
     return table.read(spark, STUDENT_ROW + ", insert_time timestamp").select(*STUDENT_ROW_COLS)
 
 
-def students_to_db_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+def students_to_db_batches(spark: SparkSession, base_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
     """Student rows inserted one batch per one-minute processing-time window.
 
     A one-minute trigger makes every micro-batch one window; empty windows
     produce no batch. Batch boundaries do not change the stored rows.
     """
-    table, _, _ = _student_stream_load(spark, base_dir, "students_to_db_batches")
+    table, _, _ = _student_stream_load(spark, base_dir, out_dir or run_dir(spark, "students_to_db_batches"))
     return table.read(spark, STUDENT_ROW + ", insert_time timestamp").select(*STUDENT_ROW_COLS)
 
 
@@ -240,7 +266,8 @@ def parse_passages(spark: SparkSession, base_dir: str) -> DataFrame:
                    ["partition", "offset"]).drop("broker_ts")
 
 
-def passages_daily_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
+def passages_daily_parquet(spark: SparkSession, base_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
     """Passages streamed into daily Parquet folders, released per closed minute.
 
     The job keeps its own arrival-by-arrival watermark and the passages of
@@ -248,7 +275,7 @@ def passages_daily_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     position, and commits each batch once (see ``eventide.streaming.passages``).
     """
     from eventide.streaming import passages as stream_job
-    out = run_dir(spark, "passages_daily_parquet")
+    out = out_dir or run_dir(spark, "passages_daily_parquet")
     state = stream_job.start(spark, stream_job.passage_stream(
         spark, base_dir, glob="topic_log.parquet"), out)
     return stream_job.read_results(spark, state)
@@ -289,21 +316,23 @@ def start_values_load(spark: SparkSession, messages: DataFrame, out_dir: str,
     return table, query
 
 
-def exactly_once_values_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def exactly_once_values_load(spark: SparkSession, base_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
     """Transaction values loaded exactly once; returns the committed rows."""
     table, _ = start_values_load(spark, stream_table(spark, base_dir, "topic_log"),
-                                 run_dir(spark, "exactly_once_values_load"), trigger=None)
+                                 out_dir or run_dir(spark, "exactly_once_values_load"), trigger=None)
     return table.read(spark, "source_partition int, source_offset bigint, value string, "
                              "insert_time timestamp")
 
 
-def topic_once_relay(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_once_relay(spark: SparkSession, base_dir: str,
+                     out_dir: str | None = None) -> DataFrame:
     """Transaction values relayed to ``txn_out`` exactly once across restarts.
 
     The message id is the source position, the stream de-duplicates landed
     copies, and the file sink commits each micro-batch once per checkpoint.
     """
-    out = run_dir(spark, "topic_once_relay")
+    out = out_dir or run_dir(spark, "topic_once_relay")
     msgs = distinct_stream_messages(
         stream_table(spark, base_dir, "topic_log").where(F.col("topic") == "txn_values"))
     relay = msgs.select(F.concat_ws("-", "partition", "offset").alias("message_id"),
@@ -331,24 +360,43 @@ def read_topic_pattern(spark: SparkSession, base_dir: str, pattern: str = "metri
         ["topic", "partition", "offset"])
 
 
+def _start_offsets(spark: SparkSession, base_dir: str, topic: str, group: str | None) -> DataFrame:
+    """(partition, start): the group's committed offset, or else the present end."""
+    ends = (read_table(spark, base_dir, "topic_log").where(F.col("topic") == topic)
+            .groupBy("partition").agg((F.max("offset") + 1).alias("end")))
+    if group is None:
+        return ends.withColumnRenamed("end", "start")
+    committed = (read_table(spark, base_dir, "topic_positions")
+                 .where((F.col("topic") == topic) & (F.col("consumer_group") == group))
+                 .groupBy("partition").agg(F.max("committed_offset").alias("committed")))
+    return ends.join(committed, "partition", "full").select(
+        "partition", F.coalesce("committed", "end").alias("start"))
+
+
 def read_topic_from_position(spark: SparkSession, base_dir: str, topic: str = "metrics",
-                             position: str = "earliest") -> DataFrame:
+                             position: str = "earliest", group: str = "metrics-loader",
+                             out_dir: str | None = None) -> DataFrame:
     """Read a topic from earliest, latest or the group's committed position.
 
     The read is a checkpointed stream: ``earliest`` takes every message
-    present, ``latest`` only messages landing after the start (none of the
-    present ones), and ``group`` resumes from the checkpoint, falling back to
-    latest when nothing was committed. A restart continues where it stopped.
+    present, ``latest`` only later offsets, and ``group`` those from the
+    committed offset on (latest where nothing was committed). The first run
+    stores its start offsets in ``out_dir``, so a restart neither skips what
+    landed during the stop nor reads anything again.
     """
     if position not in ("earliest", "latest", "group"):
         raise ValueError(f"unknown start position {position!r}")
-    out = run_dir(spark, "read_topic_from_position")
+    out = out_dir or run_dir(spark, "read_topic_from_position")
     msgs = distinct_stream_messages(
         stream_table(spark, base_dir, "topic_log").where(F.col("topic") == topic))
     if position != "earliest":
-        cutoff = read_table(spark, base_dir, "topic_log").where(F.col("topic") == topic) \
-            .select(F.max("broker_ts")).first()[0]
-        msgs = msgs.where(F.col("broker_ts") > F.lit(cutoff)) if cutoff else msgs
+        schema = "partition int, start bigint"
+        if not is_folder(spark, f"{out}/starts"):
+            write_table(_start_offsets(spark, base_dir, topic, group if position == "group" else None),
+                        f"{out}/starts")
+        starts = spark.read.schema(schema).parquet(f"{out}/starts")
+        # A partition without a start is new since the first run.
+        msgs = msgs.join(starts, "partition", "left").where("start is null or offset >= start")
     run_available(msgs.select("partition", "offset", "value").writeStream.format("parquet")
                   .option("path", f"{out}/read"), f"{out}/_checkpoint")
     return spark.read.schema("partition int, offset bigint, value string").parquet(f"{out}/read")

@@ -15,6 +15,13 @@ def _json(src: str, col: str = "value") -> str:
             f"THEN CAST({col} AS JSON) END AS j FROM {src})")
 
 
+ALERT_RELAY_BY_FIELD = f"""
+SELECT "partition", "offset", coalesce(json_extract_string(j, '$.type'), 'alerts_other') AS topic,
+       coalesce(json_extract_string(j, '$.recover'), '') AS tag,
+       coalesce(json_extract_string(j, '$.host'), '') AS key, value AS body
+FROM {_json(_distinct("topic = 'alerts'"))} WHERE j IS NOT NULL
+"""
+
 ALERT_ROUTING = f"""
 SELECT "partition", "offset", json_extract_string(j, '$.type') AS type,
        CASE json_extract_string(j, '$.type') WHEN 'MIDDLEWARE' THEN 1 WHEN 'HEALTH_CHECK' THEN 2

@@ -20,6 +20,8 @@ SCHEMAS: dict[str, str] = {
     # Other landed topics, one row per message.
     "topic_log": ("topic string, partition int, offset bigint, msg_key string, "
                   "value string, broker_ts timestamp"),
+    "topic_positions": ("consumer_group string, topic string, partition int, "
+                        "committed_offset bigint"),
     # Queue broker log.
     "mq_messages": ("topic string, queue_id int, queue_offset bigint, tags string, "
                     "msg_keys string, body string, correlation_id string, delay_level int, "

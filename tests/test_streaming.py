@@ -230,3 +230,33 @@ def test_late_messages_stay_and_folder_tables_are_read(spark, tmp_path):
     run_available(messages.writeStream.foreachBatch(
         lambda batch, _: got.extend(r["value"] for r in batch.collect())), str(tmp_path / "checkpoint"))
     assert sorted(got) == ["v0", "v1", "v2", "v3"]
+
+
+def test_reading_positions_hold_across_a_restart(spark, tmp_path):
+    import datetime as dt
+
+    from eventide.plans.topics import read_topic_from_position
+
+    def put(table, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / f"{table}.parquet"))
+
+    def land(*offsets):
+        put("topic_log", [("metrics", p, o, None, f"v{o}", dt.datetime(2026, 3, 8)) for p in (0, 1) for o in offsets],
+            "topic string, partition int, offset long, msg_key string, value string, broker_ts timestamp")
+
+    def read(position):
+        rows = read_topic_from_position(spark, str(tmp_path), position=position, group="loader",
+                                        out_dir=str(tmp_path / position))
+        return sorted((r["partition"], r["offset"]) for r in rows.collect())
+
+    land(0, 1, 2)
+    put("topic_positions", [("loader", "metrics", 0, 1), ("loader", "metrics", 1, None)],
+        "consumer_group string, topic string, partition int, committed_offset long")
+    assert read("earliest") == [(p, o) for p in (0, 1) for o in (0, 1, 2)]
+    assert read("latest") == []
+    assert read("group") == [(0, 1), (0, 2)]
+    land(2, 3)
+    assert read("earliest") == [(p, o) for p in (0, 1) for o in (0, 1, 2, 3)]
+    assert read("latest") == [(0, 3), (1, 3)]
+    assert read("group") == [(0, 1), (0, 2), (0, 3), (1, 3)]

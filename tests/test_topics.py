@@ -10,6 +10,7 @@ from tests.compare import assert_same
 
 CASES = [
     ("alert_routing", T.alert_routing, TS.ALERT_ROUTING, ()),
+    ("alert_relay_by_field", T.alert_relay_by_field, TS.ALERT_RELAY_BY_FIELD, ()),
     ("running_word_count", T.running_word_count, TS.RUNNING_WORD_COUNT, ()),
     ("word_counts_hash_sync", T.word_counts_hash_sync, TS.WORD_COUNTS_HASH_SYNC, ()),
     ("lines_to_cells_by_time", T.lines_to_cells_by_time, TS.LINES_TO_CELLS_BY_TIME, ()),
