@@ -47,12 +47,17 @@ class CarriedState:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(f"{self.state}/batch_id={prev['batch_id']}")
 
-    def commit(self, spark: SparkSession, batch_id: int, max_ts, waiting: DataFrame) -> None:
-        waiting.write.mode("overwrite").parquet(f"{self.state}/batch_id={batch_id}")
+    def commit(self, spark: SparkSession, batch_id: int, max_ts,
+               waiting: DataFrame | None = None) -> None:
+        if waiting is not None:
+            waiting.write.mode("overwrite").parquet(f"{self.state}/batch_id={batch_id}")
         (spark.createDataFrame([(batch_id, max_ts)], LEDGER_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.ledger))
 
-    def read_results(self, spark: SparkSession, schema: str) -> DataFrame:
+    def read_results(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
+        """Output rows of all committed batches (below ``before``)."""
         rows = read_or_empty(spark, schema + ", batch_id bigint", self.results)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
         done = self._ledger(spark).select("batch_id")
         return rows.join(done, "batch_id", "left_semi").drop("batch_id")

@@ -2,10 +2,9 @@
 
 Per micro-batch the earliest stored copy of every correlation id is chosen
 (``min_by``, a partial aggregate), ids already emitted by earlier batches are
-dropped with an anti join against the carried table of seen ids, and rows
-without an id pass through. Seen ids are kept for ``retention`` of store
-time past the newest stored message, which bounds the state; a redelivery
-arriving later than that would be emitted again.
+dropped with an anti join against the committed results, and rows without an
+id pass through. The results hold every id ever emitted, so a redelivery is
+recognised however late it arrives, and no second table of ids is kept.
 """
 
 from __future__ import annotations
@@ -17,14 +16,11 @@ from eventide.operators.messages import dedup_by_correlation
 from eventide.streaming.carried import CarriedState
 from eventide.streaming.runner import run_available, stream_folder
 
-SEEN_SCHEMA = "correlation_id string, store_ts timestamp"
 RESULT_SCHEMA = "queue_id int, queue_offset bigint, correlation_id string, body string, " \
                 "store_ts timestamp"
-RETENTION_SECONDS = 24 * 3600
 
 
-def process_batch(batch: DataFrame, batch_id: int, state: CarriedState,
-                  retention_seconds: int = RETENTION_SECONDS) -> None:
+def process_batch(batch: DataFrame, batch_id: int, state: CarriedState) -> None:
     spark = batch.sparkSession
     if state.committed(spark, batch_id):
         return
@@ -33,7 +29,7 @@ def process_batch(batch: DataFrame, batch_id: int, state: CarriedState,
         if batch.isEmpty():
             return
         prev = state.last_commit(spark, before=batch_id)
-        seen = state.held(spark, prev, SEEN_SCHEMA)
+        seen = state.read_results(spark, RESULT_SCHEMA, before=batch_id)
         firsts = dedup_by_correlation(batch.select(
             "queue_id", "queue_offset", "correlation_id", "body", "store_ts", "redelivered"))
         fresh = firsts.join(seen.select("correlation_id"), "correlation_id", "left_anti")
@@ -42,11 +38,7 @@ def process_batch(batch: DataFrame, batch_id: int, state: CarriedState,
         newest = batch.select(F.max("store_ts")).first()[0]
         carried_max = prev["max_ts"] if prev else None
         new_max = max([t for t in (carried_max, newest) if t is not None], default=None)
-        kept = (seen.unionByName(fresh.where(F.col("correlation_id").isNotNull())
-                                 .select("correlation_id", "store_ts"))
-                .where(F.col("store_ts") > F.lit(new_max) - F.expr(
-                    f"INTERVAL {int(retention_seconds)} SECONDS")))
-        state.commit(spark, batch_id, new_max, kept)
+        state.commit(spark, batch_id, new_max)
     finally:
         batch.unpersist()
 

@@ -154,6 +154,23 @@ def test_queue_redelivery_stream_matches_batch(spark, sf_dir, duck):
     assert assert_same(stream_job.read_results(spark, state), duck, TS.QUEUE_DEDUP_READ) > 0
 
 
+def test_queue_redelivery_is_dropped_days_later(spark):
+    from datetime import datetime, timedelta
+
+    from eventide.streaming import queues as stream_job
+    out = tempfile.mkdtemp(prefix="mq-dedup-")
+    # Made-up messages: "a" comes again nine days later, "b" from a file that lands out of order.
+    for i, (day, ids) in enumerate([(0, ["a"]), (9, ["b", "a"]), (2, ["c", "b"]), (20, ["c", None])]):
+        rows = [("metric_queue", 0, 10 * i + k, key, "x", datetime(2024, 1, 1) + timedelta(days=day, hours=k), i > 0)
+                for k, key in enumerate(ids)]
+        batch = spark.createDataFrame(rows, "topic string, queue_id int, queue_offset long, correlation_id string, "
+                                            "body string, store_ts timestamp, redelivered boolean")
+        state = stream_job.CarriedState(out)
+        stream_job.process_batch(batch, i, state)
+    found = [r["correlation_id"] for r in stream_job.read_results(spark, state).collect()]
+    assert sorted(found, key=str) == [None, "a", "b", "c"]
+
+
 def test_retract_stream_matches_batch(spark, sf_dir, duck):
     from eventide.streaming import changelog
     src = tempfile.mkdtemp(prefix="feed-")
