@@ -171,3 +171,64 @@ def test_licenses_come_from_the_nearest_directory(spark):
                    "lib/COPYING": ("Apache-2.0", "own"), "lib/deep/c.py": ("Apache-2.0", "inherited"),
                    "lib/d.py": ("CC-BY-NC-4.0", "own"), "library/e.py": ("MIT", "inherited")}
     assert licenses.scan(files.limit(0)).count() == 0
+
+
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN
+NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA,
+OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF
+ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+GPL_HEADER = """This file is part of Example.
+
+Example is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+Example is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with Example; if not, write to the Free Software
+Foundation, Inc., 51 Franklin St, Fifth Floor, Boston, MA  02110-1301  USA"""
+
+
+def test_real_licence_texts_and_headers(spark):
+    def commented(text):
+        return "#!/usr/bin/python\n" + "".join(f"# {x}\n" for x in text.split("\n")) + "import os\nprint(os.name)\n" * 9
+
+    rows = {
+        "LICENSE": ("MIT", "Copyright (c) 2021 Some Authors\n\n" + MIT_TEXT), "a.py": ("MIT", commented(MIT_TEXT)),
+        "title": ("MIT", "MIT License"), "COPYING": ("BSD-3-Clause", "All rights reserved.\n\n" + BSD_TEXT),
+        "b.py": ("GPL-2.0", commented(GPL_HEADER)), "c.py": ("GPL-3.0", commented(GPL_HEADER.replace("sion 2", "sion 3"))),
+        "d.py": ("AGPL-3.0", commented(GPL_HEADER.replace("GNU", "GNU Affero").replace("sion 2", "sion 3"))),
+        "e": ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        "f": ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."), "g": (None, "Copyright 2020 Some Authors"),
+        "h": (None, "Licensed under the Example Company License.")}
+    files = spark.createDataFrame([(path, text) for path, (_, text) in rows.items()], "path string, text string")
+    got = {r["path"]: r["license"] for r in licenses.match_notices(files).collect()}
+    assert got == {path: license for path, (license, _) in rows.items() if license}
