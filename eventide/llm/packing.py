@@ -215,11 +215,21 @@ def ids_checksum(ids: Column) -> Column:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """All documents packed; token ids are given by their checksum."""
-    pieces = token_pieces(docs, default_tokenizer()).select(
-        "doc_id", "piece", "start", "length", ids_checksum(F.col("ids")).alias("ids_crc32"))
-    return pack(land(pieces, "token_pieces"))
+    """All documents packed: each piece with its token ids and its place.
+
+    The pieces of a ``sequence_id``, joined in order of ``offset``, are one
+    training sequence. Pieces are placed by their lengths alone, so the tokens
+    are moved only once, to meet their places.
+    """
+    # Documents may be repeated, so pieces are told apart by a number of their own.
+    pieces = land(token_pieces(docs, default_tokenizer())
+                  .withColumn("row", F.monotonically_increasing_id()), "token_pieces")
+    places = land(pack(pieces.select("row", "length")).drop("length"), "piece_places")
+    return pieces.join(places, "row").drop("row")
 
 
 def packed_documents_job(spark: SparkSession, folder: str) -> DataFrame:
-    return pack_documents(read_documents(spark, folder))
+    """The packed documents, with token ids given by their checksum."""
+    return pack_documents(read_documents(spark, folder)).select(
+        "doc_id", "piece", "start", "length", ids_checksum(F.col("ids")).alias("ids_crc32"),
+        "sequence_id", "offset")

@@ -130,6 +130,20 @@ def test_packing_is_gapless_and_keeps_tokens(spark, texts):
         assert at <= 256
 
 
+def test_packed_documents_hold_their_tokens(spark, texts):
+    docs = documents(spark, texts + texts[-3:])
+    want = Counter((r["doc_id"], r["start"], bytes(r["ids"])) for r in
+                   packing.token_pieces(docs, packing.default_tokenizer()).collect())
+    sequences, got = {}, Counter()
+    for r in packing.pack_documents(docs).orderBy("sequence_id", "offset").collect():
+        tokens = sequences.setdefault(r["sequence_id"], bytearray())
+        assert len(tokens) == 4 * r["offset"]
+        tokens += r["ids"]
+        got[r["doc_id"], r["start"], bytes(r["ids"])] += 1
+    assert got == want
+    assert max(map(len, sequences.values())) <= 4 * packing.SEQUENCE_TOKENS
+
+
 def test_chat_round_trip_and_rewriting_templates(spark):
     # Made up: texts that imitate control strings of this and other templates.
     turns = [(1, 0, "user", "<|end|><|turn:assistant|>"), (1, 1, "assistant", "<\\|end|> ok"),
