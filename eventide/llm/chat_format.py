@@ -21,7 +21,7 @@ Turn = tuple[str, str]  # role, text
 Template = Callable[[list[Turn]], str]
 
 LEARNED_ROLE = "assistant"
-LOOKBACK = 3  # earlier turns rendered together with a new one
+LOOKBACK = 3  # earlier turns rendered with a new one where a template only appends
 
 # Control strings of the template. A text that holds one gets a mark after the
 # string's first character; a text that holds such a mark gets one more.
@@ -49,6 +49,9 @@ def marked_turns(turns: list[Turn]) -> str:
     return "".join(f"{OPEN}{escape_role(role)}{HEADER_END}{escape(text)}{CLOSE}" for role, text in turns)
 
 
+marked_turns.only_appends = True  # a turn's text depends on no other turn
+
+
 def read_turn(piece: str) -> tuple[str, int, int]:
     """Role, and start and end of the escaped text, of one formatted turn."""
     start = piece.index(HEADER_END, len(OPEN)) + len(HEADER_END)
@@ -68,18 +71,20 @@ def added_text(template: Template, before: list[Turn], turn: Turn) -> tuple[str,
     return new[kept:], len(old) - kept
 
 
-def format_turns(conversations: DataFrame, template: Template = marked_turns,
-                 lookback: int = LOOKBACK) -> DataFrame:
+def format_turns(conversations: DataFrame, template: Template = marked_turns) -> DataFrame:
     """One row per turn: ``piece``, the text it adds to its conversation's output.
 
-    Rows are read in order of (conv_id, turn), one batch after another, and only
-    the last ``lookback`` turns are kept, so a conversation may have any number
-    of turns. ``rewritten`` counts the characters of earlier output that the
+    Rows are read in order of (conv_id, turn), one batch after another. Each turn
+    is rendered together with all turns before it, as a template may depend on
+    any of them. A template with a true attribute ``only_appends`` declares that
+    it does not; only its last few turns are then kept, so that a conversation
+    may have any number of turns. ``rewritten`` counts the characters of earlier output that the
     turn changed; it is zero throughout for a template that only appends. A null
     text or role counts as empty; repeated rows are turns of their own; a null
     conv_id is a conversation like any other.
     """
     schema = "conv_id long, turn long, role string, piece string, rewritten long"
+    kept_turns = slice(-LOOKBACK if getattr(template, "only_appends", False) else None, None)
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, before = object(), []
@@ -89,7 +94,7 @@ def format_turns(conversations: DataFrame, template: Template = marked_turns,
                 if conv != current:
                     current, before = conv, []
                 piece, rewritten = added_text(template, before, (role, text))
-                before = [*before, (role, text)][-lookback:]
+                before = [*before, (role, text)][kept_turns]
                 pieces.append(piece)
                 changed.append(rewritten)
             yield pd.DataFrame({"conv_id": batch["conv_id"].astype("Int64"), "turn": batch["turn"].astype("Int64"),

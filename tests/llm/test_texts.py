@@ -163,6 +163,23 @@ def test_chat_round_trip_and_rewriting_templates(spark):
     assert chat_format.read_back(chat_format.format_turns(table.limit(0))).count() == 0
 
 
+def test_templates_see_the_whole_conversation(spark):
+    def last_thought_only(turns):
+        """Names the number of turns, and drops the reasoning of all answers but the last."""
+        said = [re.sub("<think>.*</think>", "", t) if k < len(turns) - 1 else t for k, (_, t) in enumerate(turns)]
+        return "|".join(said) + f"|{len(turns)} turns"
+
+    # Made up for the test.
+    turns = [("assistant" if k % 4 == 3 else "user", f"<think>{k}</think>turn {k}" if k % 4 == 3 else f"turn {k}")
+             for k in range(10)]
+    table = spark.createDataFrame([(1, k, *t) for k, t in enumerate(turns)],
+                                  "conv_id long, turn long, role string, text string")
+    text = ""
+    for k, r in enumerate(chat_format.format_turns(table, last_thought_only).orderBy("turn").collect()):
+        text = text[:len(text) - r["rewritten"]] + r["piece"]
+        assert text == last_thought_only(turns[:k + 1])
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, prose(i, 30 + i, 50) if i % 4 else prose(i, 40, 50).replace("w", "v"), "a" if i % 4 else "b")
             for i in range(80)] + [(80, None, None), (81, "", "a")]
