@@ -4,10 +4,15 @@ Common words such as "the" or "und" are spread through running text and are
 rare in menus and boilerplate. Each of them anchors a short chain of the
 content words that come next. A document's set of chains is its fingerprint:
 two documents are alike as far as their sets overlap.
+
+Similar documents are found without comparing all pairs: sets that are alike
+have similar sizes and share one of their rarest chains.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,6 +72,44 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(total == 0, F.lit(1.0)).otherwise(shared / (total - shared))
 
 
+def similar_pairs(docs: DataFrame, percent: int = 50) -> DataFrame:
+    """(a, b, near) of all pairs of documents, a < b, that are alike to ``percent`` or more.
+
+    Takes (doc_id, text) with distinct ids. Texts without words, and rows without
+    an id, are like no other. There is a row for every pair, so the result grows
+    with the square of the size of a group of copies.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
+    sets = land(docs.where("doc_id is not null").select("doc_id", signatures(F.col("text")).alias("chains"))
+                .withColumn("n", F.size("chains")).where("n > 0"), "chain_sets")
+    chains = sets.select("doc_id", "n", F.explode("chains").alias("chain"))
+    uses = chains.groupBy("chain").agg(F.count("*").alias("uses")).where("uses > 1")
+    # Alike sets share at least ceil(percent * n / 100) chains, so in order of
+    # rarity they share one among the first. Chains used once come before all
+    # others and can bring nothing together.
+    rare = (chains.join(uses, "chain").groupBy("doc_id", "n")
+            .agg(F.array_sort(F.collect_list(F.struct("uses", "chain"))).alias("shared")))
+    reach = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
+    # Sizes of alike sets differ by a factor of 100 / percent at most, which is
+    # the width of a partition: they lie in the same one or in neighbours.
+    width = math.log(100 / percent) * 1.0001 or 1e-9
+    probes = land(rare.where(reach > 0).select(
+        "doc_id", "n", F.floor(F.log("n") / width).alias("part"),
+        F.explode(F.slice("shared", F.lit(1), reach.cast("int"))["chain"]).alias("chain")), "rare_chains")
+    x = probes.withColumn("part", F.explode(F.array("part", F.col("part") + 1))).alias("x")
+    fits = 100 * F.col("x.n") >= percent * F.col("y.n")
+    pairs = (x.join(probes.alias("y"), ["part", "chain"])
+             .where(fits & ((F.col("x.n") < F.col("y.n"))
+                            | ((F.col("x.n") == F.col("y.n")) & (F.col("x.doc_id") < F.col("y.doc_id")))))
+             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+             .distinct())
+    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("chains").alias("a_chains")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("chains").alias("b_chains")), "b"))
+    near = likeness(F.col("a_chains"), F.col("b_chains"))
+    return both.select("a", "b", near.alias("near")).where(F.col("near") >= percent / 100)
+
+
 BLOCK = 1024  # ids in a block, so no more documents than that
 
 

@@ -103,6 +103,20 @@ def test_fingerprints_tell_texts_apart(spark, texts):
     assert [r["near"] for r in found][:2] == [1.0, 1.0] and found[2]["near"] < 1
 
 
+@pytest.mark.parametrize("percent", [30, 50, 80, 100])
+def test_similar_pairs_match_all_pairs(spark, texts, percent):
+    rng = random.Random(7)
+    base = " ".join(rng.choice(["the", "of", "and", *(f"w{i}" for i in range(300))]) for _ in range(150)).split()
+    edited = [(100 + k, " ".join(base[:150 - 4 * k] + prose(k, 3 * k).split())) for k in range(30)]
+    docs = documents(spark, list(dict(texts).items()) + edited)
+    sets = {r["doc_id"]: set(r["s"]) for r in
+            docs.select("doc_id", spot_signatures.signatures(F.col("text")).alias("s")).collect()}
+    want = {(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
+            and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+    found = [(r["a"], r["b"]) for r in spot_signatures.similar_pairs(docs, percent).collect()]
+    assert len(found) == len(set(found)) and set(found) == want and want
+
+
 def test_packing_is_gapless_and_keeps_tokens(spark, texts):
     from tokenizers import Tokenizer
 
