@@ -2,8 +2,10 @@
 
 Common words such as "the" or "und" are spread through running text and are
 rare in menus and boilerplate. Each of them anchors a short chain of the
-content words that come next. A document's set of chains is its fingerprint:
-two documents are alike as far as their sets overlap.
+content words that come next. Stretches without common words, as in other
+languages, code or tables, are covered by chains from each of their words. A
+document's set of chains is its fingerprint: two documents are alike as far as
+their sets overlap.
 
 Similar documents are found without comparing all pairs: sets that are alike
 have similar sizes and share one of their rarest chains.
@@ -29,6 +31,7 @@ ANCHORS = (
     "con", "del", "el", "en", "las", "los", "no", "para", "por", "se", "su", "y",
 )
 CHAIN = 2  # content words in a chain
+STRETCH = 8  # words after a common one from which every word anchors a chain
 SEPARATOR = " "
 
 
@@ -41,23 +44,34 @@ def signatures(text: Column) -> Column:
     """The distinct chains of a text as sorted hashes.
 
     A chain is a common word with the next two content words after it, however
-    many common words lie between. The start of a text anchors a chain as well,
-    so every text with a word has one. Null and wordless texts have none.
+    many common words lie between. Where the last common word is ``STRETCH`` or
+    more words back, and throughout a text without any, every word anchors a
+    chain. The start of a text anchors one as well, so every text with a word
+    has one. Null and wordless texts have none.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+"),
                      lambda w: w != "")
 
-    def chains(w: Column, content: Column) -> Column:
+    def anchors(w: Column) -> Column:
+        return F.filter(F.transform(w, lambda x, i: F.when(x.isin(*ANCHORS), i)), lambda i: i.isNotNull())
+
+    def chains(w: Column, content: Column, at: Column) -> Column:
         # After the k-th anchor at position i, the content words start at i - k.
-        at = F.filter(F.transform(w, lambda x, i: F.when(x.isin(*ANCHORS), i)),
-                      lambda i: i.isNotNull())
         start = chain_hash(F.lit("^"), F.get(content, F.lit(0)), F.get(content, F.lit(1)))
         after = F.transform(at, lambda i, k: chain_hash(
             F.get(w, i), *(F.get(content, i - k + j) for j in range(CHAIN))))
-        return F.array_sort(F.array_distinct(F.concat(F.array(start), after)))
+        # The k-th stretch lies between anchor k - 1 (or the start) and anchor k.
+        first = F.when(F.size(at) == 0, F.lit(0)).otherwise(F.lit(STRETCH - 1))
+        bare = F.flatten(F.transform(F.concat(F.array(first - STRETCH), at), lambda i, k: F.when(
+            F.coalesce(F.get(at, k), F.size(w)) > i + STRETCH,
+            F.transform(F.sequence(i + STRETCH, F.coalesce(F.get(at, k), F.size(w)) - 1),
+                        lambda p: chain_hash(*(F.get(content, p - k + j) for j in range(CHAIN + 1)))))
+            .otherwise(F.array().cast("array<bigint>"))))
+        return F.array_sort(F.array_distinct(F.concat(F.array(start), after, bare)))
 
     return let(words, lambda w: F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(
-        let(F.filter(w, lambda x: ~x.isin(*ANCHORS)), lambda content: chains(w, content))))
+        let(F.filter(w, lambda x: ~x.isin(*ANCHORS)),
+            lambda content: let(anchors(w), lambda at: chains(w, content, at)))))
 
 
 def as_text(chains: Column) -> Column:

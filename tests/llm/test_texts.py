@@ -103,6 +103,18 @@ def test_fingerprints_tell_texts_apart(spark, texts):
     assert [r["near"] for r in found][:2] == [1.0, 1.0] and found[2]["near"] < 1
 
 
+def test_texts_without_common_words_are_told_apart(spark):
+    rng = random.Random(6)
+    words = [f"slovo{rng.randrange(500)}" for _ in range(200)]
+    texts = [words, words[:100] + words[:1:-1][:100], words[:2], ["the", *words], ["the", *words[:100], *words[:1:-1][:100]]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = {r["doc_id"]: set(r["s"]) for r in
+            rows.select("doc_id", spot_signatures.signatures(F.col("text")).alias("s")).collect()}
+    for a, b in ((0, 1), (3, 4)):
+        assert 0.2 < len(sets[a] & sets[b]) / len(sets[a] | sets[b]) < 0.6
+    assert len(sets[0] & sets[2]) <= 1 and len(sets[0]) > 150
+
+
 @pytest.mark.parametrize("percent", [30, 50, 80, 100])
 def test_similar_pairs_match_all_pairs(spark, texts, percent):
     rng = random.Random(7)
