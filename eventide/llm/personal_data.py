@@ -191,11 +191,17 @@ def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data of every document: counts by kind, a digest and all spans."""
-    found = find_personal_data(read_documents(spark, folder).select("doc_id", "text")).drop("text")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
-    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"),
+def of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def digest_spans(found: DataFrame) -> DataFrame:
+    """Counts of the base kinds, a digest of their places, and all spans as text."""
+    return found.select("doc_id", *(F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS),
+                        F.sha2(written(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document, as counts, a digest and places."""
+    return digest_spans(find_personal_data(read_documents(spark, folder).select("doc_id", "text")))

@@ -74,10 +74,13 @@ def test_personal_data_of_odd_rows(spark):
     rows = [(1, None, "mine", "mine"), (2, "", "mine", "mine"), (3, "Ünï a@b.cc 10.0.0.1", "mine", "mine"),
             (3, "Ünï a@b.cc 10.0.0.1", "mine", "mine"), (None, "x " * 300_000 + "a@b.cc", None, None)]
     found = personal_data.find_personal_data(spark.createDataFrame(rows, SCHEMA))
-    assert found.columns == ["doc_id", "text", "score", "spans"] or set(found.columns) == set(SCHEMA.split()[::2])
+    assert found.columns == ["doc_id", "text", "spans", "score"]
     got = [(r["doc_id"], [tuple(s) for s in r["spans"]]) for r in found.collect()]
     both = [("email", 4, 10), ("ip", 11, 19)]
     assert got == [(1, []), (2, []), (3, both), (3, both), (None, [("email", 600_000, 600_006)])]
+    counted = personal_data.digest_spans(found).where("doc_id = 3").first()
+    assert counted[1:5] == (1, 1, 0, 0) and counted["spans"] == "email:4:10,ip:11:19"
+    assert counted["base_sha256"] == digest("email:4:10,ip:11:19")
     clean = {r["doc_id"]: r["text"] for r in personal_data.redact(found).collect()}
     assert clean[1] is None and clean[3] == "Ünï <email> <ip>" and clean[None].endswith("x <email>")
     assert personal_data.find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
