@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.shared import land, read_documents, sized_batches, starts_of, whole
@@ -210,10 +210,6 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def ids_checksum(ids: Column) -> Column:
-    return F.crc32(ids)
-
-
 def pack_documents(docs: DataFrame) -> DataFrame:
     """All documents packed: each piece with its token ids and its place.
 
@@ -229,7 +225,10 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 
 def packed_documents_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The packed documents, with token ids given by their checksum."""
-    return pack_documents(read_documents(spark, folder)).select(
-        "doc_id", "piece", "start", "length", ids_checksum(F.col("ids")).alias("ids_crc32"),
-        "sequence_id", "offset")
+    """The places of all documents' pieces, with token ids given by their checksum.
+
+    The ids themselves are not kept, so only the small columns are moved.
+    """
+    pieces = token_pieces(read_documents(spark, folder), default_tokenizer())
+    return pack(land(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
+                     "token_pieces"))
