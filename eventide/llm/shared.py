@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,6 +96,14 @@ def starts_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: later stages run in the same worker process."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def sized_batches(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
     """The same rows in tables of about ``size`` bytes of ``column``.
 
@@ -116,3 +125,4 @@ def sized_batches(batches: Iterator[pa.RecordBatch], column: str, size: int) ->
                 held, held_bytes = [], 0
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
+    give_back_memory()

@@ -13,19 +13,19 @@ would be too short to show a difference.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.shared import is_held_out, other_columns, read_documents, sized_batches, split_words, whole
+from eventide.llm.shared import is_held_out, read_documents, sized_batches, split_words, whole
 
 SAMPLE_PER_CLASS = 4_000  # labelled documents to learn from, of each class
+BATCH_BYTES = 4_000_000  # of text that is scored at once
 DICTIONARY_BYTES = 65_536
 LEVEL = 3
 MARGINS = (8, 12, 16, 24)  # bytes by which a window must favour the toxic dictionary
@@ -167,32 +167,34 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 
+def measured(text: Column, classifier: Classifier | None) -> Column:
+    """The score of each whole text. Only texts go to Python, and only scores come back."""
+    if classifier is None:
+        return F.lit(0.0)
+
+    def measure(texts: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([whole(texts)], ["text"])
+        parts = [classifier.scores(whole(part["text"])) for part in sized_batches(iter([rows]), "text", BATCH_BYTES)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
+
+    return F.arrow_udf(measure, "double")(text)
+
+
 def score(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
     """``docs`` without ``text``, with ``score`` and ``predicted`` for every whole text.
 
     Null and empty texts have no window that looks toxic and score low. Without
-    a classifier every score is 0.
+    a classifier every score is 0. Columns already named like the new ones are
+    replaced.
     """
-    scored = rate(docs, classifier, "score", "predicted")
-    return scored.select("others.*", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")).drop("_")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "score", "predicted")]
+    return (docs.select(*others, measured(F.col("text"), classifier).alias("score"))
+            .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
 def drop_toxic(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
     """The rows of ``docs`` whose texts are not predicted toxic."""
-    return rate(docs, classifier).where(F.col("score") < THRESHOLD).select("text", "others.*").select(docs.columns)
-
-
-def rate(docs: DataFrame, classifier: Classifier | None, *replaced: str) -> DataFrame:
-    """(text, others, score), with all other columns but those replaced in one."""
-    docs = docs.select("text", other_columns(docs, "text", *replaced))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, "text", 8_000_000):
-            yield from batch.append_column("score", pa.array(classifier.scores(whole(batch["text"])))).to_batches()
-
-    others = docs.schema["others"].dataType.simpleString()
-    return (docs.mapInArrow(measure, f"text string, others {others}, score double") if classifier
-            else docs.withColumn("score", F.lit(0.0)))
+    return docs.where(measured(F.col("text"), classifier) < THRESHOLD)
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
