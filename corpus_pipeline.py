@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import jaccard_join, mixing, packing, repeated_passages, toxicity
-from eventide.llm.shared import land, read_documents
+from eventide.llm.shared import give_back_memory, land, read_documents
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return toxicity.drop_toxic(docs, toxicity.fit(docs, labels))
+    classifier = toxicity.fit(docs, labels)
+    give_back_memory()  # the texts it learned from
+    return toxicity.drop_toxic(docs, classifier)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
