@@ -16,8 +16,8 @@ from eventide.functions.text import DIGITS
 from eventide.functions.timefmt import epoch_millis_to_ts
 
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-
-
+# Numbers written with a point or an exponent; parts of a millisecond are cut off.
+_FRACTIONAL = "^(DECIMAL|DOUBLE|FLOAT)"
 
 def json_object(text: Column) -> Column:
     """The parsed JSON value when ``text`` is a JSON object, else null."""
@@ -38,6 +38,7 @@ def decode_metric(text: Column) -> dict[str, Column]:
     ts_type = F.schema_of_variant(ts_v)
     ts_text = F.try_variant_get(ts_v, "$", "string")
     millis = (F.when(ts_type.isin(*_INTEGRAL), F.try_variant_get(ts_v, "$", "bigint"))
+              .when(ts_type.rlike(_FRACTIONAL), F.try_variant_get(ts_v, "$", "double").try_cast("bigint"))
               .when((ts_type == "STRING") & ts_text.rlike(DIGITS), ts_text.try_cast("bigint")))
     name = F.when(F.schema_of_variant(name_v) == "STRING", F.try_variant_get(name_v, "$", "string"))
     valid = F.coalesce(obj.isNotNull() & name.isNotNull() & millis.isNotNull(), F.lit(False))

@@ -79,17 +79,6 @@ def resume_points(messages: DataFrame, offsets: DataFrame, group: str, topic: st
                     F.coalesce("_restored", "_committed", fallback).alias("start")))
 
 
-def next_positions(read: DataFrame, starts: DataFrame, group: str) -> DataFrame:
-    """Offsets to commit after a read: one past the last message read per queue.
-
-    Queues with nothing read keep their start position.
-    """
-    last = read.groupBy("topic", "queue_id").agg((F.max("queue_offset") + 1).alias("_next"))
-    return (starts.join(last, ["topic", "queue_id"], "left")
-            .select(F.lit(group).alias("consumer_group"), "topic", "queue_id",
-                    F.coalesce("_next", "start").alias("committed_offset")))
-
-
 def dedup_by_correlation(messages: DataFrame) -> DataFrame:
     """Drop redeliveries: per non-null correlation id keep the earliest stored copy.
 

@@ -38,6 +38,15 @@ def json_text(v: Column, path: str) -> Column:
     return F.when(kind != "VOID", F.try_variant_get(node, "$", "string"))
 
 
+# A number, and all that comes before it since the last one: strings as a whole.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(json: Column) -> Column:
+    """JSON text with every number in quotes, so that it is read exactly as it is written."""
+    return F.regexp_replace(json, _NEXT_NUMBER, '$1"$2"')
+
+
 def json_integer(v: Column, path: str, digit_strings: bool = False) -> Column:
     """A JSON integer at ``path`` (optionally also a string of digits) as bigint."""
     node, kind = _typed(v, path)
@@ -66,6 +75,15 @@ def alert_branches(messages: DataFrame) -> DataFrame:
         F.when(recover, F.lit("recovery")).otherwise(F.lit("alert")).alias("kind"))
 
 
+def alert_states(messages: DataFrame) -> DataFrame:
+    """Type, host and recovery flag of every alert message; null type or host where it has none."""
+    v = json_object(F.col("value"))
+    node, kind = _typed(v, "$.recover")
+    recover = F.when(kind == "BOOLEAN", F.try_variant_get(node, "$", "boolean"))
+    return messages.select("partition", "offset", "broker_ts", json_string(v, "$.type").alias("type"),
+                           json_string(v, "$.host").alias("host"), F.coalesce(recover, F.lit(False)).alias("recover"))
+
+
 def route_alerts(messages: DataFrame) -> DataFrame:
     """Route alerts by exact type; split each route into alerts and recoveries.
 

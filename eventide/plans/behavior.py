@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import action_log, behavior, windows
+from eventide.operators import action_log, behavior, sessions, windows
 from eventide.operators.cells import action_cells, latest_cells
 from eventide.session import run_dir
 from eventide.sinks.tables import write_table
@@ -72,6 +72,12 @@ def interest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                        f"{out}/interest_scores")
 
 
+def shopper_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each shopper's visits: start, end, products touched and purchases made."""
+    return sessions.shopper_sessions(_actions(spark, base_dir, ["user_id", "product_id", "event_ts", "action"])).select(
+        "user_id", "started_at", "ended_at", "events", "products", "buys")
+
+
 def window_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     return behavior.window_reduce(_actions(spark, base_dir, ["user_id", "product_id",
                                                              "event_ts", "action"]))

@@ -201,3 +201,13 @@ SELECT topic, date_trunc('hour', broker_ts) AS hour, reason, count(*) AS lines
 FROM ({PARSED_ACTIONS}) WHERE NOT valid GROUP BY ALL
 """
 
+
+SHOPPER_SESSIONS = f"""
+WITH a AS (SELECT *, coalesce(event_ts - lag(event_ts) OVER w >= INTERVAL 30 MINUTE, true) AS opens
+           FROM {VALID_ACTIONS} WINDOW w AS (PARTITION BY user_id ORDER BY event_ts)),
+b AS (SELECT *, count(*) FILTER (WHERE opens) OVER (
+        PARTITION BY user_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS visit FROM a)
+SELECT user_id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS events,
+       count(DISTINCT product_id) AS products, count(*) FILTER (WHERE action = '3') AS buys
+FROM b GROUP BY user_id, visit
+"""

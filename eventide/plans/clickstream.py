@@ -83,14 +83,14 @@ def label_window_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return windows.label_windows(_window_counts(spark, base_dir))
 
 
-def hot_products_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streaming top products per closed window; resumes from its checkpoint.
+def hot_products_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streaming top products per closed window; resumes in the same ``out_dir``.
 
     Runs the streaming job over the landed feed until it has caught up, then
     returns the committed results (one row per emitted window and product).
     """
     from eventide.streaming import hot_products as stream_job
-    out = run_dir(spark, "hot_products_stream")
+    out = out_dir or run_dir(spark, "hot_products_stream")
     actions = stream_job.valid_action_stream(spark, base_dir, glob="action_feed.parquet")
     state = stream_job.start(spark, actions, out)
     return state.read_results(spark)

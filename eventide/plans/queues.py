@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from eventide.operators import messages
 from eventide.session import run_dir
 from eventide.sinks.tables import write_table
+from eventide.sources.positions import ResumableLoad
 from eventide.sources.tables import read_table
 
 
+READ_ROWS = "queue_id int, queue_offset bigint, msg_keys string, body string, born_ts timestamp, insert_time timestamp"
+
+
 def _queue(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
     return read_table(spark, base_dir, "mq_messages").where(F.col("topic") == topic)
 
@@ -71,19 +75,16 @@ def replay_from_offsets(spark: SparkSession, base_dir: str, group: str = "audit"
 
 
 def incremental_read(spark: SparkSession, base_dir: str, group: str = "province-relay",
-                     topic: str = "address", reset: str = "latest") -> DataFrame:
-    """Unread messages of a consumer group, then the group's new positions.
+                     topic: str = "address", reset: str = "latest", out_dir: str | None = None) -> DataFrame:
+    """Messages of a topic that a consumer group has not read yet.
 
-    The read batch is written first; only then are the next offsets per
-    queue recorded for the group, so a crash in between re-reads rather than
-    skips.
+    The first run starts at the group's saved offsets. Further runs with the
+    same ``out_dir`` go on where the last one ended. Returns all rows read there.
     """
     msgs = _queue(spark, base_dir, topic)
     starts = messages.resume_points(msgs, read_table(spark, base_dir, "consumer_offsets"),
                                     group, topic, reset)
-    unread = messages.replay_from_offsets(msgs, starts)
-    out = run_dir(spark, "incremental_read")
-    batch = write_table(unread.select("topic", "queue_id", "queue_offset", "msg_keys", "body",
-                                      "born_ts"), f"{out}/batch")
-    write_table(messages.next_positions(batch, starts, group), f"{out}/consumer_offsets")
-    return batch.select("queue_id", "queue_offset", "msg_keys", "body", "born_ts")
+    load = ResumableLoad(out_dir or run_dir(spark, "incremental_read"), {"queue_id": "int"}, "queue_offset")
+    columns = ["queue_id", "queue_offset", "msg_keys", "body", "born_ts"]
+    load.run(msgs, starts, lambda rows: rows.select(*columns))
+    return load.table.read(spark, READ_ROWS).select(*columns)

@@ -17,9 +17,10 @@ from eventide.functions.metrics import metric_json
 from eventide.functions.text import word_tokens
 from eventide.functions.timefmt import local_text
 from eventide.operators import cells as cell_ops
-from eventide.operators import metrics, ordered, records
+from eventide.operators import metrics, ordered, records, sessions
 from eventide.session import run_dir
 from eventide.sinks.ledger import LedgerTable
+from eventide.sinks.search import Post, deliver
 from eventide.sinks.tables import write_table
 from eventide.sources.tables import distinct_messages, read_table, topic_messages, topic_rows
 from eventide.streaming.runner import distinct_stream_messages, is_folder, run_available, stream_table
@@ -66,9 +67,10 @@ def alert_relay_by_field(spark: SparkSession, base_dir: str, topic_field: str =
     """
     def addressed(rows: DataFrame) -> DataFrame:
         alert = records.json_object(F.col("value"))
+        spelled = records.json_object(records.numbers_as_text(F.col("value")))
 
         def text(field: str, default: str) -> F.Column:
-            return F.coalesce(F.try_variant_get(alert, f"$.{field}", "string"), F.lit(default))
+            return F.coalesce(F.try_variant_get(spelled, f"$.{field}", "string"), F.lit(default))
         return rows.select("partition", "offset", text(topic_field, default_topic).alias("topic"),
                            text(tag_field, default_tag).alias("tag"), text(key_field, "").alias("key"),
                            F.col("value").alias("body"), alert.isNotNull().alias("valid"))
@@ -79,6 +81,12 @@ def alert_relay_by_field(spark: SparkSession, base_dir: str, topic_field: str =
     return stored.where("valid").drop("valid")
 
 
+def alert_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each host was in trouble: alerts and recoveries joined into incidents."""
+    alerts = _parsed(spark, base_dir, "alerts", records.alert_states, ["partition", "offset"])
+    return sessions.alert_incidents(alerts.where("type is not null and host is not null"))
+
+
 # --- text lines ---------------------------------------------------------------
 
 def running_word_count(spark: SparkSession, base_dir: str,
@@ -178,7 +186,8 @@ def lines_rolling_text(spark: SparkSession, base_dir: str,
     text = lines.where(F.col("value").isNotNull()).select("value")
     run_available(text.writeStream.format("text").option("path", f"{out}/lines")
                   .option("maxRecordsPerFile", max_records_per_file), f"{out}/_checkpoint")
-    return spark.read.text(f"{out}/lines").select(F.col("value").alias("line"))
+    # Only the line feed ends a line; a value with one in it reads back as two.
+    return spark.read.text(f"{out}/lines", lineSep="\n").select(F.col("value").alias("line"))
 
 
 def lines_topic_timestamped(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,14 +250,29 @@ def students_to_db_rows(spark: SparkSession, base_dir: str,
     return table.read(spark, STUDENT_ROW + ", insert_time timestamp").select(*STUDENT_ROW_COLS)
 
 
+def start_student_batches(spark: SparkSession, base_dir: str, out_dir: str, window_seconds: int = 60):
+    """Insert what has landed once in each window of processing time, until stopped.
+
+    A window without new messages makes no micro-batch, so it inserts nothing.
+    Returns the table and the running query.
+    """
+    table, _, query = _student_stream_load(spark, base_dir, out_dir, window_seconds)
+    return table, query
+
+
 def students_to_db_batches(spark: SparkSession, base_dir: str,
                            out_dir: str | None = None) -> DataFrame:
-    """Student rows inserted one batch per one-minute processing-time window.
+    """Student rows inserted in one batch per minute: runs through the first window and stops.
 
-    A one-minute trigger makes every micro-batch one window; empty windows
-    produce no batch. Batch boundaries do not change the stored rows.
+    What has landed by then is that window's batch. With the same ``out_dir``,
+    the next run inserts what has landed since.
     """
-    table, _, _ = _student_stream_load(spark, base_dir, out_dir or run_dir(spark, "students_to_db_batches"))
+    table, query = start_student_batches(spark, base_dir, out_dir or run_dir(spark, "students_to_db_batches"))
+    try:
+        while query.isActive and query.lastProgress is None:
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
     return table.read(spark, STUDENT_ROW + ", insert_time timestamp").select(*STUDENT_ROW_COLS)
 
 
@@ -442,21 +466,23 @@ def metrics_topic_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.where("valid").select("source_partition", "source_offset", "topic", "value")
 
 
-def metrics_search_index(spark: SparkSession, base_dir: str, prefix: str = "metric") -> DataFrame:
-    """Metric documents for per-name search indexes, with replay-stable ids.
+def metric_documents(spark: SparkSession, base_dir: str, *carried: str, prefix: str = "metric") -> DataFrame:
+    """Every valid metric as a document; its id is the source position, so a replay overwrites it."""
+    return _decoded(spark, base_dir, METRIC_TOPICS).where("valid").select(
+        *carried, F.concat(F.lit(prefix + "_"), F.col("name")).alias("index_name"),
+        F.concat_ws("-", "topic", "partition", "offset").alias("doc_id"), _metric_body().alias("body"))
+
+
+def metrics_search_index(spark: SparkSession, base_dir: str, post: Post | None = None) -> DataFrame:
+    """Metric documents sent to per-name search indexes in bulk requests of 40.
 
-    Documents are written as bulk request bodies (action line + document),
-    one folder per index, for a loader that sends them 40 at a time with
-    retries (``eventide.sinks.search.send_bulk``); ids are the
-    source position, so a replay overwrites instead of duplicating.
+    ``post`` sends one request (see ``eventide.sinks.search.send_bulk``, which
+    retries rejected documents and fails the job where that doesn't help).
+    Without it, finished requests are left in the outbox.
     """
-    from eventide.sinks.search import write_bulk_requests
-    decoded = _decoded(spark, base_dir, METRIC_TOPICS).where("valid")
-    docs = decoded.select(F.concat(F.lit(prefix + "_"), F.col("name")).alias("index_name"),
-                          F.concat_ws("-", "topic", "partition", "offset").alias("doc_id"),
-                          _metric_body().alias("body"))
     out = run_dir(spark, "metrics_search_index")
-    write_bulk_requests(docs, f"{out}/bulk")
+    docs = write_table(metric_documents(spark, base_dir), f"{out}/documents")
+    deliver(docs, f"{out}/outbox", post)
     return docs
 
 

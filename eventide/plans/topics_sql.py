@@ -36,6 +36,23 @@ WHERE json_type(j, '$.type') = 'VARCHAR'
   AND json_extract_string(j, '$.type') IN ('MIDDLEWARE', 'HEALTH_CHECK', 'DOCKER')
 """
 
+ALERT_INCIDENTS = f"""
+WITH a AS (
+  SELECT json_extract_string(j, '$.type') AS type, json_extract_string(j, '$.host') AS host,
+         broker_ts, "partition" AS p, "offset" AS o,
+         coalesce(json_type(j, '$.recover') = 'BOOLEAN' AND CAST(json_extract(j, '$.recover') AS BOOLEAN), false) AS rec
+  FROM {_json(_distinct("topic = 'alerts'"))}
+  WHERE json_type(j, '$.type') = 'VARCHAR' AND json_type(j, '$.host') = 'VARCHAR'),
+b AS (SELECT *, coalesce(NOT lag(rec) OVER w, false) AS is_open FROM a
+      WINDOW w AS (PARTITION BY type, host ORDER BY broker_ts, p, o)),
+c AS (SELECT *, count(*) FILTER (WHERE NOT rec AND NOT is_open) OVER (
+        PARTITION BY type, host ORDER BY broker_ts, p, o) AS incident_no
+      FROM b WHERE is_open OR NOT rec)
+SELECT type, host, incident_no, min(broker_ts) FILTER (WHERE NOT rec) AS opened_at,
+       count(*) FILTER (WHERE NOT rec) AS alerts, max(broker_ts) FILTER (WHERE rec) AS recovered_at
+FROM c GROUP BY ALL
+"""
+
 _WORDS = f"""
 (SELECT "partition", "offset", broker_ts, CAST(generate_subscripts(tok, 1) - 1 AS INTEGER) AS position,
         unnest(tok) AS word
@@ -364,3 +381,19 @@ SELECT 'metrics_q' AS queue,
        {_BODY} AS body
 FROM {_VALID_METRICS}
 """
+
+METRICS_RESUME_LOAD = f"""
+SELECT d.* FROM ({DECODED_METRICS}) d JOIN topic_positions p USING (topic, "partition")
+WHERE p.consumer_group = 'metrics-loader' AND d."offset" >= p.committed_offset
+"""
+
+SEARCH_INDEX_REPAIR = f"""
+WITH r AS (SELECT DISTINCT * FROM index_responses),
+a AS (SELECT topic || '-' || "partition" || '-' || "offset" AS doc_id, count(*) AS attempts,
+             coalesce(bool_or(status BETWEEN 200 AND 299), false) AS ok,
+             last(coalesce(list_contains(error_types, 'rejected_execution_exception'), false) ORDER BY attempt) AS busy
+      FROM r GROUP BY ALL)
+SELECT doc_id, index_name, coalesce(attempts, 0) AS attempts,
+       CASE WHEN attempts IS NULL THEN 'unsent' WHEN busy THEN 'retry' ELSE 'failed' END AS route
+FROM ({METRICS_SEARCH_INDEX}) LEFT JOIN a USING (doc_id) WHERE ok IS NOT TRUE
+"""

@@ -53,6 +53,13 @@ class LedgerTable:
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
         return self._ledger_df(spark).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
+    def last_batch(self, spark: SparkSession) -> int | None:
+        """The highest committed batch id; none before the first commit."""
+        return self._ledger_df(spark).agg(F.max("batch_id")).first()[0]
+
+    def staged(self, batch_id: int) -> str:
+        return f"{self.data}/batch_id={batch_id}"
+
     def write_batch(self, batch: DataFrame, batch_id: int,
                     before_commit: Callable[[int], None] | None = None) -> bool:
         """Stage and commit one batch.

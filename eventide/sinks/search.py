@@ -9,7 +9,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # Status of a bulk item rejected because the index's write queue was full;
@@ -17,28 +17,41 @@ from pyspark.sql import functions as F
 QUEUE_FULL = 429
 # Status of a document the index refuses as malformed.
 MALFORMED = 400
+BULK_SIZE = 40  # documents in a request
 
+# Sends documents to an index and returns one status for each.
+Post = Callable[[str, list[Row]], list[int]]
 
-def bulk_lines(docs: DataFrame) -> DataFrame:
-    """Each document as its two bulk lines: the index action and the body."""
+
+def bulk_lines() -> Column:
+    """A document as its two bulk lines: the index action and the body."""
     action = F.to_json(F.struct(F.struct(F.col("index_name").alias("_index"),
                                          F.col("doc_id").alias("_id")).alias("index")))
-    return docs.select("index_name", F.concat_ws("\n", action, F.col("body")).alias("value"))
+    return F.concat_ws("\n", action, F.col("body"))
 
 
-def write_bulk_requests(docs: DataFrame, path: str) -> None:
-    """Write bulk request bodies as text files, one folder per index.
+def bulk_requests(docs: DataFrame, bulk_size: int = BULK_SIZE) -> DataFrame:
+    """Bulk request bodies of at most ``bulk_size`` documents, and their numbers of documents.
 
-    Every task writes into every index folder it has documents for (no
-    shuffle by index, so a busy index is spread over all tasks); a loader
-    sends each folder in requests of a fixed number of documents, as
-    ``send_bulk`` does from the executors.
+    Each task fills its own requests, so a busy index is spread over all tasks.
     """
-    bulk_lines(docs).write.mode("overwrite").partitionBy("index_name").text(path)
+    request = F.floor(F.monotonically_increasing_id() / bulk_size)
+    return (docs.select(request.alias("request"), bulk_lines().alias("lines"))
+            .groupBy("request").agg(F.count("*").alias("documents"),
+                                    F.concat(F.array_join(F.collect_list("lines"), "\n"), F.lit("\n")).alias("body"))
+            .drop("request"))
+
+
+def deliver(docs: DataFrame, outbox: str, post: Post | None = None) -> None:
+    """Send documents through ``post``, or leave finished requests in ``outbox``."""
+    if post:
+        send_bulk(docs, post)
+    else:
+        bulk_requests(docs).write.mode("overwrite").parquet(outbox)
 
 
-def send_bulk(docs: DataFrame, post: Callable[[str, list[Row]], list[int]],
-              bulk_size: int = 40, retries: int = 5, backoff_seconds: float = 1.0) -> None:
+def send_bulk(docs: DataFrame, post: Post, bulk_size: int = BULK_SIZE,
+              retries: int = 5, backoff_seconds: float = 1.0) -> None:
     """Send documents from the executors in bulk requests of ``bulk_size``.
 
     ``post(index_name, rows)`` sends one request and returns one status per

@@ -22,6 +22,9 @@ SCHEMAS: dict[str, str] = {
                   "value string, broker_ts timestamp"),
     "topic_positions": ("consumer_group string, topic string, partition int, "
                         "committed_offset bigint"),
+    # Answers of the search store to each attempt to index a metric.
+    "index_responses": ("topic string, partition int, offset bigint, attempt int, status int, "
+                        "responded_ts timestamp, error_types array<string>"),
     # Queue broker log.
     "mq_messages": ("topic string, queue_id int, queue_offset bigint, tags string, "
                     "msg_keys string, body string, correlation_id string, delay_level int, "

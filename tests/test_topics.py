@@ -2,6 +2,7 @@
 
 import pytest
 
+from eventide.plans import loads as L
 from eventide.plans import queues as Q
 from eventide.plans import stores as S
 from eventide.plans import topics as T
@@ -11,6 +12,9 @@ from tests.compare import assert_same
 CASES = [
     ("alert_routing", T.alert_routing, TS.ALERT_ROUTING, ()),
     ("alert_relay_by_field", T.alert_relay_by_field, TS.ALERT_RELAY_BY_FIELD, ()),
+    ("alert_incidents", T.alert_incidents, TS.ALERT_INCIDENTS, ()),
+    ("metrics_resume_load", L.metrics_resume_load, TS.METRICS_RESUME_LOAD, ()),
+    ("search_index_repair", L.search_index_repair, TS.SEARCH_INDEX_REPAIR, ()),
     ("running_word_count", T.running_word_count, TS.RUNNING_WORD_COUNT, ()),
     ("word_counts_hash_sync", T.word_counts_hash_sync, TS.WORD_COUNTS_HASH_SYNC, ()),
     ("lines_to_cells_by_time", T.lines_to_cells_by_time, TS.LINES_TO_CELLS_BY_TIME, ()),
