@@ -52,11 +52,15 @@ def user_portrait(actions: DataFrame, products: DataFrame,
     Attribute values are taken verbatim (case and spaces kept); null
     attributes add nothing; events on unknown products are skipped.
     """
-    pairs = actions.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    lookup = products.select("product_id", *dimensions)
-    joined = pairs.join(lookup, "product_id")
-    long = _unpivot(joined, ["user_id"], {d: F.col(d) for d in dimensions}, "n")
-    return long.groupBy("user_id", "dimension", "value").agg(F.sum("n").alias("times"))
+    return portrait_of_pairs(user_history(actions), products, dimensions)
+
+
+def portrait_of_pairs(pairs: DataFrame, products: DataFrame,
+                      dimensions: tuple[str, ...] = ("country", "color", "style")) -> DataFrame:
+    """The same from events already counted per (user_id, product_id)."""
+    joined = pairs.join(products.select("product_id", *dimensions), "product_id")
+    long = _unpivot(joined, ["user_id"], {d: F.col(d) for d in dimensions}, "times")
+    return long.groupBy("user_id", "dimension", "value").agg(F.sum("times").alias("times"))
 
 
 def product_portrait(actions: DataFrame, shoppers: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators import action_log, behavior, sessions, windows
+from eventide.operators import action_log, behavior, recommend, sessions, similar, windows
 from eventide.operators.cells import action_cells, latest_cells
 from eventide.session import run_dir
 from eventide.sinks.tables import write_table
 from eventide.sources.tables import read_table
+from eventide.streaming import live_scores
+from eventide.streaming.runner import stream_table
 
 _TYPED = ["user_id", "product_id", "event_ts", "action", "broker_ts"]
 
@@ -72,6 +74,26 @@ def interest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                        f"{out}/interest_scores")
 
 
+def similar_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each product, the five others with the most similar audience by sex and age."""
+    return similar.similar_products(portrait_norm(spark, base_dir), run_dir(spark, "similar_products"))
+
+
+def recommend_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five new products that fit each shopper's profile best, stored by shopper."""
+    out = run_dir(spark, "recommend_products")
+    products = read_table(spark, base_dir, "products")
+    pairs = write_table(behavior.user_history(_actions(spark, base_dir, ["user_id", "product_id"])), f"{out}/pairs")
+    picks = recommend.recommend_products(pairs, behavior.portrait_of_pairs(pairs, products), products, out)
+    return _keyed_table(picks, "recommend_products", "user_id")
+
+
+def interest_scores_live(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Interest scores from the live feed; the same ``out_dir`` goes on where it stopped."""
+    feed = stream_table(spark, base_dir, "action_feed")
+    return live_scores.start(feed, out_dir or run_dir(spark, "interest_scores_live")).read(spark)
+
+
 def shopper_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each shopper's visits: start, end, products touched and purchases made."""
     return sessions.shopper_sessions(_actions(spark, base_dir, ["user_id", "product_id", "event_ts", "action"])).select(

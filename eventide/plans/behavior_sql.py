@@ -211,3 +211,16 @@ SELECT user_id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*)
        count(DISTINCT product_id) AS products, count(*) FILTER (WHERE action = '3') AS buys
 FROM b GROUP BY user_id, visit
 """
+
+RECOMMEND_PRODUCTS = f"""
+WITH seen AS ({USER_HISTORY}), likes AS ({USER_PORTRAIT}),
+uses AS (SELECT product_id, sum(times) AS uses FROM seen GROUP BY ALL),
+fit AS (SELECT user_id, product_id, sum(times) AS match FROM likes JOIN (
+          SELECT product_id, 'country' AS dimension, country AS value FROM products
+          UNION ALL SELECT product_id, 'color', color FROM products
+          UNION ALL SELECT product_id, 'style', style FROM products) USING (dimension, value) GROUP BY ALL)
+SELECT user_id, product_id, CAST(match AS BIGINT) AS match, CAST(row_number() OVER (
+         PARTITION BY user_id ORDER BY match DESC, coalesce(uses, 0) DESC, product_id) - 1 AS INTEGER) AS rank_no
+FROM fit ANTI JOIN seen USING (user_id, product_id) LEFT JOIN uses USING (product_id)
+QUALIFY rank_no < 5
+"""

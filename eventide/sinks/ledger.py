@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEDGER_SCHEMA = "batch_id bigint, committed_at timestamp, rows bigint"
@@ -53,9 +53,10 @@ class LedgerTable:
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
         return self._ledger_df(spark).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def last_batch(self, spark: SparkSession) -> int | None:
-        """The highest committed batch id; none before the first commit."""
-        return self._ledger_df(spark).agg(F.max("batch_id")).first()[0]
+    def last_batch(self, spark: SparkSession, which: Column | None = None) -> int | None:
+        """The highest committed batch id (of those for which ``which`` holds), or none."""
+        found = self._ledger_df(spark)
+        return (found if which is None else found.where(which)).agg(F.max("batch_id")).first()[0]
 
     def staged(self, batch_id: int) -> str:
         return f"{self.data}/batch_id={batch_id}"
@@ -81,8 +82,8 @@ class LedgerTable:
          .coalesce(1).write.mode("append").parquet(self.ledger))
         return True
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """Rows of committed batches only (a semi join with the ledger)."""
+    def read(self, spark: SparkSession, schema: str | None = None, from_batch: int = 0) -> DataFrame:
+        """Rows of committed batches only (a semi join with the ledger), from one batch on."""
         reader = spark.read
         if schema:
             reader = reader.schema(schema + ", batch_id bigint")
@@ -93,7 +94,7 @@ class LedgerTable:
                 raise
             return spark.createDataFrame([], schema) if schema else spark.createDataFrame([], "x int")
         committed = self._ledger_df(spark).select("batch_id")
-        return data.join(committed, "batch_id", "left_semi").drop("batch_id")
+        return data.where(F.col("batch_id") >= from_batch).join(committed, "batch_id", "left_semi").drop("batch_id")
 
     def foreach_batch(self, transform: Callable[[DataFrame], DataFrame] | None = None,
                       before_commit: Callable[[int], None] | None = None):

@@ -24,6 +24,7 @@ CASES = [
     ("interest_weights", B.interest_weights, BS.INTEREST_WEIGHTS),
     ("interest_scores", B.interest_scores, BS.INTEREST_SCORES),
     ("shopper_sessions", B.shopper_sessions, BS.SHOPPER_SESSIONS),
+    ("recommend_products", B.recommend_products, BS.RECOMMEND_PRODUCTS),
     ("window_reduce", B.window_reduce, BS.WINDOW_REDUCE),
     ("running_fold", B.running_fold, BS.RUNNING_FOLD),
     ("running_reduce", B.running_reduce, BS.RUNNING_REDUCE),
