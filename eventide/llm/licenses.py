@@ -2,9 +2,10 @@
 
 What a file says of licensing is compared with the texts, headers and names of
 known licences as weighted word vectors: each line that speaks of it, each block
-of such lines, and the whole text where it may be a licence. A file without a
-licence of its own takes that of the nearest directory above it which has a
-licence file.
+of such lines, and the whole text where it may be a licence. A file that names no
+licence takes that of the nearest directory above it which has a licence file. A
+licence that isn't known is reported as ``unknown``, and never replaced by one
+from further up.
 """
 
 from __future__ import annotations
@@ -30,6 +31,13 @@ NAMES = {
     "MPL-1.1": ["Mozilla Public License, version 1.1", "MPL-1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL-2.0"],
     "CC0-1.0": ["CC0 1.0", "CC0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+    "Unlicense": ["The Unlicense", "This is free and unencumbered software released into the public domain"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0", "EPL-1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0", "EPL-2.0"],
+    "CDDL-1.0": ["Common Development and Distribution License", "CDDL"],
+    "BSL-1.0": ["Boost Software License - Version 1.0", "BSL-1.0"],
+    "BUSL-1.1": ["Business Source License 1.1", "BUSL-1.1"],
+    "EUPL-1.2": ["European Union Public Licence v. 1.2", "EUPL-1.2", "EUPL"],
     "GPL": ["GNU General Public License", "GPL"],  # of no stated version
     "LGPL": ["GNU Lesser General Public License", "LGPL"],
     "AGPL-3.0": ["GNU Affero General Public License", "AGPL"],  # the only version of that name
@@ -61,6 +69,9 @@ opportunity to receive the Corresponding Source of your version by providing acc
 network server at no charge, through some standard or customary means of facilitating copying of software."""
 
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying|notice)([.-].*)?$"
+NOTICE_FILE = r"(?i)^notice"  # may speak of other things than the licence
+NAMES_ONE = r"(?i)\blicen[cs]ed under (?!.*\b(licen[cs]e|copying) file\b)|SPDX-License-Identifier:"
+UNKNOWN = "unknown"
 SPEAKS_OF_IT = (r"(?i)licen[cs]|copyright|governed by|subject to the terms|permission|redistribut|warrant|liab(le|ility)"
                 r"|public domain|free software|creative ?commons|\bCC0?[ -](BY|1)|as is\b")
 APART = 8  # lines between two that speak of licensing, from which they are in different blocks
@@ -173,34 +184,44 @@ def directories(path):
                        lambda n: F.array_join(F.slice(parts, 1, n), "/"))
 
 
+def stated_licenses(files: DataFrame) -> DataFrame:
+    """(path, license, cosine) of every distinct path; a null license where it states none.
+
+    A text that names a licence which matches none is ``unknown``, and so is a
+    licence file with any words.
+    """
+    name = F.element_at(F.split("path", "/"), -1)
+    speaks = (F.col("text").rlike(NAMES_ONE)
+              | (name.rlike(LICENSE_FILE) & ~name.rlike(NOTICE_FILE) & F.col("text").rlike(r"\p{L}")))
+    tree = files.groupBy("path").agg(F.coalesce(F.bool_or(speaks), F.lit(False)).alias("speaks"))
+    return tree.join(match_notices(files), "path", "left").select(
+        "path", F.coalesce("license", F.when(F.col("speaks"), UNKNOWN)).alias("license"), "cosine")
+
+
 def scan(files: DataFrame) -> DataFrame:
     """(path, license, cosine, origin, inherited_from) for every distinct path.
 
     ``origin`` is ``own``, ``inherited`` or ``none``. Rows without a path are
     left out; a null text has no notice. A path that occurs twice has the best
-    match of all its texts. Where a directory has several licence files, the
-    best match counts.
+    match of all its texts. Where a directory has files for several licences, all
+    are named, joined by OR. An ``unknown`` licence has no cosine.
     """
-    files = files.where("path is not null").select("path", "text")
-    own = land(match_notices(files), "own_licenses")
+    stated = land(stated_licenses(files.where("path is not null").select("path", "text")), "own_licenses")
     parts = F.split("path", "/")
-    granted = (own.where(F.element_at(parts, -1).rlike(LICENSE_FILE))
-               .groupBy(F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/").alias("directory"))
-               .agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("grant")))
-    tree = files.select("path").distinct()
-    # Directories are few beside files, so the search upwards is made once for each.
     parent = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
-    above = (tree.select(parent.alias("home"), F.col("path")).select("home").distinct()
+    known = F.array_sort(F.collect_set(F.when(F.col("license") != UNKNOWN, F.col("license"))))
+    granted = (stated.where(F.element_at(parts, -1).rlike(LICENSE_FILE) & F.col("license").isNotNull())
+               .groupBy(parent.alias("directory")).agg(known.alias("known"), F.max("cosine").alias("cosine"))
+               .select("directory", F.struct(F.when(F.size("known") > 0, F.array_join("known", " OR "))
+                                             .otherwise(UNKNOWN).alias("license"), "cosine").alias("grant")))
+    # Directories are few beside files, so the search upwards is made once for each.
+    above = (stated.select(parent.alias("home")).distinct()
              .select("home", F.explode(directories(F.concat("home", F.lit("/")))).alias("directory"))
              .join(granted, "directory").groupBy("home")
-             .agg(F.max(F.struct(F.length("directory").alias("depth"), "directory", "grant")).alias("near")))
-    own_row, near = F.col("own.license").isNotNull(), F.col("near.grant.license").isNotNull()
-    return (tree.withColumn("home", parent)
-            .join(own.select("path", F.struct("license", "cosine").alias("own")), "path", "left")
-            .join(above, "home", "left")
-            .select("path", F.coalesce("own.license", "near.grant.license").alias("license"),
-                    F.coalesce("own.cosine", -F.col("near.grant.c")).alias("cosine"),
-                    F.when(own_row, "own").when(near, "inherited").otherwise("none").alias("origin"),
-                    F.when(~own_row, F.col("near.directory")).alias("inherited_from")))
-
-
+             .agg(F.max_by(F.struct("directory", "grant"), F.length("directory")).alias("near")))
+    is_own = F.col("license").isNotNull()
+    return (stated.withColumn("home", parent).join(above, "home", "left")
+            .select("path", F.coalesce("license", "near.grant.license").alias("license"),
+                    F.when(is_own, F.col("cosine")).otherwise(F.col("near.grant.cosine")).alias("cosine"),
+                    F.when(is_own, "own").when(F.col("near").isNotNull(), "inherited").otherwise("none").alias("origin"),
+                    F.when(~is_own, F.col("near.directory")).alias("inherited_from")))

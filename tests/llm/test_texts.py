@@ -230,6 +230,28 @@ def test_licenses_come_from_the_nearest_directory(spark):
     assert licenses.scan(files.limit(0)).count() == 0
 
 
+def test_the_nearest_licence_file_decides(spark):
+    rng = random.Random(9)
+    says = {"Released under the MIT License.": "MIT", "Apache License, Version 2.0": "Apache-2.0",
+            "All rights reserved.": "unknown", "Eclipse Public License - v 2.0": "EPL-2.0"}
+    folders = sorted({"/".join(rng.choices("abc", k=rng.randrange(5))) for _ in range(60)} | {""})
+    held = {f: rng.sample(sorted(says), rng.choice([0, 0, 1, 2])) for f in folders}
+    rows = [(f"{f}/LICENSE-{i}".lstrip("/"), text) for f in folders for i, text in enumerate(held[f])]
+    rows += [(f"{f}/code.py".lstrip("/"), "x = 1") for f in folders]
+    rows += [(f"{f}/odd.py".lstrip("/"), "# Licensed under the Zyx terms 7.") for f in folders]
+    got = {r["path"]: r["license"] for r in licenses.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    for folder in folders:
+        at, expected = folder.split("/") if folder else [], None
+        while expected is None:
+            if found := held.get("/".join(at)):
+                expected = " OR ".join(sorted({says[t] for t in found} - {"unknown"})) or "unknown"
+            elif not at:
+                break
+            at = at[:-1]
+        assert got[f"{folder}/code.py".lstrip("/")] == expected
+        assert got[f"{folder}/odd.py".lstrip("/")] == "unknown"
+
+
 MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
