@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from eventide.llm import jaccard_join, mixing, packing, repeated_passages, toxicity
 from eventide.llm.shared import give_back_memory, land, read_documents
 
+MOST_USES = 4.0  # of one document: further repeats teach a model little
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -38,8 +40,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document is used at least once, those of scarce languages more often."""
-    rates = mixing.mix(docs, docs.select("text", F.col("lang").alias("domain")), mixing.TARGETS, least=1.0)
+    """Every document is used at least once, those of scarce languages more often.
+
+    A language that would need more repeats than ``MOST_USES`` stays below its share.
+    """
+    rates = mixing.mix(docs, docs.select("text", F.col("lang").alias("domain")), mixing.TARGETS,
+                       least=1.0, most=MOST_USES)
     uses = rates.groupBy("doc_id").agg(F.max("rate").alias("rate")).select(
         "doc_id", mixing.copies().alias("uses"))
     return (docs.join(uses, "doc_id", "left")

@@ -24,8 +24,9 @@ BATCH_BYTES = 6_000_000
 class Levels:
     """Level 0 to 3 of each bucket: how many of three thresholds its count reaches."""
 
-    def __init__(self, bits: int):
+    def __init__(self, bits: int, wanted: int):
         self.bits = bits
+        self.wanted = wanted  # buckets for a corpus of this size, however large
         self.packed = np.zeros(1 << (bits - 2), np.uint8)
 
     def bucket(self, hashes: np.ndarray) -> np.ndarray:
@@ -46,7 +47,7 @@ def count_levels(docs: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray],
     """
     size = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * buckets_per_byte
     bits = int(np.clip(round(np.log2(max(size, 1))), LEAST_BITS, MOST_BITS))
-    levels = Levels(bits)
+    levels = Levels(bits, int(size))
     blocks = 1 << (bits - BLOCK_BITS)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

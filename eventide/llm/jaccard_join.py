@@ -195,10 +195,18 @@ def star_pairs(postings: DataFrame, groups: DataFrame | None, turn: int, percent
 
 
 def pairs_apart(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share an n-gram, may link, and are in different groups."""
+    """All pairs that share an n-gram, may link, and are in different groups.
+
+    The smaller of two linked sets has nearly all its members in common with the
+    other, so the first of them comes very early in it. Pages that share a
+    template and fall short of a link have more members of their own before
+    that, so they are in no pair, however many they are.
+    """
     rows = with_groups(postings, groups)
-    return (rows.alias("x").join(rows.alias("y"), "gram")
-            .where((F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group")) & may_link(percent))
+    early = (100 + percent) * (F.col("n") - F.col("place")) >= 2 * percent * F.col("n")
+    smaller = F.struct("y.n", "y.id") < F.struct("x.n", "x.id")
+    return (rows.alias("x").join(rows.where(early).alias("y"), "gram")
+            .where(smaller & (F.col("x.group") != F.col("y.group")) & may_link(percent))
             .select(*pair_of()).distinct())
 
 

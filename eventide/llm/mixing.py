@@ -80,21 +80,22 @@ def memberships(docs: DataFrame, domains: list[str], words: np.ndarray) -> DataF
         judge, "doc_id long, tokens long, posterior array<double>")
 
 
-def rates(posterior: np.ndarray, tokens: np.ndarray, gaps: list[np.ndarray], least: float) -> np.ndarray:
+def rates(posterior: np.ndarray, gaps: list[np.ndarray], least: float, most: float) -> np.ndarray:
     """Every document's rate after the steps whose gaps are given."""
     rate = np.ones(len(posterior))
     for gap in gaps:
-        rate = np.maximum(least, rate - posterior @ gap)
+        rate = np.clip(rate - posterior @ gap, least, most)
     return rate
 
 
 def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float],
-              least: float = 0.0) -> tuple[DataFrame, list[np.ndarray]]:
-    """``members`` with ``rate``, how often to use each document, at least ``least``.
+              least: float = 0.0, most: float = np.inf) -> tuple[DataFrame, list[np.ndarray]]:
+    """``members`` with ``rate``, how often to use each document, from ``least`` to ``most``.
 
     Minimises the squared gaps between expected domain tokens and the targets'
     shares of the corpus. With ``least`` of 1 no document is used less than
-    once, and the corpus grows until the scarcest domain has its share.
+    once, and the corpus grows until the scarcest domain has its share. A domain
+    that can't have it within ``most`` falls short (see ``reached_shares``).
     """
     weights = np.array([targets[d] for d in domains])
     weights = weights / weights.sum()
@@ -107,7 +108,7 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float],
             for batch in batches:
                 if len(batch):
                     p, t = np.stack(batch["posterior"].to_numpy()), batch["tokens"].to_numpy()
-                    found[:n] += (p * (t * rates(p, t, gaps, least))[:, None]).sum(axis=0)
+                    found[:n] += (p * (t * rates(p, gaps, least, most))[:, None]).sum(axis=0)
                     found[n:] += ((p * t[:, None]).T @ p).ravel()
             yield pd.DataFrame({"sums": [found]})
 
@@ -123,24 +124,26 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float],
     if now.sum() > 0:
         # Totals change by ``spread`` times a step, so its inverse is the step's size.
         size = np.linalg.pinv(spread, rcond=1e-6)
-        gap = np.inf
+        near = TOLERANCE * goal.max()
         for _ in range(STEPS):
-            before, gap = gap, np.abs(now - goal).max()
-            # An absent domain can't reach its target: the fit ends where it stalls.
-            if gap <= TOLERANCE * goal.max() or gap > 0.99 * before:
+            if np.abs(now - goal).max() <= near:
                 break
             gaps.append(size @ (now - goal))
-            now = totals_after(gaps)[:n]
+            before, now = now, totals_after(gaps)[:n]
+            # A domain that can't reach its target: the fit ends when the others stand still.
+            if np.abs(now - before).max() <= near / 10:
+                break
 
     def attach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             p = np.stack(batch["posterior"].to_numpy()) if len(batch) else np.zeros((0, n))
-            yield batch.assign(rate=rates(p, batch["tokens"].to_numpy(), gaps, least))
+            yield batch.assign(rate=rates(p, gaps, least, most))
 
     return members.mapInPandas(attach, "doc_id long, tokens long, posterior array<double>, rate double"), gaps
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least: float = 0.0) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least: float = 0.0,
+        most: float = np.inf) -> DataFrame:
     """(doc_id, tokens, posterior, rate) of every document of (doc_id, text).
 
     ``labelled`` (text, domain) may be part of the same table. Domains without a
@@ -148,7 +151,24 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least:
     """
     domains = sorted(targets)
     members = land(memberships(docs, domains, learn_domains(labelled, domains)), "memberships")
-    return fit_rates(members, domains, targets, least)[0]
+    return fit_rates(members, domains, targets, least, most)[0]
+
+
+def reached_shares(mixed: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """(domain, tokens, share, missing) that the rates of ``mixed`` lead to.
+
+    ``missing`` is what a domain lacks of its target share: documents for it are
+    too few to be repeated within the bound. It is 0 where nothing is missing.
+    """
+    domains = sorted(targets)
+    wanted = F.create_map(*(F.lit(x) for d in domains for x in (d, targets[d] / sum(targets.values()))))
+    totals = mixed.agg(*(F.coalesce(F.sum(F.col("rate") * F.col("tokens") * F.col("posterior")[k]), F.lit(0.0))
+                         .alias(f"d{k}") for k in range(len(domains))))
+    whole_corpus = sum((F.col(f"d{k}") for k in range(len(domains))), F.lit(0.0))
+    rows = totals.select(F.inline(F.array(*(F.struct(
+        F.lit(d).alias("domain"), F.col(f"d{k}").alias("tokens"),
+        F.coalesce(F.try_divide(f"d{k}", whole_corpus), F.lit(0.0)).alias("share")) for k, d in enumerate(domains)))))
+    return rows.withColumn("missing", F.greatest(F.lit(0.0), wanted[F.col("domain")] - F.col("share")))
 
 
 def copies(rate: str = "rate", key: str = "doc_id"):

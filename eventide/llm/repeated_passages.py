@@ -37,7 +37,7 @@ HOT = 1 << 16
 LAST_ID = (1 << 63) - 1
 BATCH_BYTES = 8_000_000
 ROWS_AT_ONCE = 40_000
-BUCKET_ANCHORS = 1 << 19  # entries in the table of counts for each bucket
+BUCKET_ANCHORS = 1 << 19  # a bucket for each so many counters that the corpus calls for
 
 _M = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB,
                              0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
@@ -124,13 +124,41 @@ def first_documents(passages: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np
     return code, first[code]
 
 
+def shared_with_smaller(doc: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Bytes that each suffix shares with the nearest one before it of a smaller document.
+
+    ``common`` has what each shares with the one right before it. All suffixes
+    step back at once, each from one that won't do to where that one stands by
+    now, so the steps get longer and few are needed.
+    """
+    at, shared = np.arange(len(doc)) - 1, common.copy()
+    seeking = np.flatnonzero(shared)
+    seeking = seeking[doc[at[seeking]] >= doc[seeking]]
+    while len(seeking):
+        via = at[seeking]
+        further, least = at[via], np.minimum(shared[seeking], shared[via])
+        at[seeking], shared[seeking] = further, least
+        seeking = seeking[(least > 0) & (doc[further] >= doc[seeking])]
+    return shared
+
+
+def longest_previous_factors(doc: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Length of the longest start of each suffix that a smaller document has too.
+
+    Suffixes are in order. No other one shares more with a suffix than the
+    nearest on either side, so the previous and the next of a smaller document
+    are enough.
+    """
+    after = np.append(common[:1] * 0, common[:0:-1])
+    return np.maximum(shared_with_smaller(doc, common), shared_with_smaller(doc[::-1], after)[::-1])
+
+
 def earlier_factors(passages: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last start, in each passage, of a long factor of an earlier document.
 
     Suffixes are sorted by their first 50 bytes, through ranks of 8, 16 and 32
-    bytes, and equal ones by document. A suffix's longest previous factor then
-    reaches that length exactly if the first of its equals, the smallest
-    document, is smaller than its own. Passages without one get -1 twice.
+    bytes. Shorter factors don't count, so neighbours share 50 bytes or none
+    here. Passages without a long factor get -1 twice.
     """
     data, bounds = flat(passages)
     size = np.diff(bounds)
@@ -150,12 +178,11 @@ def earlier_factors(passages: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np
     rank = rank[:, :REACH + 1]
     fits = starts + LEAST_BYTES <= size[:, None]
     suffix, own = rank[fits], np.broadcast_to(doc[:, None], fits.shape)[fits]
-    order = np.lexsort((own, suffix))
-    head = np.flatnonzero(np.diff(suffix[order], prepend=-1))
-    smallest = np.repeat(own[order][head], np.diff(np.append(head, len(order))))
+    order = np.argsort(suffix, kind="stable")
+    common = np.where(np.diff(suffix[order], prepend=-1) == 0, LEAST_BYTES, 0)
     repeated = np.zeros(fits.shape, bool)
     hit = np.zeros(len(order), bool)
-    hit[order] = own[order] > smallest
+    hit[order] = longest_previous_factors(own[order], common) >= LEAST_BYTES
     repeated[fits] = hit
     some = repeated.any(axis=1)
     return (np.where(some, repeated.argmax(axis=1), -1),
@@ -372,7 +399,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(others, text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
                        F.shiftright(F.xxhash64(text), 48).cast("short").alias("text_key"))
     levels = spark.sparkContext.broadcast(count_levels(docs.select("text"), anchor_hashes, (2, 3, HOT), BUCKETS_PER_BYTE))
-    buckets = max(1, (1 << levels.value.bits) // BUCKET_ANCHORS)
+    buckets = max(1, levels.value.wanted // BUCKET_ANCHORS)
     found = (find_passages(docs.select("doc", "text_key", "text"), levels, buckets)
              .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(settle, SPANS)
              .groupBy("doc", "text_key")

@@ -108,10 +108,16 @@ def similar_pairs(docs: DataFrame, percent: int = 50) -> DataFrame:
     # Sizes of alike sets differ by a factor of 100 / percent at most, which is
     # the width of a partition: they lie in the same one or in neighbours.
     width = math.log(100 / percent) * 1.0001 or 1e-9
+    own = F.col("n") - F.size("shared")
     probes = land(rare.where(reach > 0).select(
         "doc_id", "n", F.floor(F.log("n") / width).alias("part"),
-        F.explode(F.slice("shared", F.lit(1), reach.cast("int"))["chain"]).alias("chain")), "rare_chains")
-    x = probes.withColumn("part", F.explode(F.array("part", F.col("part") + 1))).alias("x")
+        own.alias("own"), F.posexplode(F.slice("shared", F.lit(1), reach.cast("int"))["chain"]).alias("at", "chain")),
+        "rare_chains")
+    # The smaller set has most of its chains in common with the larger one, so
+    # the first of them comes early. Pages of one template that are not alike
+    # have more chains of their own before it.
+    early = (100 + percent) * (F.col("n") - F.col("own") - F.col("at")) >= 2 * percent * F.col("n")
+    x = probes.where(early).withColumn("part", F.explode(F.array("part", F.col("part") + 1))).alias("x")
     fits = 100 * F.col("x.n") >= percent * F.col("y.n")
     pairs = (x.join(probes.alias("y"), ["part", "chain"])
              .where(fits & ((F.col("x.n") < F.col("y.n"))

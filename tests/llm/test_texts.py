@@ -5,11 +5,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm import (chat_format, jaccard_join, licenses, mixing, packing, quality_rules,
-                          repeated_passages, spot_signatures)
+from eventide.llm import (chat_format, hash_counts, jaccard_join, licenses, mixing, packing,
+                          quality_rules, repeated_passages, spot_signatures)
 
 SCHEMA = "doc_id long, text string, n_words string, score string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -71,10 +72,50 @@ def test_groups_match_all_pairs(spark, texts):
     assert jaccard_join.similar_groups(documents(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("hot", [1 << 16, 3])
-def test_repeated_passages_match_a_scan(spark, texts, monkeypatch, hot):
-    # A low bound sends frequent anchors the way meant for very frequent ones.
+def test_edits_of_any_size_match_all_pairs(spark):
+    # Made-up pages of one template, around the bound at which two of them link.
+    rng = random.Random(3)
+    template = prose(9, 200, 10**6).split()
+    rows = [(k, " ".join(template[:200 - rng.randrange(60)] + prose(100 + k, rng.randrange(40), 10**6).split()))
+            for k in range(70)]
+    sets = {k: {tuple(t.split()[i:i + 4]) for i in range(len(t.split()) - 3)} for k, t in rows}
+    group = {k: k for k in sets}
+    linked = [(a, b) for a in sets for b in sets if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in linked:
+            group[a] = group[b] = min(group[a], group[b])
+    found = jaccard_join.similar_groups(documents(spark, rows), words=4, percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == group
+    assert 1 < len(set(group.values())) < len(rows)
+
+
+def test_pages_short_of_a_link_are_not_paired(spark):
+    # 100 n-grams each; the template's start at place 10, so two pages share 90 and are 82 % alike.
+    postings = spark.range(50).selectExpr("id", "100L as n", "explode(sequence(1L, 5L)) as gram",
+                                          "cast(gram + 9 as int) as place")
+    groups = spark.createDataFrame([], "id long, component long")
+    assert jaccard_join.pairs_apart(postings, groups, 85).count() == 0
+    assert jaccard_join.pairs_apart(postings, groups, 80).count() == 50 * 49 // 2
+
+
+def test_previous_factors_match_a_scan():
+    rng = random.Random(4)
+    for _ in range(200):
+        words = sorted("".join(rng.choices("ab", k=6)) for _ in range(rng.randrange(1, 40)))
+        doc = [rng.randrange(6) for _ in words]
+        alike = [[next((i for i in range(6) if a[i] != b[i]), 6) for b in words] for a in words]
+        common = np.array([0, *(alike[i][i - 1] for i in range(1, len(words)))])
+        want = [max((alike[i][j] for j in range(len(words)) if doc[j] < doc[i]), default=0) for i in range(len(words))]
+        assert repeated_passages.longest_previous_factors(np.array(doc), common).tolist() == want
+
+
+@pytest.mark.parametrize("hot,bits,bucket", [(1 << 16, 29, 1 << 19), (3, 29, 1 << 19), (1 << 16, 16, 1 << 8)])
+def test_repeated_passages_match_a_scan(spark, texts, monkeypatch, hot, bits, bucket):
+    # A low bound sends frequent anchors the way meant for very frequent ones. A full
+    # table of counts takes strings for repeated that aren't, in many buckets.
     monkeypatch.setattr(repeated_passages, "HOT", hot)
+    monkeypatch.setattr(hash_counts, "MOST_BITS", bits)
+    monkeypatch.setattr(repeated_passages, "BUCKET_ANCHORS", bucket)
     got = {r["doc_id"]: r for r in repeated_passages.remove_repeats(documents(spark, texts)).collect()}
     earlier = set()
     for key, text in sorted(dict(texts).items()):
@@ -217,6 +258,22 @@ def test_mixing_meets_targets(spark):
     assert mixing.mix(docs.limit(0), docs.limit(0), {"a": 1.0}).count() == 0
 
 
+def test_scarce_domains_are_repeated_within_a_bound(spark):
+    rows = [(i, prose(i, 40, 50).replace("w", d), d) for i, d in enumerate("a" * 60 + "b" * 20 + "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    targets = {"a": 0.5, "b": 0.3, "c": 0.2}
+    mixed = mixing.mix(docs, docs, targets, least=1.0, most=4.0)
+    rate = {r["doc_id"]: r["rate"] for r in mixed.collect()}
+    assert rate[80] == pytest.approx(4) and max(rate.values()) <= 4 and min(rate.values()) >= 1
+    # The others stand to each other as their targets do.
+    reached = {r["domain"]: r for r in mixing.reached_shares(mixed, targets).collect()}
+    assert reached["b"]["tokens"] / reached["a"]["tokens"] == pytest.approx(0.3 / 0.5, rel=0.01)
+    assert sum(r["share"] for r in reached.values()) == pytest.approx(1)
+    assert reached["c"]["share"] < 0.1 and reached["a"]["missing"] == 0
+    assert reached["c"]["missing"] == pytest.approx(0.2 - reached["c"]["share"])
+    assert mixing.reached_shares(mixed.limit(0), targets).count() == 3
+
+
 def test_licenses_come_from_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("LICENSE", "Released under the MIT License."), ("a.py", "x = 1"), ("lib/b.py", None),
