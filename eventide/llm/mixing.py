@@ -130,9 +130,10 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float],
                 break
             gaps.append(size @ (now - goal))
             before, now = now, totals_after(gaps)[:n]
-            # A domain that can't reach its target: the fit ends when the others stand still.
-            if np.abs(now - before).max() <= near / 10:
-                break
+            # The furthest domain, once it gets no nearer to its target, pulls at the others no longer.
+            furthest = np.abs(now - goal).argmax()
+            if abs(now - before)[furthest] <= near / 10:
+                goal[furthest] = now[furthest]
 
     def attach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

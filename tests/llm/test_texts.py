@@ -264,7 +264,7 @@ def test_scarce_domains_are_repeated_within_a_bound(spark):
     targets = {"a": 0.5, "b": 0.3, "c": 0.2}
     mixed = mixing.mix(docs, docs, targets, least=1.0, most=4.0)
     rate = {r["doc_id"]: r["rate"] for r in mixed.collect()}
-    assert rate[80] == pytest.approx(4) and max(rate.values()) <= 4 and min(rate.values()) >= 1
+    assert rate[80] == pytest.approx(4, rel=mixing.TOLERANCE) and max(rate.values()) <= 4 and min(rate.values()) >= 1
     # The others stand to each other as their targets do.
     reached = {r["domain"]: r for r in mixing.reached_shares(mixed, targets).collect()}
     assert reached["b"]["tokens"] / reached["a"]["tokens"] == pytest.approx(0.3 / 0.5, rel=0.01)
