@@ -443,6 +443,24 @@ def decode_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
                          "fields", "tags")
 
 
+def metrics_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly and daily figures of all metrics per host, so that old raw messages can go.
+
+    Both levels are in one table with a folder each. Undecodable messages are
+    put in quarantine by the pass that decodes.
+    """
+    decoded = decode_metrics(spark, base_dir)
+    return write_table(metrics.rollup(decoded.where("valid")), f"{run_dir(spark, 'metrics_rollup')}/rollup",
+                       partition_by=["level"])
+
+
+def metric_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """An alert when a host runs short, and a recovery when it is well again."""
+    from eventide.streaming import metric_alerts as stream_job
+    feed = stream_table(spark, base_dir, "topic_log").where(F.col("topic") == "metrics")
+    return stream_job.start(feed, out_dir or run_dir(spark, "metric_alerts"))
+
+
 def _metric_body() -> F.Column:
     return metric_json(F.col("name"), F.col("event_ts"),
                        F.map_filter("fields", lambda k, v: v.isNotNull()),

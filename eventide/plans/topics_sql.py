@@ -218,6 +218,32 @@ FROM {_DECODED}
 
 _VALID_METRICS = f"(SELECT * FROM ({DECODED_METRICS}) WHERE valid AND topic = 'metrics')"
 
+# Without the percentiles, which may differ within their error.
+METRICS_ROLLUP = f"""
+SELECT name, host_ip, field, level, date_trunc(level, event_ts) AS window_start,
+       count(*) AS n, min(v) AS low, max(v) AS high, avg(v) AS mean
+FROM (SELECT name, tags['host_ip'] AS host_ip, event_ts, unnest(map_keys(fields)) AS field,
+             unnest(map_values(fields)) AS v FROM ({DECODED_METRICS}) WHERE valid),
+     (VALUES ('hour'), ('day')) levels(level)
+WHERE v IS NOT NULL GROUP BY ALL
+"""
+
+# A telling reading changes a series if the telling one before it said otherwise.
+METRIC_ALERTS = f"""
+SELECT * EXCLUDE (broker_ts, newest, before) FROM (
+  SELECT *, lag(recover, 1, true) OVER w AS before FROM (
+    SELECT *, used_percent < 80 AS recover, FROM (
+      SELECT m."partition", m."offset", name, tags['host_ip'] AS host_ip, event_ts, broker_ts,
+             fields['used_percent'] AS used_percent,
+             max(event_ts) OVER (PARTITION BY name, tags['host_ip'] ORDER BY broker_ts, m."partition", m."offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+      FROM {_VALID_METRICS} m JOIN {_METRICS} raw ON m."partition" = raw."partition" AND m."offset" = raw."offset"
+      WHERE fields['used_percent'] IS NOT NULL)
+    WHERE (newest IS NULL OR event_ts > newest) AND (used_percent >= 90 OR used_percent < 80))
+  WINDOW w AS (PARTITION BY name, host_ip ORDER BY broker_ts, "partition", "offset"))
+WHERE recover <> before
+"""
+
 TUMBLING_SUM = f"""
 SELECT name, tags['host_ip'] AS host_ip, time_bucket(INTERVAL 1 MINUTE, event_ts) AS window_start,
        CAST(sum(CAST(fields['used'] AS BIGINT)) AS BIGINT) AS used_sum, count(*) AS n

@@ -34,6 +34,7 @@ CASES = [
     ("students_to_db_batches", T.students_to_db_batches, TS.STUDENTS_TO_DB_ROWS, ()),
     ("student_table_scan", T.student_table_scan, TS.STUDENT_TABLE_SCAN, ()),
     ("decode_metrics", T.decode_metrics, TS.DECODED_METRICS, ()),
+    ("metric_alerts", T.metric_alerts, TS.METRIC_ALERTS, ()),
     ("metrics_topic_relay", T.metrics_topic_relay, TS.METRICS_TOPIC_RELAY, ("value",)),
     ("metrics_search_index", T.metrics_search_index, TS.METRICS_SEARCH_INDEX, ("body",)),
     ("metrics_queue_relay", T.metrics_queue_relay, TS.METRICS_QUEUE_RELAY, ("body",)),
