@@ -30,7 +30,7 @@ PERCENT = 80  # similarity at which documents link
 BUCKETS_PER_BYTE = 0.15  # one for each n-gram
 FREQUENT = (2, 8, 64)  # counts from which an n-gram goes behind rarer ones
 STAR_ROUNDS = 2
-BATCH_BYTES = 6_000_000
+BATCH_BYTES = 3_000_000
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)

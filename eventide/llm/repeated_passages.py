@@ -35,7 +35,7 @@ BUCKETS_PER_BYTE = 0.25  # four for each anchor
 # An anchor this frequent is split by the whole string around it.
 HOT = 1 << 16
 LAST_ID = (1 << 63) - 1
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 ROWS_AT_ONCE = 40_000
 BUCKET_ANCHORS = 1 << 19  # a bucket for each so many counters that the corpus calls for
 
