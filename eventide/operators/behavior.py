@@ -190,17 +190,14 @@ def window_ends(ts: Column, slide_seconds: int, size_seconds: int) -> Column:
 ARRIVAL_SEGMENT_SECONDS = 10
 
 
-def late_events(actions: DataFrame, slide_seconds: int = 5, size_seconds: int = 10,
-                segment_seconds: int = ARRIVAL_SEGMENT_SECONDS) -> DataFrame:
+def late_events(actions: DataFrame, slide_seconds: int = 5, size_seconds: int = 10) -> DataFrame:
     """Audit of events arriving after an ascending watermark passed their windows.
 
     ``prior_max_ts`` is the largest event time of all earlier arrivals: a
-    global running maximum, computed per arrival-time segment plus a carry
-    over the per-segment maxima, so no single task sorts the whole feed.
+    running maximum over even ranges of the arrival order, so a backfill that
+    was received all at once is spread over tasks like any other feed.
     """
-    audited = ordered.running_max_before(
-        actions, [], ARRIVAL_ORDER, ordered.time_segment("broker_ts", segment_seconds),
-        "event_ts", "prior_max_ts")
+    audited = ordered.running_max_in_ranges(actions, ARRIVAL_ORDER, "event_ts", "prior_max_ts")
     late = F.size(F.filter(window_ends(F.col("event_ts"), slide_seconds, size_seconds),
                            lambda e: e <= F.col("prior_max_ts")))
     return audited.select("topic", "partition", "offset", "event_ts", "prior_max_ts",
@@ -208,17 +205,15 @@ def late_events(actions: DataFrame, slide_seconds: int = 5, size_seconds: int =
                           (F.coalesce(late, F.lit(0)) == 0).alias("on_time"))
 
 
-def on_time_window_counts(actions: DataFrame, slide_seconds: int = 5, size_seconds: int = 10,
-                          segment_seconds: int = ARRIVAL_SEGMENT_SECONDS) -> DataFrame:
+def on_time_window_counts(actions: DataFrame, slide_seconds: int = 5,
+                          size_seconds: int = 10) -> DataFrame:
     """Window counts as an event-time stream with no allowed lateness emits them.
 
     An event counts in a window only if no earlier arrival had already
     reached the window's end; a window is emitted once an arrival reaches its
     end, so windows ending after the largest event time never appear.
     """
-    audited = ordered.running_max_before(
-        actions, [], ARRIVAL_ORDER, ordered.time_segment("broker_ts", segment_seconds),
-        "event_ts", "prior_max_ts")
+    audited = ordered.running_max_in_ranges(actions, ARRIVAL_ORDER, "event_ts", "prior_max_ts")
     pairs = audited.select("product_id", "prior_max_ts", F.explode(
         window_ends(F.col("event_ts"), slide_seconds, size_seconds)).alias("window_end"))
     kept = pairs.where(F.col("prior_max_ts").isNull() | (F.col("window_end") > F.col("prior_max_ts")))

@@ -14,10 +14,17 @@ more than one segment.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
+
+from eventide.session import run_dir
 
 SEGMENT = "_seg"
 
@@ -109,6 +116,41 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[str | Column]
     return out.withColumn(name, F.greatest("_in", "_prev")).drop("_in", "_prev", SEGMENT)
 
 
+def running_max_in_ranges(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
+    """Largest timestamp ``value`` among all rows earlier in ``order`` (null for the first).
+
+    For one order over a whole feed. Spark cuts the feed into even ranges of
+    ``order``, however many rows share a time, and each task walks one range.
+    The rows are landed once, so that every later step sees the same ranges;
+    what earlier ranges contribute is one value per range.
+    """
+    lowest = np.iinfo(np.int64).min
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        highest = lowest
+        for batch in batches:
+            values = batch[value]
+            micros = values.cast(pa.int64()).fill_null(lowest).to_numpy()
+            reached = np.maximum.accumulate(np.append(highest, micros))
+            highest = reached[-1]
+            before = pa.array(reached[:-1], mask=reached[:-1] == lowest).cast(values.type)
+            yield pa.RecordBatch.from_arrays([*batch.columns, before], names=[*batch.schema.names, "_in"])
+
+    ranges = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn(SEGMENT, F.spark_partition_id()))
+    schema = StructType([*ranges.schema.fields, StructField("_in", TimestampType())])
+    folder = run_dir(df.sparkSession, "running_max")
+    ranges.mapInArrow(walk, schema).write.parquet(folder)
+    walked = df.sparkSession.read.schema(schema).parquet(folder)
+
+    before = Window.orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (walked.groupBy(SEGMENT).agg(F.max(value).alias("_max"))
+               .select(SEGMENT, F.max("_max").over(before).alias("_prev")))
+    # One row per shuffle partition, whatever the size of the feed.
+    return (walked.join(F.broadcast(carried), SEGMENT)
+            .select(*df.columns, F.greatest("_in", "_prev").alias(name)))
+
+
 def previous_row(df: DataFrame, keys: list[str], order: list[str | Column], segment: Column,
                  columns: list[str], prefix: str = "prev_") -> DataFrame:
     """Attach the previous row's ``columns`` (per key, in ``order``) as ``prev_*``.
@@ -161,93 +203,72 @@ def count_window_sliding(df: DataFrame, keys: list[str], order: list[str | Colum
                          segment: Column, value: str, size: int, slide: int) -> DataFrame:
     """At every ``slide``-th row per key, the sum over the last ``size`` rows.
 
-    Uses prefix sums: the window sum at row ``r`` is ``P(r) - P(r - size)``.
-    Both ends are firing rows when ``size`` is a multiple of ``slide``, so one
-    equi-join of the firing rows with themselves finishes the job; early
-    windows are partial.
+    Rows are summed in blocks of ``slide``, and each full block is sent to the
+    windows that hold it. Early windows are partial.
     """
     if size % slide:
         raise ValueError("size must be a multiple of slide")
-    numbered = running_sums(df, keys, order, segment,
-                            {"_prefix": F.col(value).cast("bigint"), "row_no": None})
-    firing = numbered.where(F.col("row_no") % slide == 0).select(*keys, "row_no", "_prefix")
-    earlier = firing.select(*keys, (F.col("row_no") + size).alias("row_no"),
-                            F.col("_prefix").alias("_earlier"))
-    joined = _null_safe_join(firing, earlier, keys + ["row_no"], "left")
-    return joined.select(
-        *keys, "row_no",
-        (F.col("_prefix") - F.coalesce("_earlier", F.lit(0))).alias("used_sum"),
-        F.least(F.col("row_no"), F.lit(size)).cast("bigint").alias("rows_in_window"))
+    block = F.floor((F.col("row_no") - 1) / slide).cast("bigint")
+    blocks = (row_numbers(df, keys, order, segment).groupBy(*keys, block.alias("_block"))
+              .agg(F.sum(F.col(value).cast("bigint")).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") == slide))
+    sent = blocks.select(*keys, "_block", "_sum", F.explode(
+        F.sequence(F.col("_block"), F.col("_block") + (size // slide - 1))).alias("_window"))
+    row_no = (F.col("_window") + 1) * slide
+    return (sent.groupBy(*keys, "_window")
+            .agg(F.coalesce(F.sum("_sum"), F.lit(0)).alias("used_sum"), F.max("_block").alias("_newest"))
+            .where(F.col("_newest") == F.col("_window"))  # a later window has no last block yet
+            .select(*keys, row_no.alias("row_no"), "used_sum",
+                    F.least(row_no, F.lit(size)).cast("bigint").alias("rows_in_window")))
 
 
 # ---------------------------------------------------------------------------
 # Running reduce and fold
 
 
-# Next accumulator of the pairwise mean for state ``a`` (0: no earlier event)
-# and code ``x`` in 1-3. Codes 1-3 keep the accumulator in 1-3, so four start
-# states cover every segment.
-_MEAN_STEP = [[0, 1, 2, 3]] + [[0] + [(a + x) // 2 for x in (1, 2, 3)] for a in (1, 2, 3)]
+# The pairwise mean has four states: 0 (no event yet) and accumulators 1 to 3. A
+# step maps each state to the next; two bits per state make it one small number,
+# and the steps of any run of rows combine into one step.
+_STATES = np.arange(4, dtype=np.uint8)
+_NO_STEP = 0b11_10_01_00  # every state stays
 
 
-def _reduce_partitions(seg_cols: list[str], out_cols: list[str]):
-    """Walk key-sorted rows once per partition, from all four start states.
+def _mean_step(x: int) -> int:
+    """The step of event code ``x`` (1-3)."""
+    return sum((x if state == 0 else (state + x) // 2) << 2 * state for state in range(4))
 
-    Rows of one segment are contiguous (the input is sorted by segment and
-    order), so state is just the four candidate accumulators of the current
-    segment. Output is held back one batch so the last row of every segment
-    can be flagged even when it closes an Arrow batch.
-    """
-    def run(batches):
-        held = None
-        current = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            seg_keys = list(zip(*[pdf[c].tolist() for c in seg_cols]))
-            xs = pdf["x"].tolist()
-            cands = [[0] * len(xs) for _ in range(4)]
-            last = [False] * len(xs)
-            if held is not None:
-                if seg_keys[0] != current:
-                    held.iloc[-1, held.columns.get_loc("_last")] = True
-                yield held
-            for i, (key, x) in enumerate(zip(seg_keys, xs)):
-                if key != current:
-                    if i > 0:
-                        last[i - 1] = True
-                    current, states = key, [0, 1, 2, 3]
-                states = [_MEAN_STEP[s][x] if s else x for s in states]
-                for s in range(4):
-                    cands[s][i] = states[s]
-            out = pdf[out_cols].copy()
-            for s in range(4):
-                out[f"c{s}"] = cands[s]
-            out["_last"] = last
-            held = out
-        if held is not None:
-            held.iloc[-1, held.columns.get_loc("_last")] = True
-            yield held
-    return run
 
+def _combine_steps(keys: list[str]):
+    """Per row, all steps of its key so far: with it (``_step``) and before it (``_before``).
 
-def _chain_partitions(key_cols: list[str]):
-    """Start state of every segment: walk each key's end-state transitions in order."""
-    def run(batches):
-        current, state = None, 0
+    Takes rows sorted by key and order. Each pass over a batch doubles the
+    number of rows that a step covers.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_key, carried = None, None
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = list(zip(*[pdf[c].tolist() for c in key_cols]))
-            starts = []
-            for key, t in zip(keys, pdf["_t"].tolist()):
-                if key != current:
-                    current, state = key, 0
-                starts.append(state)
-                state = int(t[state])
-            out = pdf[key_cols + [SEGMENT]].copy()
-            out["_start"] = starts
-            yield out
+            named = pd.concat([pdf[keys].head(1) if last_key is None else last_key, pdf[keys]])
+            previous = named.shift()
+            new = ((named != previous) & ~(named.isna() & previous.isna())).any(axis=1).to_numpy()[1:]
+            new[0] |= last_key is None
+            at = np.arange(len(pdf))
+            behind = at - np.maximum.accumulate(np.where(new, at, 0))  # earlier rows of the key here
+            steps = pdf["_step"].to_numpy(np.uint8)[:, None] >> 2 * _STATES & 3
+            reach = 1
+            while reach <= behind.max():
+                rows = np.flatnonzero(behind >= reach)
+                steps[rows] = np.take_along_axis(steps[rows], steps[rows - reach], axis=1)
+                reach *= 2
+            if not new[0]:  # the key goes on from the batch before
+                held = at - behind == 0
+                steps[held] = steps[held][:, carried]
+            codes = (steps.astype(np.int32) << 2 * _STATES.astype(np.int32)).sum(axis=1)
+            first = _NO_STEP if carried is None else (carried.astype(np.int32) << 2 * _STATES).sum()
+            before = np.where(new, _NO_STEP, np.append(first, codes[:-1]))
+            last_key, carried = pdf[keys].tail(1), steps[-1]
+            yield pdf.assign(_step=codes, _before=before)
     return run
 
 
@@ -255,32 +276,29 @@ def running_reduce(df: DataFrame, keys: list[str], order: list[str], segment: Co
                    value: str) -> DataFrame:
     """Per key, ``acc = (acc + x) / 2`` truncating, seeded by the first ``x`` (1-3).
 
-    Rows are clustered by (key, segment) and sorted inside each partition,
-    then one vectorised pass per partition computes every segment from all
-    four start states. The start state each segment actually sees is then
-    chained, in one linear pass, over the small per-segment table of end
-    states.
+    Steps are combined inside each (key, segment) and landed once; then the
+    segments' own steps are combined along each key, which gives the state that
+    each segment starts from.
     """
-    seg = segmented(df.withColumn("x", F.col(value).cast("int")), keys, segment)
-    cols = ["topic", "partition", "offset", *keys, SEGMENT]
-    ordered_rows = seg.select(*cols, *[c for c in order if c not in cols], "x") \
-        .sortWithinPartitions(*keys, SEGMENT, *order)
-    schema = ", ".join([f"{c} {t}" for c, t in ordered_rows.select(*cols).dtypes] +
-                       [f"c{s} int" for s in range(4)] + ["_last boolean"])
-    per_row = ordered_rows.mapInPandas(_reduce_partitions(keys + [SEGMENT], cols), schema)
-    # Each segment's last row holds its end state for every start state.
-    transitions = per_row.where("_last").select(*keys, SEGMENT,
-                                                F.array("c0", "c1", "c2", "c3").alias("_t"))
-    # One row per (key, segment): chain them in a single linear pass per
-    # partition (a key's segments are contiguous after the sort).
-    chain_schema = ", ".join([f"{c} {t}" for c, t in transitions.select(*keys, SEGMENT).dtypes]
-                             + ["_start int"])
-    starts = (transitions.repartition(*keys).sortWithinPartitions(*keys, SEGMENT)
-              .mapInPandas(_chain_partitions(keys), chain_schema))
-    joined = _null_safe_join(per_row, starts, keys + [SEGMENT])
-    acc = (F.when(F.col("_start") == 0, F.col("c0")).when(F.col("_start") == 1, F.col("c1"))
-           .when(F.col("_start") == 2, F.col("c2")).otherwise(F.col("c3")))
-    return joined.select("topic", "partition", "offset", *keys, acc.cast("bigint").alias("acc"))
+    spark = df.sparkSession
+    step = F.element_at(F.array(*[F.lit(_mean_step(x)) for x in (1, 2, 3)]), F.col(value).cast("int"))
+    rows = segmented(df.withColumn("_step", step), keys, segment)
+    rows = rows.select(*dict.fromkeys(["topic", "partition", "offset", *keys, SEGMENT, *order, "_step"]))
+
+    def combined(steps: DataFrame, by: list[str], then: list[str]) -> DataFrame:
+        schema = StructType([*steps.schema.fields, StructField("_before", IntegerType())])
+        return steps.sortWithinPartitions(*by, *then).mapInPandas(_combine_steps(by), schema)
+
+    folder = run_dir(spark, "running_reduce")
+    inside = combined(rows, [*keys, SEGMENT], order).drop("_before")
+    inside.write.parquet(folder)
+    inside = spark.read.schema(inside.schema).parquet(folder)
+    segments = inside.groupBy(*keys, SEGMENT).agg(F.max_by("_step", F.struct(*order)).alias("_step"))
+    starts = combined(segments.repartition(*keys), keys, [SEGMENT]).select(
+        *keys, SEGMENT, F.col("_before").bitwiseAND(3).alias("_start"))  # from state 0
+    acc = F.expr("shiftright(_step, 2 * _start) & 3").cast("bigint")
+    return (_null_safe_join(inside, starts, [*keys, SEGMENT])
+            .select("topic", "partition", "offset", *keys, acc.alias("acc")))
 
 
 def running_fold(df: DataFrame, keys: list[str], order: list[str | Column], segment: Column,

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pyarrow.parquet as pq
 from hypothesis import given, settings
@@ -169,6 +170,45 @@ def test_running_reduce_matches_model(spark, codes, seg_seconds):
     assert [r["acc"] for r in got] == want
 
 
+def test_running_reduce_of_many_keys_across_batches(spark):
+    rng = random.Random(5)
+    rows = [("t", 0, i, rng.choice([None, 1, 2, 3]), 7, ts(i), str(rng.randint(1, 3)), ts(i))
+            for i in range(400)]
+    table = spark.createDataFrame(rows, _keyed(spark, [1]).schema)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 7)
+    try:
+        got = {r["offset"]: r["acc"] for r in behavior.running_reduce(table, segment_seconds=90).collect()}
+    finally:
+        spark.conf.set(size, before)
+    means, want = {}, {}
+    for _, _, offset, user, _, _, code, _ in rows:
+        means[user] = (means[user] + int(code)) // 2 if user in means else int(code)
+        want[offset] = means[user]
+    assert got == want
+
+
+def test_late_events_of_a_backfill_received_at_once(spark):
+    rng = random.Random(3)
+    seconds = [rng.choice([None, rng.randint(0, 500)]) for _ in range(600)]
+    rows = [("t", i % 3, i, 1, 2, None if s is None else ts(s), "1", ts(1000)) for i, s in enumerate(seconds)]
+    table = spark.createDataFrame(rows, _keyed(spark, [1]).schema)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # else so few rows are one range
+    try:
+        audit = behavior.late_events(table)
+    finally:
+        spark.conf.set(merging, before)
+    got = {r["offset"]: r["prior_max_ts"] for r in audit.collect()}
+    highest, want = None, {}
+    for _, _, offset, _, _, event, _, _ in sorted(rows, key=lambda r: (r[1], r[2])):
+        want[offset] = highest
+        highest = max(filter(None, [highest, event]), default=None)
+    assert got == want
+
+
 def test_interest_weights_small_case(spark):
     acts = spark.createDataFrame(
         [("t", 0, i, 1, 2, ts(s), str(a), ts(s))
