@@ -21,6 +21,7 @@ Turn = tuple[str, str]  # role, text
 Template = Callable[[list[Turn]], str]
 
 LEARNED_ROLE = "assistant"
+PROBES = ("a", "z")  # texts without a character in common, to locate a turn's text by
 LOOKBACK = 3  # earlier turns rendered with a new one where a template only appends
 
 # Control strings of the template. A text that holds one gets a mark after the
@@ -52,23 +53,45 @@ def marked_turns(turns: list[Turn]) -> str:
 marked_turns.only_appends = True  # a turn's text depends on no other turn
 
 
-def read_turn(piece: str) -> tuple[str, int, int]:
-    """Role, and start and end of the escaped text, of one formatted turn."""
-    start = piece.index(HEADER_END, len(OPEN)) + len(HEADER_END)
-    role = piece[len(OPEN):start - len(HEADER_END)].replace("%7C", "|").replace("%25", "%")
-    return unescape(role), start, len(piece) - len(CLOSE)
+def marked_role(piece: str) -> str:
+    """The role that one turn's output names in the default template."""
+    role = piece[len(OPEN):piece.index(HEADER_END, len(OPEN))]
+    return unescape(role.replace("%7C", "|").replace("%25", "%"))
 
 
-def added_text(template: Template, before: list[Turn], turn: Turn) -> tuple[str, int]:
-    """What ``turn`` adds to the output, and how much of the earlier output it changes.
+def text_span(template: Template, before: list[Turn], role: str, old: str, new: str) -> tuple[int, int] | None:
+    """Where ``new`` holds the text of its last turn, whose earlier turns gave ``old``.
 
-    The second value is the number of characters at the end of the earlier
-    output that the longer rendering replaces: zero for a template that only
-    appends.
+    The same turn is rendered with two other texts: what both outputs share
+    before and after them is the template's. None where the template leaves the
+    text out, or writes something else around it for this text.
+    """
+    one, other = (template([*before, (role, probe)]) for probe in PROBES)
+    if one == other:
+        return None
+    known = len(old) if one.startswith(old) and other.startswith(old) else 0
+    start = known + len(os.path.commonprefix([one[known:], other[known:]]))
+    after = os.path.commonprefix([one[start:][::-1], other[start:][::-1]])[::-1]
+    end = len(new) - len(after)
+    if end < start or not new.startswith(one[:start]) or not new.endswith(after):
+        return None
+    return start, end
+
+
+def added_text(template: Template, before: list[Turn], turn: Turn) -> tuple[str, int, int | None, int | None]:
+    """What ``turn`` adds to the output, and where its own text is.
+
+    Gives the added piece, the number of characters at the end of the earlier
+    output that it replaces (zero for a template that only appends), and start
+    and end of the turn's text in the piece.
     """
     old, new = template(before), template([*before, turn])
     kept = len(old) if new.startswith(old) else len(os.path.commonprefix([old, new]))
-    return new[kept:], len(old) - kept
+    span = text_span(template, before, turn[0], old, new)
+    if span is None:
+        return new[kept:], len(old) - kept, None, None
+    kept = min(kept, span[0])  # a text may begin like what it replaces
+    return new[kept:], len(old) - kept, span[0] - kept, span[1] - kept
 
 
 def format_turns(conversations: DataFrame, template: Template = marked_turns) -> DataFrame:
@@ -78,27 +101,29 @@ def format_turns(conversations: DataFrame, template: Template = marked_turns) ->
     is rendered together with all turns before it, as a template may depend on
     any of them. A template with a true attribute ``only_appends`` declares that
     it does not; only its last few turns are then kept, so that a conversation
-    may have any number of turns. ``rewritten`` counts the characters of earlier output that the
-    turn changed; it is zero throughout for a template that only appends. A null
+    may have any number of turns. ``rewritten`` counts the characters of earlier
+    output that the turn changed; it is zero throughout for a template that only
+    appends. ``text_start`` and ``text_end`` bound the turn's text in ``piece``,
+    null where the template does not write it. A null
     text or role counts as empty; repeated rows are turns of their own; a null
     conv_id is a conversation like any other.
     """
-    schema = "conv_id long, turn long, role string, piece string, rewritten long"
+    schema = "conv_id long, turn long, role string, piece string, rewritten long, text_start long, text_end long"
     kept_turns = slice(-LOOKBACK if getattr(template, "only_appends", False) else None, None)
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, before = object(), []
         for batch in batches:
-            pieces, changed = [], []
+            added = []
             for conv, role, text in zip(batch["conv_key"], batch["role"], batch["text"]):
                 if conv != current:
                     current, before = conv, []
-                piece, rewritten = added_text(template, before, (role, text))
+                added.append(added_text(template, before, (role, text)))
                 before = [*before, (role, text)][kept_turns]
-                pieces.append(piece)
-                changed.append(rewritten)
+            pieces, changed, starts, ends = zip(*added) if added else [()] * 4
             yield pd.DataFrame({"conv_id": batch["conv_id"].astype("Int64"), "turn": batch["turn"].astype("Int64"),
-                                "role": batch["role"], "piece": pieces, "rewritten": changed})
+                                "role": batch["role"], "piece": pieces, "rewritten": changed,
+                                "text_start": pd.array(starts, "Int64"), "text_end": pd.array(ends, "Int64")})
 
     ordered = (conversations.select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"),
@@ -108,9 +133,13 @@ def format_turns(conversations: DataFrame, template: Template = marked_turns) ->
     return ordered.mapInPandas(render, schema)
 
 
-def read_back(formatted: DataFrame) -> DataFrame:
+def read_back(formatted: DataFrame, role_of: Callable[[str], str] | None = None,
+              plain: Callable[[str], str] = str) -> DataFrame:
     """Per conversation, what its formatted text says: turns, and the part to learn.
 
+    Works for any template, by the located spans. ``role_of`` reads the role from
+    a turn's piece, else it is taken from the rows; ``plain`` undoes the template's
+    escapes. A turn whose text the template leaves out counts as empty.
     Takes the rows in the order in which :func:`format_turns` returns them and
     keeps running digests, never a whole conversation.
     """
@@ -125,14 +154,15 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
         for batch in batches:
             done = []
-            for conv, piece in zip(batch["conv_id"].astype(object).where(batch["conv_id"].notna(), None),
-                                   batch["piece"]):
+            convs = batch["conv_id"].astype(object).where(batch["conv_id"].notna(), None)
+            starts, ends = (batch[c].fillna(0).astype(int) for c in ("text_start", "text_end"))
+            for conv, role, piece, start, end in zip(convs, batch["role"], batch["piece"], starts, ends):
                 if conv != current or state is None:
                     if state is not None:
                         done.append(row())
                     current, state = conv, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                role, start, end = read_turn(piece)
-                text = unescape(piece[start:end])
+                role = role_of(piece) if role_of else role
+                text = plain(piece[start:end])
                 state[0] += 1
                 state[1].update(f"{role}\n{text}\n".encode())
                 state[4] += len(piece)
@@ -152,4 +182,4 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
 def digest_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of all conversations, read back from their formatted text."""
-    return read_back(format_turns(conversations))
+    return read_back(format_turns(conversations), marked_role, unescape)

@@ -218,7 +218,8 @@ def test_chat_round_trip_and_rewriting_templates(spark):
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     formatted = chat_format.format_turns(table)
     assert formatted.agg(F.max("rewritten")).first()[0] == 0
-    got = {r["conv_id"]: r for r in chat_format.read_back(formatted).collect()}
+    got = {r["conv_id"]: r for r in chat_format.read_back(
+        formatted, chat_format.marked_role, chat_format.unescape).collect()}
     for conv in (1, 2, None):
         rows = [t for t in turns if t[0] == conv]
         said = "".join(f"{r}\n{t or ''}\n" for _, _, r, t in rows)
@@ -247,6 +248,29 @@ def test_templates_see_the_whole_conversation(spark):
         assert text == last_thought_only(turns[:k + 1])
 
 
+def test_texts_are_located_for_any_template(spark):
+    def numbered(turns):
+        """Trims texts, and ends with a count that every turn replaces."""
+        return "".join(f"[{role}] {text.strip()}\n" for role, text in turns) + f"{len(turns)} turns"
+
+    def only_answers(turns):
+        return "".join(f"{text}</s>" for role, text in turns if role == "assistant")
+
+    # Made up for the test: texts that look like what the templates write.
+    said = ["1 turns", "", "[user] a\n", "z", "aaa</s>", "2 turns\n3 turns", "a", "</s>"]
+    turns = [("assistant" if k % 2 else "user", text) for k, text in enumerate(said)]
+    table = spark.createDataFrame([(1, k, *t) for k, t in enumerate(turns)],
+                                  "conv_id long, turn long, role string, text string")
+    for template, seen in [(numbered, [t.strip() for t in said]),
+                           (only_answers, [t if k % 2 else "" for k, t in enumerate(said)])]:
+        formatted = chat_format.format_turns(table, template)
+        found = [r["piece"][r["text_start"] or 0:r["text_end"] or 0] for r in formatted.orderBy("turn").collect()]
+        assert found == seen
+        got = chat_format.read_back(formatted).first()
+        assert got["loss_sha256"] == hashlib.sha256("".join(seen[1::2]).encode()).hexdigest()
+        assert got["n_turns"] == len(said)
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, prose(i, 30 + i, 50) if i % 4 else prose(i, 40, 50).replace("w", "v"), "a" if i % 4 else "b")
             for i in range(80)] + [(80, None, None), (81, "", "a")]
