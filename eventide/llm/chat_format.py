@@ -22,7 +22,7 @@ Template = Callable[[list[Turn]], str]
 
 LEARNED_ROLE = "assistant"
 PROBES = ("a", "z")  # texts without a character in common, to locate a turn's text by
-LOOKBACK = 3  # earlier turns rendered with a new one where a template only appends
+LOOKBACK = 1  # earlier turns rendered with a new one where a template only appends
 
 # Control strings of the template. A text that holds one gets a mark after the
 # string's first character; a text that holds such a mark gets one more.
@@ -100,7 +100,7 @@ def format_turns(conversations: DataFrame, template: Template = marked_turns) ->
     Rows are read in order of (conv_id, turn), one batch after another. Each turn
     is rendered together with all turns before it, as a template may depend on
     any of them. A template with a true attribute ``only_appends`` declares that
-    it does not; only its last few turns are then kept, so that a conversation
+    it does not; only its last turn is then kept, so that a conversation
     may have any number of turns. ``rewritten`` counts the characters of earlier
     output that the turn changed; it is zero throughout for a template that only
     appends. ``text_start`` and ``text_end`` bound the turn's text in ``piece``,
