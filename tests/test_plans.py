@@ -1,7 +1,10 @@
 """Physical-plan properties that matter at scale."""
 
+import re
+
 import pytest
 
+from eventide.plans import behavior as B
 from eventide.plans import clickstream as C
 from eventide.plans import files as FJ
 from eventide.plans import stores as S
@@ -44,3 +47,10 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     text = plan(C.sliding_count(spark, sf_dir))
     scan = [line for line in text.splitlines() if "FileScan" in line][0]
     assert "msg_key" not in scan and "broker_ts" not in scan
+
+
+@pytest.mark.parametrize("job", [C.sliding_count], ids=lambda j: j.__name__)
+def test_a_large_feed_is_shared_by_many_tasks(spark, sf_dir, job):
+    # The session's own eight partitions would each hold an eighth of any feed.
+    shares = re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan(job(spark.newSession(), sf_dir)))
+    assert shares and min(map(int, shares)) >= 400
