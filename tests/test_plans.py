@@ -1,7 +1,5 @@
 """Physical-plan properties that matter at scale."""
 
-import re
-
 import pytest
 
 from eventide.plans import behavior as B
@@ -49,8 +47,12 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     assert "msg_key" not in scan and "broker_ts" not in scan
 
 
-@pytest.mark.parametrize("job", [C.sliding_count], ids=lambda j: j.__name__)
-def test_a_large_feed_is_shared_by_many_tasks(spark, sf_dir, job):
-    # The session's own eight partitions would each hold an eighth of any feed.
-    shares = re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan(job(spark.newSession(), sf_dir)))
-    assert shares and min(map(int, shares)) >= 400
+@pytest.mark.parametrize("job", [C.sliding_count, C.rank_by_count, C.rank_by_id, C.label_window_rows,
+                                 B.product_action_funnel], ids=lambda j: j.__name__)
+def test_tasks_take_small_shares_unless_the_session_has_its_own(spark, sf_dir, job):
+    share = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    fresh, own = spark.newSession(), spark.newSession()
+    own.conf.set(share, "3m")
+    job(fresh, sf_dir)
+    job(own, sf_dir)
+    assert (fresh.conf.get(share), own.conf.get(share)) == ("8m", "3m")
