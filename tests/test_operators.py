@@ -331,3 +331,13 @@ def test_failed_write_routing(spark):
     assert [r["action"] for r in route_failed_writes(res).collect()] == ["ok", "retry", "fail",
                                                                          "fail"]
     assert [r["action"] for r in route_failed_writes(res, True).collect()][2] == "drop"
+
+
+def test_latest_cells_of_known_qualifiers_equal_those_of_any(spark):
+    rows = [("a", "cf", "x", "old", 1), ("a", "cf", "x", None, 2), ("a", "cf", "y", "1", 1),
+            ("b", "cf", "y", "2", 3), ("b", "cf", "y", "1", 2)]
+    table = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, version long")
+    keys = ["row_key", "qualifier"]
+    known = {tuple(r) for r in cells.latest_cells(table, keys, qualifiers=["x", "y"]).collect()}
+    assert known == {("a", "x", "cf", None), ("a", "y", "cf", "1"), ("b", "y", "cf", "2")}
+    assert known == {tuple(r) for r in cells.latest_cells(table, keys).collect()}
