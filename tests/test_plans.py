@@ -1,7 +1,11 @@
 """Physical-plan properties that matter at scale."""
 
+import os
+import re
+
 import pytest
 
+from eventide import session
 from eventide.plans import behavior as B
 from eventide.plans import clickstream as C
 from eventide.plans import files as FJ
@@ -56,3 +60,15 @@ def test_tasks_take_small_shares_unless_the_session_has_its_own(spark, sf_dir, j
     job(fresh, sf_dir)
     job(own, sf_dir)
     assert (fresh.conf.get(share), own.conf.get(share)) == ("8m", "3m")
+
+
+@pytest.mark.parametrize("job", [C.sliding_count], ids=lambda j: j.__name__)
+def test_a_larger_table_gets_more_shuffle_partitions(spark, sf_dir, monkeypatch, job):
+    def partitions(share: int) -> set[int]:
+        monkeypatch.setattr(session, "SHUFFLE_SHARE_BYTES", share)
+        text = plan(job(spark.newSession(), sf_dir))
+        return {int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", text)}
+
+    size = os.path.getsize(f"{sf_dir}/action_feed.parquet")
+    assert partitions(size) == {8}  # as many as the session has
+    assert partitions(size // 50) == {-(-size // (size // 50))}
