@@ -62,7 +62,7 @@ def test_tasks_take_small_shares_unless_the_session_has_its_own(spark, sf_dir, j
     assert (fresh.conf.get(share), own.conf.get(share)) == ("8m", "3m")
 
 
-@pytest.mark.parametrize("job", [C.sliding_count, C.rank_by_id], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [C.sliding_count, C.rank_by_id, B.product_action_funnel], ids=lambda j: j.__name__)
 def test_a_larger_table_gets_more_shuffle_partitions(spark, sf_dir, monkeypatch, job):
     def partitions(share: int) -> set[int]:
         monkeypatch.setattr(session, "SHUFFLE_SHARE_BYTES", share)
