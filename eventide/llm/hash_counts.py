@@ -18,7 +18,8 @@ from eventide.llm.shared import sized_batches
 
 BLOCK_BITS = 16
 LEAST_BITS, MOST_BITS = 18, 29
-BATCH_BYTES = 6_000_000
+BATCH_BYTES = 1_500_000  # of text that is hashed at once
+PLACES_SENT = 1_500_000  # places that are sorted and sent together, so that rows stay few
 
 
 class Levels:
@@ -51,13 +52,23 @@ def count_levels(docs: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray],
     blocks = 1 << (bits - BLOCK_BITS)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, number = [], 0
         for batch in sized_batches(batches, "text", BATCH_BYTES):
-            at = np.sort(levels.bucket(hashes_of(batch)).astype(np.uint32))
-            edges = np.searchsorted(at, np.arange(blocks + 1, dtype=np.int64) << BLOCK_BITS)
-            data = pa.Array.from_buffers(pa.binary(), blocks, [
-                None, pa.py_buffer((edges * 2).astype(np.int32)), pa.py_buffer(at.astype(np.uint16))])
-            used = pa.array(np.flatnonzero(np.diff(edges)))
-            yield pa.RecordBatch.from_arrays([used.cast(pa.int32()), data.take(used)], names=["block", "places"])
+            held.append(levels.bucket(hashes_of(batch)).astype(np.uint32))
+            number += len(held[-1])
+            if number >= PLACES_SENT:
+                yield by_block(np.concatenate(held))
+                held, number = [], 0
+        if number:
+            yield by_block(np.concatenate(held))
+
+    def by_block(at: np.ndarray) -> pa.RecordBatch:
+        at.sort()
+        edges = np.searchsorted(at, np.arange(blocks + 1, dtype=np.int64) << BLOCK_BITS)
+        data = pa.Array.from_buffers(pa.binary(), blocks, [
+            None, pa.py_buffer((edges * 2).astype(np.int32)), pa.py_buffer(at.astype(np.uint16))])
+        used = pa.array(np.flatnonzero(np.diff(edges)))
+        return pa.RecordBatch.from_arrays([used.cast(pa.int32()), data.take(used)], names=["block", "places"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come in order of their block, so one block is counted at a time.

@@ -392,3 +392,14 @@ def test_real_licence_texts_and_headers(spark):
     files = spark.createDataFrame([(path, text) for path, (_, text) in rows.items()], "path string, text string")
     got = {r["path"]: r["license"] for r in licenses.match_notices(files).collect()}
     assert got == {path: license for path, (license, _) in rows.items() if license}
+
+
+def test_counting_takes_little_text_at_once_and_counts_all(spark):
+    docs = spark.range(40, numPartitions=1).select(F.repeat(F.lit("a"), F.lit(100_000)).alias("text"))
+
+    def one_for_each(batch):
+        assert batch["text"].nbytes < 2_000_000
+        return np.full(batch.num_rows, 7, np.uint64)
+
+    levels = hash_counts.count_levels(docs, one_for_each, (2, 40, 41), 0.15)
+    assert levels.of(np.array([7, 8], np.uint64)).tolist() == [2, 0]
