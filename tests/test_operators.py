@@ -155,6 +155,11 @@ def test_running_reduce_and_fold_small_cases(spark):
     folded = behavior.running_fold(_keyed(spark, [7, 8]), segment_seconds=5) \
         .orderBy("offset").collect()
     assert [r["acc"] for r in folded] == ["1=7", "1=7=8"]
+    messages = _keyed(spark, [7, 8, 9])
+    without_user = messages.withColumn("user_id", F.lit(None).cast("bigint")).withColumn("topic", F.lit("u"))
+    landed_twice = messages.union(without_user).union(messages)
+    folded = behavior.running_fold(landed_twice, segment_seconds=15).orderBy("topic", "offset").collect()
+    assert [r["acc"] for r in folded] == 2 * ["1=7", "1=7=8", "1=7=8=9"]
 
 
 @settings(max_examples=15, deadline=None)

@@ -72,3 +72,11 @@ def test_a_larger_table_gets_more_shuffle_partitions(spark, sf_dir, monkeypatch,
     size = os.path.getsize(f"{sf_dir}/action_feed.parquet")
     assert partitions(size) == {8}  # as many as the session has
     assert partitions(size // 50) == {-(-size // (size // 50))}
+
+
+def test_running_fold_shuffles_its_messages_once(spark, sf_dir):
+    fold = B.running_fold(spark, sf_dir)
+    fold.collect()
+    final = plan(fold).split("== Initial Plan ==")[0]
+    assert "hashpartitioning(topic" not in final  # copies are dropped where the fold needs the rows anyway
+    assert final.count("REPARTITION_BY_COL") - final.count("ReusedExchange") == 1
