@@ -105,6 +105,13 @@ def coded_actions(actions: DataFrame) -> DataFrame:
     return actions.withColumn("code", action_code(F.col("action"))).where(F.col("code").isNotNull())
 
 
+def _weight(prev_code: Column, prev_ts: Column, horizon_seconds: int) -> Column:
+    """What an event weighs after the previous one of its shopper and product."""
+    age = F.unix_micros("event_ts") - F.unix_micros(prev_ts)
+    counts = prev_code.isNotNull() & (prev_code != 3) & (age < horizon_seconds * 1_000_000)
+    return F.when(counts & (F.col("code") > prev_code), F.col("code") - prev_code).otherwise(F.lit(1))
+
+
 def interest_weights(actions: DataFrame, horizon_seconds: int = INTEREST_HORIZON_SECONDS,
                      segment_seconds: int = ordered.SEGMENT_SECONDS) -> DataFrame:
     """Weight of every view/share/buy by how quickly it steps up.
@@ -117,15 +124,44 @@ def interest_weights(actions: DataFrame, horizon_seconds: int = INTEREST_HORIZON
     with_prev = ordered.previous_row(
         coded, ["user_id", "product_id"], EVENT_ORDER,
         ordered.time_segment("event_ts", segment_seconds), ["code", "event_ts"])
-    age = F.unix_micros("event_ts") - F.unix_micros("prev_event_ts")
-    counts = (F.col("prev_code").isNotNull() & (F.col("prev_code") != 3)
-              & (age < horizon_seconds * 1_000_000))
-    weight = F.when(counts & (F.col("code") > F.col("prev_code")),
-                    F.col("code") - F.col("prev_code")).otherwise(F.lit(1))
+    weight = _weight(F.col("prev_code"), F.col("prev_event_ts"), horizon_seconds)
     return with_prev.select("topic", "partition", "offset", "user_id", "product_id", "event_ts",
                             F.col("code").alias("action"), weight.cast("int").alias("weight"))
 
 
+def interest_change(actions: DataFrame, horizon_seconds: int = INTEREST_HORIZON_SECONDS,
+                    segment_seconds: int = 3600) -> DataFrame:
+    """What the ``fresh`` ones among ``actions`` add to the interest scores.
+
+    Every event is weighed with the fresh ones and, if it is known already,
+    without them too. An event also goes to the next segment where it may be the
+    previous event of one there, so one shuffle brings together all that a weight
+    depends on. Copies of a message count once, and not at all if one is known.
+    """
+    pair = ["user_id", "product_id"]
+    seconds = F.unix_micros("event_ts") / 1_000_000
+    first, last = (F.floor((seconds + s) / segment_seconds).cast("bigint") for s in (0, horizon_seconds))
+    # An event without a time has no segment; the null stands for one.
+    places = F.when(first.isNotNull(), F.sequence(first, last)).otherwise(F.array(F.lit(None).cast("bigint")))
+    sent = coded_actions(actions).select(
+        *MESSAGE_ID, *pair, "event_ts", "broker_ts", "code", "fresh", F.posexplode(places).alias("_later", "_seg"))
+    events = (sent.repartition(*pair, "_seg").groupBy(*pair, "_seg", *MESSAGE_ID)
+              .agg(*[F.first(c).alias(c) for c in ("event_ts", "broker_ts", "code", "_later")],
+                   F.min("fresh").alias("fresh")))
+
+    order = Window.partitionBy(*pair, "_seg").orderBy(*EVENT_ORDER)
+    packed = F.struct("code", "event_ts")
+    weighed = events.select(
+        *pair, "_later", "code", "event_ts", "fresh", F.lag(packed).over(order).alias("_now"),
+        F.last(F.when(~F.col("fresh"), packed), ignorenulls=True)
+        .over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_then"))
+    now, then = (_weight(F.col(p)["code"], F.col(p)["event_ts"], horizon_seconds) for p in ("_now", "_then"))
+    change = weighed.where(F.col("_later") == 0).groupBy(*pair).agg(
+        F.sum(now - F.when(F.col("fresh"), 0).otherwise(then)).cast("bigint").alias("interest"),
+        F.count_if("fresh").alias("events"))
+    return change.where(F.col("events") > 0)
+
+
 def interest_scores(weights: DataFrame) -> DataFrame:
     """Sum of weights and number of events per (user_id, product_id)."""
     return weights.groupBy("user_id", "product_id").agg(

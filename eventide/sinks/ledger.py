@@ -66,15 +66,17 @@ class LedgerTable:
         """Stage and commit one batch.
 
         Returns False when the batch was already committed or is empty (an
-        empty window writes nothing).
+        empty window commits nothing). The batch is computed only once.
         """
         spark = batch.sparkSession
-        if self.is_committed(spark, batch_id) or batch.isEmpty():
+        if self.is_committed(spark, batch_id):
             return False
         staged = batch.withColumn("insert_time", F.current_timestamp()) \
             if "insert_time" not in batch.columns else batch
         staged.write.mode("overwrite").parquet(f"{self.data}/batch_id={batch_id}")
-        rows = spark.read.parquet(f"{self.data}/batch_id={batch_id}").count()
+        rows = spark.read.schema(staged.schema).parquet(f"{self.data}/batch_id={batch_id}").count()
+        if not rows:
+            return False
         if before_commit is not None:
             before_commit(batch_id)
         (spark.createDataFrame([(batch_id, rows)], "batch_id bigint, rows bigint")

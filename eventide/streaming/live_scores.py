@@ -3,8 +3,8 @@
 What an event weighs depends on the one before it, and only if that is at most
 100 seconds older. A new event can therefore change the weights of its close
 neighbours only. Weighed events are kept in one folder per hour of event time;
-each micro-batch reads the hours around its own events, weighs them with and
-without the new ones, and adds the difference to the scores. The same hours show
+each micro-batch stores its own events, reads the hours around them, weighs those with
+and without the new ones, and adds the difference to the scores. The same hours show
 which messages have been seen before, so no list of all messages is kept.
 """
 
@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import action_log, behavior
+from eventide.session import bound_tasks
 from eventide.sinks.ledger import LedgerTable, read_or_empty
-from eventide.sources.tables import MESSAGE_ID
+from eventide.sources.tables import MESSAGE_ID, distinct_messages, table_bytes
 from eventide.streaming.runner import is_folder, run_available
 
 EVENTS = ("topic string, partition int, offset bigint, user_id bigint, product_id bigint, event_ts timestamp, "
           "action string, broker_ts timestamp")
 SCORES = "user_id bigint, product_id bigint, interest bigint, events bigint"
 PAIR = ["user_id", "product_id"]
+NO_HOUR = "__HIVE_DEFAULT_PARTITION__"  # the folder of events whose time is out of range
 MERGE_EVERY = 50  # batches, after which all scores are written anew
 
 
@@ -60,46 +62,37 @@ class LiveScores:
         return changes.groupBy(*PAIR).agg(F.sum("interest").alias("interest"), F.sum("events").alias("events"))
 
     def near(self, new: DataFrame, batch_id: int) -> DataFrame:
-        """Earlier events in the hours that the new ones may touch."""
+        """Stored events in the hours that the new ones may touch; those of this batch are ``fresh``."""
         spark = new.sparkSession
         around = F.array_distinct(F.array(*(hour_of(s) for s in (-self.horizon, 0, self.horizon))))
         hours = [r["hour"] for r in new.select(F.explode(around).alias("hour")).distinct().collect()]
-        folders = [f for f in (f"{self.events}/hour={h}" for h in hours) if is_folder(spark, f)]
+        names = (NO_HOUR if h is None else h for h in hours)
+        folders = [f for f in (f"{self.events}/hour={n}" for n in names) if is_folder(spark, f)]
         if not folders:
-            return spark.createDataFrame([], EVENTS)
-        # What a failed run of this batch has left doesn't count.
-        return (spark.read.schema(f"{EVENTS}, hour bigint, batch_id bigint").option("basePath", self.events)
-                .parquet(*folders).where(F.col("batch_id") < batch_id).drop("hour", "batch_id"))
+            return spark.createDataFrame([], f"{EVENTS}, fresh boolean")
+        stored = (spark.read.schema(f"{EVENTS}, hour bigint, batch_id bigint").option("basePath", self.events)
+                  .parquet(*folders).where(F.col("batch_id") <= batch_id))
+        bound_tasks(spark, table_bytes(stored))
+        return stored.withColumn("fresh", F.col("batch_id") == batch_id).drop("hour", "batch_id")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the scores up to date with one micro-batch of the action feed."""
         spark = batch.sparkSession
         if self.changes.is_committed(spark, batch_id):
             return
-        parsed = action_log.parse_action_log(batch, keep_line=True).persist()
-        try:
-            (parsed.where("not valid").select(*MESSAGE_ID, "line", "reason")
-             .write.mode("overwrite").parquet(f"{self.rejects}/batch_id={batch_id}"))
-            new = parsed.where(F.col("valid") & F.col("action").isin("1", "2", "3")).select(
-                *[c.split()[0] for c in EVENTS.split(", ")])
-            known = self.near(new, batch_id)
-            new = new.join(known.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
-            known = known.join(new.select(*PAIR).distinct(), PAIR, "left_semi")
-
-            def weighed(events: DataFrame, sign: int) -> DataFrame:
-                scores = behavior.interest_scores(behavior.interest_weights(events, self.horizon))
-                return scores.select(*PAIR, (sign * F.col("interest")).alias("interest"),
-                                     (sign * F.col("events")).alias("events"))
-
-            change = self.total(weighed(known.unionByName(new), 1).unionByName(weighed(known, -1)))
-            if batch_id % self.merge_every == 0:
-                change = self.total(change.unionByName(self.committed(spark)))
-            (new.withColumn("hour", hour_of()).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "hour")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("hour", "batch_id").parquet(self.events))
-            self.changes.write_batch(change.repartitionByRange("user_id").sortWithinPartitions("user_id"), batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = action_log.parse_actions(batch, keep_line=True)
+        (distinct_messages(parsed.where("not valid").select(*MESSAGE_ID, "line", "reason"))
+         .write.mode("overwrite").parquet(f"{self.rejects}/batch_id={batch_id}"))
+        new = parsed.where(F.col("valid") & F.col("action").isin("1", "2", "3")).select(
+            *[c.split()[0] for c in EVENTS.split(", ")])
+        # What a failed run of this batch has left is written over.
+        (new.withColumn("hour", hour_of()).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "hour")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour", "batch_id").parquet(self.events))
+        change = behavior.interest_change(self.near(new, batch_id), self.horizon)
+        if batch_id % self.merge_every == 0:
+            change = self.total(change.unionByName(self.committed(spark)))
+        self.changes.write_batch(change.repartitionByRange("user_id").sortWithinPartitions("user_id"), batch_id)
 
 
 def start(feed: DataFrame, out_dir: str, **settings: int) -> LiveScores:

@@ -65,3 +65,6 @@ def test_a_batch_that_failed_counts_once(spark, tmp_path):
     assert score() == [(3, 3)]
     scores.update(batch((3, 3599, 3)), 3)  # the hour before
     assert score() == [(4, 4)]
+    scores.update(batch((4, 10**13, 1)), 4)  # a time out of range
+    scores.update(batch((4, 10**13, 1)), 5)
+    assert score() == [(5, 5)]

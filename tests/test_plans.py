@@ -6,11 +6,13 @@ import re
 import pytest
 
 from eventide import session
+from eventide.operators import behavior
 from eventide.plans import behavior as B
 from eventide.plans import clickstream as C
 from eventide.plans import files as FJ
 from eventide.plans import stores as S
 from eventide.plans import topics as T
+from eventide.streaming import live_scores
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -80,3 +82,9 @@ def test_running_fold_shuffles_its_messages_once(spark, sf_dir):
     final = plan(fold).split("== Initial Plan ==")[0]
     assert "hashpartitioning(topic" not in final  # copies are dropped where the fold needs the rows anyway
     assert final.count("REPARTITION_BY_COL") - final.count("ReusedExchange") == 1
+
+
+def test_a_live_interest_change_shuffles_its_events_once(spark):
+    events = spark.createDataFrame([], f"{live_scores.EVENTS}, fresh boolean")
+    text = plan(behavior.interest_change(events))
+    assert text.count("Exchange hashpartitioning") == 2  # the events, then one sum per shopper and product
