@@ -76,6 +76,17 @@ def test_a_larger_table_gets_more_shuffle_partitions(spark, sf_dir, monkeypatch,
     assert partitions(size // 50) == {-(-size // (size // 50))}
 
 
+@pytest.mark.parametrize("off", session.JOINS_PARTITIONS)
+@pytest.mark.parametrize("job", [C.rank_by_id], ids=lambda j: j.__name__)
+def test_a_larger_table_gets_more_even_if_small_partitions_stay(spark, sf_dir, monkeypatch, job, off):
+    own = spark.newSession()
+    own.conf.set(off, "false")
+    size = os.path.getsize(f"{sf_dir}/action_feed.parquet")
+    monkeypatch.setattr(session, "SHUFFLE_SHARE_BYTES", size // 50)
+    partitions = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan(job(own, sf_dir)))
+    assert {int(n) for n in partitions} == {-(-size // (size // 50))}
+
+
 def test_running_fold_shuffles_its_messages_once(spark, sf_dir):
     fold = B.running_fold(spark, sf_dir)
     fold.collect()
