@@ -77,7 +77,7 @@ def test_a_larger_table_gets_more_shuffle_partitions(spark, sf_dir, monkeypatch,
 
 
 @pytest.mark.parametrize("off", session.JOINS_PARTITIONS)
-@pytest.mark.parametrize("job", [C.rank_by_id], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [C.rank_by_id, B.product_action_funnel], ids=lambda j: j.__name__)
 def test_a_larger_table_gets_more_even_if_small_partitions_stay(spark, sf_dir, monkeypatch, job, off):
     own = spark.newSession()
     own.conf.set(off, "false")
