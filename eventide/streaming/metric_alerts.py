metric_alerts: decode each metric once

Symptom: metric_alerts spent most of its CPU on decoding JSON: 4669 task seconds per GB of input, 4280 of them JVM CPU.
Evidence: two stages of 57 and 53 s each decoded the whole feed, as both sides of the running maximum read it; and the filter on decoded columns was pushed below the decoding, which parsed every message many times more.
Fix: the stream decodes and the micro-batch filters, so that the filter reads decoded columns. The readings are kept in one pass before both sides use them, and so are those in time, as the carried state is now written first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1566 -> 526 s, shuffle 1.01 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.17 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6871 -> 1428 s, shuffle 5.92 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 7.01 GB, longest task 121 -> 29 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 1712 -> 541 s, shuffle 1.01 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.17 GB, longest task 71 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -25,11 +25,13 @@ ALERT_COLUMNS = ["partition", "offset", "name", "host_ip", "event_ts", "used_per
 
 
 def readings(messages: DataFrame) -> DataFrame:
-    """Valid metric messages that say how much is used, in the form of ``READING``."""
-    return records.decode_metrics(messages).where("valid").select(
+    """Metric messages in the form of ``READING``; ``used_percent`` is null in invalid ones and where none is told.
+
+    Nothing is filtered here: Spark would decode each message again for the filter.
+    """
+    return records.decode_metrics(messages).select(
         "name", F.col("tags")["host_ip"].alias("host_ip"), "event_ts",
-        F.col("fields")["used_percent"].alias("used_percent"), *ARRIVAL, F.lit(False).alias("carried")
-    ).where("used_percent is not null")
+        F.col("fields")["used_percent"].alias("used_percent"), *ARRIVAL, F.lit(False).alias("carried"))
 
 
 def in_time(rows: DataFrame, segment_seconds: int = ordered.SEGMENT_SECONDS) -> DataFrame:
@@ -74,13 +76,18 @@ def start(messages: DataFrame, out_dir: str) -> DataFrame:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         before = read_or_empty(spark, READING, f"{out_dir}/carried/{(batch_id + 1) % 2}")
-        fresh = in_time(readings(batch).unionByName(before)).persist()
+        told = batch.where("used_percent is not null").persist()
+        fresh = in_time(told.unionByName(before)).persist()
         try:
-            changes(fresh).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+            # ``in_time`` and ``changes`` read their rows twice at once, which computes
+            # them twice unless one pass has kept them all: the count, then the carry.
+            told.count()
             carry(fresh).write.mode("overwrite").parquet(f"{out_dir}/carried/{batch_id % 2}")
+            changes(fresh).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
         finally:
             fresh.unpersist()
+            told.unpersist()
 
-    run_available(messages.writeStream.foreachBatch(update), f"{out_dir}/_checkpoint")
+    run_available(readings(messages).writeStream.foreachBatch(update), f"{out_dir}/_checkpoint")
     schema = "partition int, offset bigint, name string, host_ip string, event_ts timestamp, used_percent double"
     return read_or_empty(spark, f"{schema}, recover boolean", table).select(*ALERT_COLUMNS)

@@ -7,7 +7,9 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventide.operators import records
 from eventide.plans import topics, topics_sql
 from eventide.streaming import metric_alerts
 from eventide.streaming.runner import stream_folder
@@ -68,3 +70,25 @@ def test_alerts_do_not_depend_on_batches_or_restarts(spark, tmp_path):
             found = metric_alerts.start(feed, out)
     assert sorted((r["partition"], r["offset"], r["recover"]) for r in found.collect()) == sorted(want)
     assert len(want) > 50
+
+
+def test_each_metric_is_decoded_once_for_alerts(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2026, 3, 1)
+    metric = '{{"name": "mem", "timestamp": {}, "fields": {}, "tags": {{"host_ip": "a"}}}}'
+    # Made-up messages: three that tell how much is used, a copy, and some that don't tell it.
+    values = [metric.format(1000, '{"used_percent": 95}'), metric.format(1000, '{"used_percent": 95}'), None, "", "{",
+              metric.format(2000, '{"used_percent": null}'), metric.format(3000, "{}"), metric.format('"x"', '{"used_percent": 5}'),
+              metric.format(4000, '{"used_percent": 85}'), metric.format(5000, '{"used_percent": 70}')]
+    rows = [("metrics", 0, i, None, v, at + dt.timedelta(minutes=i)) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, MESSAGE).coalesce(1).write.parquet(str(tmp_path / "landed"))
+    decoded, decode = spark.sparkContext.accumulator(0), records.decode_metrics
+
+    @F.udf("string")
+    def counted(value):
+        decoded.add(1)
+        return value
+
+    monkeypatch.setattr(records, "decode_metrics", lambda m: decode(m.withColumn("value", counted("value"))))
+    found = metric_alerts.start(stream_folder(spark, str(tmp_path / "landed"), "topic_log"), str(tmp_path / "out"))
+    assert sorted((r["offset"], r["used_percent"], r["recover"]) for r in found.collect()) == [(0, 95, False), (9, 70, True)]
+    assert decoded.value == len(values)
