@@ -101,19 +101,18 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[str | Column]
     whole stream); segments still bound each sort to one bucket, and the
     per-segment table has one row per bucket.
     """
-    seg = df.withColumn(SEGMENT, segment)
-    seg = seg.repartition(*keys, SEGMENT) if keys else seg.repartition(SEGMENT)
-    inside = Window.partitionBy(*keys, SEGMENT).orderBy(*order).rowsBetween(
+    # Key and segment are one struct, which is never null itself, so that the join
+    # finds the rows where the shuffle put them; only the small per-segment table moves.
+    rows = df.withColumn("_place", F.struct(*keys, segment.alias(SEGMENT)))
+    inside = Window.partitionBy("_place").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
-    local = seg.withColumn("_in", F.max(value).over(inside))
-    maxima = seg.groupBy(*keys, SEGMENT).agg(F.max(value).alias("_seg_max"))
-    before = (Window.partitionBy(*keys) if keys else Window.partitionBy()) \
-        .orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = maxima.select(*keys, SEGMENT, F.max("_seg_max").over(before).alias("_prev"))
-    # The row side is already clustered by (keys, segment); only the small
-    # per-segment table moves.
-    out = _null_safe_join(local, offsets, keys + [SEGMENT])
-    return out.withColumn(name, F.greatest("_in", "_prev")).drop("_in", "_prev", SEGMENT)
+    local = rows.repartition("_place").withColumn("_in", F.max(value).over(inside))
+    maxima = rows.groupBy("_place").agg(F.max(value).alias("_seg_max"))
+    before = Window.partitionBy(*[F.col("_place")[k] for k in keys]).orderBy(
+        F.col("_place")[SEGMENT]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = maxima.select(F.col("_place").alias("_at"), F.max("_seg_max").over(before).alias("_prev"))
+    out = local.join(offsets, F.col("_place") == F.col("_at"))
+    return out.select(*df.columns, F.greatest("_in", "_prev").alias(name))
 
 
 def running_max_in_ranges(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:

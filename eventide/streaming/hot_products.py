@@ -73,7 +73,7 @@ def _advance(spark: SparkSession, batch: DataFrame, batch_id: int, state: HotPro
     pairs = audited.select("product_id", prior.alias("prior"), F.explode(
         behavior.window_ends(F.col("event_ts"), slide_seconds, size_seconds)).alias("window_end"))
     fresh = (pairs.where(F.col("prior").isNull() | (F.col("window_end") > F.col("prior")))
-             .groupBy("window_end", "product_id").agg(F.count(F.lit(1)).alias("action_times")))
+             .select("window_end", "product_id", F.lit(1).cast("bigint").alias("action_times")))
     # Feeds both the closed-window results and the open-window state.
     counts = (fresh.unionByName(open_counts)
               .groupBy("window_end", "product_id")
@@ -114,9 +114,13 @@ def start(spark: SparkSession, actions_stream: DataFrame, out_dir: str,
 def valid_action_stream(spark: SparkSession, folder: str,
                         max_files_per_trigger: int | None = None,
                         glob: str | None = None) -> DataFrame:
-    """Landed action-feed files as a stream of distinct valid typed actions."""
-    raw = distinct_stream_messages(stream_folder(spark, folder, "action_feed",
-                                                 max_files_per_trigger, glob))
-    parsed = action_log.parse_actions(raw)
-    return parsed.where(F.col("valid")).select(
-        "topic", "partition", "offset", "product_id", "event_ts", "broker_ts")
+    """Landed action-feed files as a stream of distinct valid typed actions.
+
+    Lines are parsed before copies are dropped, so that only the typed columns are
+    shuffled, and the validity filter comes after that, where it reads the flag
+    instead of parsing each line again.
+    """
+    raw = stream_folder(spark, folder, "action_feed", max_files_per_trigger, glob)
+    columns = ["topic", "partition", "offset", "product_id", "event_ts", "broker_ts"]
+    parsed = distinct_stream_messages(action_log.parse_actions(raw).select(*columns, "valid"))
+    return parsed.where(F.col("valid")).select(*columns)

@@ -346,3 +346,27 @@ def test_latest_cells_of_known_qualifiers_equal_those_of_any(spark):
     known = {tuple(r) for r in cells.latest_cells(table, keys, qualifiers=["x", "y"]).collect()}
     assert known == {("a", "x", "cf", None), ("a", "y", "cf", "1"), ("b", "y", "cf", "2")}
     assert known == {tuple(r) for r in cells.latest_cells(table, keys).collect()}
+
+
+def test_running_max_shuffles_rows_once(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "b", None]), None if i % 17 == 0 else i, i, rng.choice([None, *range(50)])) for i in range(300)]
+    df = spark.createDataFrame(rows, "host string, place int, id int, value int")
+    found = ordered.running_max_before(df, ["host"], ["place", "id"], F.floor(F.col("place") / 20), "value", "newest")
+    newest = {}
+    expected = set()
+    for host, place, i, value in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[2])):
+        expected.add((host, place, i, value, newest.get(host)))
+        if value is not None:
+            newest[host] = max(value, newest.get(host, value))
+    assert set(map(tuple, found.collect())) == expected
+    settings_before = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in settings_before.items():
+            spark.conf.set(key, value)
+    # The rows move once; the other three move one row per segment.
+    assert plan.count("Exchange") == 4 and plan.count("REPARTITION_BY_COL") == 1

@@ -1,5 +1,6 @@
 """Streaming jobs across several micro-batches, stops and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators import action_log
 from eventide.plans import behavior_sql as BS
 from eventide.sinks.ledger import LedgerTable
 from eventide.streaming import hot_products as stream_job
@@ -54,6 +56,28 @@ def test_hot_products_stream_survives_restart(spark, sf_dir, duck):
     assert state.read_results(spark).count() == result.count()
 
 
+def test_hot_products_stream_parses_each_line_once(spark, tmp_path, monkeypatch):
+    # Made-up clicks: one landed twice, lines that are no clicks, and one that closes the windows.
+    lines = ["1,7,1772409963,2", "1,7,1772409963,2", "2,7,1772409964,1", None, "", "x,7,1772409964,1", "3,8,1772409999,1"]
+    rows = [("user_actions", 0, max(i, 1), None, line, dt.datetime(2026, 3, 2, 0, 0, i)) for i, line in enumerate(lines)]
+    rows[0] = (*rows[0][:5], rows[1][5])
+    (spark.createDataFrame(rows, "topic string, partition int, offset long, msg_key string, line string, broker_ts timestamp")
+     .coalesce(1).write.parquet(str(tmp_path / "landed")))
+    parsed, parse = spark.sparkContext.accumulator(0), action_log.parse_actions
+
+    @F.udf("string")
+    def counted(line):
+        parsed.add(1)
+        return line
+
+    monkeypatch.setattr(action_log, "parse_actions", lambda feed: parse(feed.withColumn("line", counted("line"))))
+    actions = stream_job.valid_action_stream(spark, str(tmp_path / "landed"))
+    state = stream_job.start(spark, actions, str(tmp_path / "out"))
+    found = {(r["window_end"].second, r["product_id"], r["action_times"], r["rank_no"]) for r in state.read_results(spark).collect()}
+    assert found == {(5, 7, 2, 0), (10, 7, 2, 0)}
+    assert parsed.value == len(lines)
+
+
 def test_ledger_hides_failed_batch_and_publishes_once(spark):
     table = LedgerTable(tempfile.mkdtemp(prefix="ledger-"))
     rows = spark.createDataFrame([(i, str(i)) for i in range(1, 21)], "id int, value string")
